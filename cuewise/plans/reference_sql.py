@@ -1,3 +1,490 @@
-"""DuckDB SQL stating what some queries return, used by the tests as independent checks."""
+"""DuckDB SQL stating what the queries return, written independently of the Spark plans.
 
-ORACLE_SQL: dict[str, str] = {}
+Each constant is a single DuckDB query over views named after the tables (``utterances``,
+``dialogues``, ``speakers``, the ``*_records`` tables, ``events``, ``documents``,
+``labels``). The tests run both sides and compare the rows. The SQL follows the row-by-row
+definitions (windows over whole groups, ordered string aggregates), not the Spark plans.
+
+DuckDB lower-cases 'İ' to 'i' while the JVM's locale-free mapping gives 'i' followed by a
+combining dot above (U+0307); ``_LOWER`` applies the latter so both sides agree.
+"""
+
+from __future__ import annotations
+
+
+def _lower(x: str) -> str:
+    return f"lower(replace({x}, 'İ', 'i' || chr(775)))"
+
+
+def _draw(salt: str, key: str) -> str:
+    return (f"(('0x' || substr(md5('{salt}:42:' || {key}), 1, 8))::BIGINT::DOUBLE "
+            f"/ 4294967296.0::DOUBLE)")
+
+
+def _ordinal(x: str) -> str:
+    return (f"(CASE WHEN NOT starts_with({x}, 'L') THEN 0::BIGINT "
+            f"WHEN regexp_full_match(substr({x}, 2), '[0-9]+') THEN TRY_CAST(substr({x}, 2) AS BIGINT) "
+            f"ELSE NULL END)")
+
+
+def _pair_key(m: str = "movie_id", a: str = "speaker1_id", b: str = "speaker2_id") -> str:
+    return f"({m} || '-' || least({a}, {b}) || '-' || greatest({a}, {b}))"
+
+
+def _code(g1: str, g2: str) -> str:
+    return (f"(CASE WHEN {g2} = '?' THEN {g1} || {g2} WHEN {g1} = '?' THEN {g2} || {g1} "
+            f"ELSE least({g1}, {g2}) || greatest({g1}, {g2}) END)")
+
+
+def _corpus_ctes(phrase: str = "i love you", gender_expr: str = "gender",
+                 dialogue_units: bool = False) -> str:
+    """CTEs: ex (exploded ids), jt (joined text), merged, g (genders), pt (working table)."""
+    source = "(SELECT DISTINCT * FROM dialogues)" if dialogue_units else "dialogues"
+    ex = f"""
+ex AS (
+  SELECT speaker1_id, speaker2_id, movie_id, line_ids_raw, unnest(l) AS line_id,
+         generate_subscripts(l, 1)::BIGINT AS item_pos
+  FROM (SELECT *, string_split(translate(line_ids_raw, '[]'' ', ''), ',') AS l FROM {source})
+),
+jt AS (
+  SELECT e.speaker1_id, e.speaker2_id, e.movie_id, e.line_ids_raw, e.item_pos, e.line_id,
+         {_ordinal('e.line_id')} AS line_no, coalesce(u.text, '') AS text
+  FROM ex e JOIN utterances u ON u.line_id = e.line_id
+),"""
+    if not dialogue_units:
+        merged = """
+merged AS (
+  SELECT line_no,
+    first(movie_id ORDER BY movie_id, speaker1_id, speaker2_id, line_id, text) AS movie_id,
+    first(speaker1_id ORDER BY movie_id, speaker1_id, speaker2_id, line_id, text) AS speaker1_id,
+    first(speaker2_id ORDER BY movie_id, speaker1_id, speaker2_id, line_id, text) AS speaker2_id,
+    string_agg(line_id, ',' ORDER BY movie_id, speaker1_id, speaker2_id, line_id, text) AS line_ids,
+    string_agg(text, ',' ORDER BY movie_id, speaker1_id, speaker2_id, line_id, text) AS text,
+    count(*)::BIGINT AS n_members
+  FROM jt WHERE line_no IS NOT NULL GROUP BY line_no
+),"""
+    else:
+        merged = """
+merged AS (
+  SELECT min(line_no) AS line_no, movie_id, speaker1_id, speaker2_id,
+    string_agg(line_id, ',' ORDER BY item_pos, text) AS line_ids,
+    string_agg(text, ',' ORDER BY item_pos, text) AS text, count(*)::BIGINT AS n_members
+  FROM jt GROUP BY speaker1_id, speaker2_id, movie_id, line_ids_raw
+),"""
+    return ex + merged + f"""
+g AS (SELECT speaker_id, coalesce({gender_expr}, '?') AS g FROM speakers),
+pt AS (
+  SELECT {_pair_key('m.movie_id', 'm.speaker1_id', 'm.speaker2_id')} AS pair_key, m.movie_id,
+         m.speaker1_id, m.speaker2_id, m.line_ids, m.line_no, m.text, g1.g AS gender1,
+         g2.g AS gender2, {_code('g1.g', 'g2.g')} AS gender_pair,
+         contains({_lower('m.text')}, '{phrase}') AS is_trigger
+  FROM merged m JOIN g g1 ON g1.speaker_id = m.speaker1_id JOIN g g2 ON g2.speaker_id = m.speaker2_id
+)"""
+
+
+def _sequence_ctes(lookback: int = 5, order: str = "line_no") -> str:
+    """CTEs over pt: fm, num, fp (per pair), anc (kept pairs), ctx, evid, examples, kept, dataset."""
+    return f""",
+fm AS (SELECT * FROM pt WHERE gender_pair = 'fm'),
+num AS (
+  SELECT *, row_number() OVER (PARTITION BY pair_key ORDER BY {order})::BIGINT AS pos,
+         count(*) OVER (PARTITION BY pair_key)::BIGINT AS n
+  FROM fm
+),
+fp AS (
+  SELECT pair_key, any_value(n) AS n_lines, min(pos) FILTER (WHERE is_trigger) AS first_pos,
+         count(*) FILTER (WHERE is_trigger)::BIGINT AS n_triggers
+  FROM num GROUP BY pair_key
+),
+anc AS (
+  SELECT pair_key, n_lines, first_pos, first_pos IS NOT NULL AS label,
+         CASE WHEN first_pos IS NOT NULL THEN first_pos - 1
+              ELSE floor({_draw('anchor', 'pair_key')} * n_lines)::BIGINT + 1 END AS anchor_pos
+  FROM fp WHERE first_pos IS NULL OR first_pos > 1
+),
+ctx AS (
+  SELECT num.pair_key, num.pos, num.line_ids, num.text
+  FROM num JOIN anc USING (pair_key)
+  WHERE num.pos BETWEEN anc.anchor_pos - {lookback} AND anc.anchor_pos
+),
+evid AS (
+  SELECT num.pair_key, '(' || num.line_no || ') ' || num.text AS evidence
+  FROM num JOIN anc USING (pair_key) WHERE num.pos = anc.first_pos
+),
+examples AS (
+  SELECT anc.pair_key, anc.label, coalesce(any_value(evid.evidence), '') AS evidence,
+         string_agg(ctx.line_ids, ' | ' ORDER BY ctx.pos DESC) AS context_ids,
+         string_agg(ctx.text, ' | ' ORDER BY ctx.pos DESC) AS context_text,
+         count(*)::BIGINT AS context_len
+  FROM anc JOIN ctx USING (pair_key) LEFT JOIN evid USING (pair_key)
+  GROUP BY anc.pair_key, anc.label
+),
+counts AS (
+  SELECT count(*) FILTER (WHERE label) AS p, count(*) FILTER (WHERE NOT label) AS q FROM examples
+),
+kept AS (
+  SELECT e.* FROM examples e, counts c
+  WHERE e.label OR c.p >= c.q OR {_draw('keep', 'e.pair_key')} < c.p::DOUBLE / c.q::DOUBLE
+),
+dataset AS (
+  SELECT CASE WHEN label THEN 'pre_love' ELSE 'neutral' END AS target, pair_key,
+         replace(evidence, ',', ' ') AS evidence, context_ids,
+         replace(context_text, ',', ' ') AS context_text
+  FROM kept
+)"""
+
+
+_BASE = "WITH " + _corpus_ctes() + _sequence_ctes()
+
+
+def _q(select: str, base: str = _BASE) -> str:
+    return base + "\n" + select
+
+
+EXPLODE_LINE_IDS_SQL = _q("SELECT speaker1_id, speaker2_id, movie_id, line_id, item_pos FROM ex")
+LINE_ORDINAL_SQL = _q(f"SELECT DISTINCT line_id, {_ordinal('line_id')} AS line_no FROM ex "
+                      f"WHERE {_ordinal('line_id')} IS NOT NULL")
+SPEAKER_GENDERS_SQL = "SELECT speaker_id, gender FROM speakers"
+GENDER_PAIR_SQL = f"""
+SELECT p.speaker1_id, p.speaker2_id, coalesce(a.gender, '?') AS gender1,
+       coalesce(b.gender, '?') AS gender2,
+       {_code("coalesce(a.gender, '?')", "coalesce(b.gender, '?')")} AS gender_pair
+FROM (SELECT DISTINCT speaker1_id, speaker2_id FROM dialogues) p
+JOIN speakers a ON a.speaker_id = p.speaker1_id JOIN speakers b ON b.speaker_id = p.speaker2_id"""
+FLAG_PHRASE_SQL = (f"SELECT line_id, coalesce(contains({_lower('text')}, 'i love you'), false) "
+                   f"AS is_trigger FROM utterances")
+PAIR_KEY_SQL = (f"SELECT movie_id, speaker1_id, speaker2_id, {_pair_key()} AS pair_key "
+                f"FROM (SELECT DISTINCT movie_id, speaker1_id, speaker2_id FROM dialogues)")
+JOIN_LINE_TEXT_SQL = _q("SELECT speaker1_id, speaker2_id, movie_id, line_id, line_no, text FROM jt "
+                        "WHERE line_no IS NOT NULL")
+MERGE_DUPLICATE_LINES_SQL = _q("SELECT * FROM merged")
+JOIN_FIRST_GENDER_SQL = _q("""SELECT m.line_no, m.movie_id, m.speaker1_id, m.speaker2_id, m.line_ids,
+  m.text, g1.g AS gender1 FROM merged m JOIN g g1 ON g1.speaker_id = m.speaker1_id""")
+JOIN_SECOND_GENDER_SQL = _q("""SELECT m.line_no, m.movie_id, m.speaker1_id, m.speaker2_id, m.line_ids,
+  m.text, g1.g AS gender1, g2.g AS gender2 FROM merged m JOIN g g1 ON g1.speaker_id = m.speaker1_id
+  JOIN g g2 ON g2.speaker_id = m.speaker2_id""")
+PAIR_TURNS_SQL = _q("SELECT * FROM pt")
+FILTER_GENDER_PAIR_SQL = _q("SELECT * FROM fm")
+ORDER_IN_PAIR_SQL = _q("SELECT pair_key, pos, line_no, line_ids FROM num")
+FIRST_TRIGGER_SQL = _q("SELECT pair_key, n_lines, first_pos, n_triggers FROM fp")
+LABEL_PAIRS_SQL = _q("SELECT pair_key, bool_or(is_trigger) AS label FROM fm GROUP BY pair_key")
+DROP_OPENING_TRIGGER_SQL = _q("SELECT pair_key, label FROM anc")
+POSITIVE_ANCHOR_SQL = _q("""SELECT a.pair_key, a.anchor_pos, n.line_no AS anchor_line_no,
+  n.line_ids AS anchor_line_ids FROM anc a JOIN num n ON n.pair_key = a.pair_key AND n.pos = a.anchor_pos
+  WHERE a.label""")
+RANDOM_ANCHOR_SQL = _q("""SELECT a.pair_key, a.n_lines, a.anchor_pos, n.line_no AS anchor_line_no
+  FROM anc a JOIN num n ON n.pair_key = a.pair_key AND n.pos = a.anchor_pos WHERE NOT a.label""")
+CONTEXT_WINDOW_SQL = _q("SELECT pair_key, pos, line_ids, text FROM ctx")
+TRIGGER_EVIDENCE_SQL = _q("SELECT pair_key, evidence FROM examples")
+CONCAT_CONTEXT_SQL = _q("SELECT pair_key, context_ids, context_text, context_len FROM examples")
+BUILD_EXAMPLES_SQL = _q("SELECT * FROM examples")
+CLASS_COUNTS_SQL = _q("SELECT label, count(*)::BIGINT AS n FROM examples GROUP BY label")
+DOWNSAMPLE_NEGATIVES_SQL = _q("SELECT * FROM kept")
+FORMAT_DATASET_SQL = _q("""SELECT CASE WHEN label THEN 'pre_love' ELSE 'neutral' END AS target, pair_key,
+  replace(evidence, ',', ' ') AS evidence, context_ids, replace(context_text, ',', ' ') AS context_text
+  FROM examples""")
+BUILD_DATASET_SQL = _q("SELECT * FROM dataset")
+CONTEXT_LENGTH_COUNTS_SQL = _q("SELECT label, context_len, count(*)::BIGINT AS n FROM examples GROUP BY ALL")
+FIRST_TRIGGER_POSITION_COUNTS_SQL = _q(
+    "SELECT first_pos, count(*)::BIGINT AS n_pairs FROM fp WHERE first_pos IS NOT NULL GROUP BY first_pos")
+GENDER_PAIR_COUNTS_SQL = _q("""SELECT gender_pair, count(*)::BIGINT AS n_rows,
+  count(DISTINCT pair_key)::BIGINT AS n_pairs, count(*) FILTER (WHERE is_trigger)::BIGINT AS n_trigger_rows
+  FROM pt GROUP BY gender_pair""")
+TOP_PAIRS_BY_LINES_SQL = _q("""SELECT pair_key, n_rows, rank FROM (
+  SELECT pair_key, count(*)::BIGINT AS n_rows,
+         row_number() OVER (ORDER BY count(*) DESC, pair_key)::BIGINT AS rank
+  FROM pt GROUP BY pair_key) WHERE rank <= 100""")
+
+
+def _phrase_sweep(phrases: list[str]) -> str:
+    parts = []
+    for p in phrases:
+        parts.append(f"""SELECT '{p}' AS phrase,
+  count(*) FILTER (WHERE first_pos > 1)::BIGINT AS n_positive,
+  count(*) FILTER (WHERE first_pos IS NULL)::BIGINT AS n_negative,
+  count(*) FILTER (WHERE first_pos = 1)::BIGINT AS n_dropped
+FROM (SELECT pair_key, min(pos) FILTER (WHERE contains({_lower('text')}, '{p}')) AS first_pos
+      FROM num GROUP BY pair_key)""")
+    return _q("\nUNION ALL\n".join(parts))
+
+
+PHRASE_SWEEP_COUNTS_SQL = _phrase_sweep(["i love you", "love you", "i love"])
+
+NORMALIZED_GENDER_DATASET_SQL = ("WITH " + _corpus_ctes(gender_expr="lower(trim(gender))")
+                                 + _sequence_ctes() + "\nSELECT * FROM examples")
+BUILD_DIALOGUE_DATASET_SQL = ("WITH " + _corpus_ctes(dialogue_units=True)
+                              + _sequence_ctes(lookback=4, order="line_no, line_ids")
+                              + "\nSELECT * FROM dataset")
+ASSEMBLE_DIALOGUES_SQL = ("WITH " + _corpus_ctes(dialogue_units=True) + """
+SELECT speaker1_id, speaker2_id, movie_id, line_ids_raw,
+  string_agg(line_id, ',' ORDER BY item_pos, text) AS unit_ids,
+  string_agg(text, ',' ORDER BY item_pos, text) AS unit_text,
+  min(line_no)::BIGINT AS unit_no, count(*)::BIGINT AS n_lines
+FROM jt GROUP BY speaker1_id, speaker2_id, movie_id, line_ids_raw""")
+
+# ---- data-quality checks -----------------------------------------------------------------
+
+_LISTED = """
+WITH pieces AS (
+  SELECT *, list_distinct(list_filter(string_split(translate(line_ids_raw, '[]'' ', ''), ','),
+                                      lambda x: x <> '')) AS ids
+  FROM dialogues
+), listed AS (SELECT speaker1_id, speaker2_id, movie_id, line_ids_raw, unnest(ids) AS line_id FROM pieces)"""
+
+DANGLING_LINE_IDS_SQL = _LISTED + """
+SELECT line_id, count(*)::BIGINT AS n_dialogues FROM listed
+WHERE line_id NOT IN (SELECT line_id FROM utterances) GROUP BY line_id"""
+ORPHAN_LINES_SQL = _LISTED + """
+SELECT line_id, min(movie_id) AS movie_id, count(*)::BIGINT AS n_rows FROM utterances
+WHERE line_id NOT IN (SELECT line_id FROM listed) GROUP BY line_id"""
+UNKNOWN_SPEAKERS_SQL = """
+SELECT speaker_id, count(*)::BIGINT AS n_dialogues
+FROM (SELECT unnest(list_distinct([speaker1_id, speaker2_id])) AS speaker_id FROM dialogues)
+WHERE speaker_id NOT IN (SELECT speaker_id FROM speakers) GROUP BY speaker_id"""
+CONFLICTING_SPEAKERS_SQL = """
+SELECT speaker_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
+       count(DISTINCT [gender])::BIGINT AS n_genders
+FROM (SELECT speaker_id, speaker_name, movie_id, title, gender, credit_pos, count(*) AS c
+      FROM speakers GROUP BY ALL)
+GROUP BY speaker_id HAVING count(*) >= 2"""
+CONFLICTING_LINE_VERSIONS_SQL = """
+SELECT line_id, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
+       count(DISTINCT [text])::BIGINT AS n_texts
+FROM (SELECT line_id, speaker_id, movie_id, speaker_name, text, count(*) AS c FROM utterances GROUP BY ALL)
+GROUP BY line_id HAVING count(*) >= 2"""
+SHARED_LINE_IDS_SQL = """
+WITH pieces AS (
+  SELECT *, list_distinct(list_filter(string_split(translate(line_ids_raw, '[]'' ', ''), ','),
+                                      lambda x: x <> '')) AS ids
+  FROM (SELECT DISTINCT * FROM dialogues)
+), listed AS (SELECT *, unnest(ids) AS line_id FROM pieces)
+SELECT line_id, count(*)::BIGINT AS n_dialogues,
+       count(DISTINCT """ + _pair_key() + """)::BIGINT AS n_pairs
+FROM listed GROUP BY line_id HAVING count(*) >= 2"""
+CORPUS_QUALITY_REPORT_SQL = _LISTED + f"""
+SELECT 'utterance_repeats' AS "check", ((SELECT count(*) FROM utterances)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM utterances)))::BIGINT AS n
+UNION ALL SELECT 'conflicting_line_ids', (SELECT count(*) FROM ({CONFLICTING_LINE_VERSIONS_SQL}))::BIGINT
+UNION ALL SELECT 'null_text', (SELECT count(*) FROM utterances WHERE text IS NULL)::BIGINT
+UNION ALL SELECT 'dialogue_repeats', ((SELECT count(*) FROM dialogues)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM dialogues)))::BIGINT
+UNION ALL SELECT 'empty_lists', (SELECT count(*) FROM pieces WHERE line_ids_raw IS NULL OR len(ids) = 0)::BIGINT
+UNION ALL SELECT 'dangling_ids', (SELECT count(DISTINCT line_id) FROM listed
+        WHERE line_id NOT IN (SELECT line_id FROM utterances))::BIGINT
+UNION ALL SELECT 'orphan_lines', (SELECT count(DISTINCT line_id) FROM utterances
+        WHERE line_id NOT IN (SELECT line_id FROM listed))::BIGINT
+UNION ALL SELECT 'shared_ids', (SELECT count(*) FROM ({SHARED_LINE_IDS_SQL}))::BIGINT
+UNION ALL SELECT 'unknown_speakers', (SELECT count(*) FROM ({UNKNOWN_SPEAKERS_SQL}))::BIGINT
+UNION ALL SELECT 'speaker_repeats', ((SELECT count(*) FROM speakers)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM speakers)))::BIGINT
+UNION ALL SELECT 'conflicting_speaker_ids', (SELECT count(*) FROM ({CONFLICTING_SPEAKERS_SQL}))::BIGINT
+UNION ALL SELECT 'odd_genders', (SELECT count(*) FROM speakers
+        WHERE gender IS NULL OR gender NOT IN ('m', 'f', '?'))::BIGINT"""
+
+# ---- profiles ----------------------------------------------------------------------------
+
+TRIGGER_LINES_BY_MOVIE_SQL = f"""
+SELECT movie_id, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE t)::BIGINT AS n_trigger,
+       (count(*) FILTER (WHERE t))::DOUBLE / count(*) AS share
+FROM (SELECT movie_id, line_id, bool_or(coalesce(contains({_lower('text')}, 'i love you'), false)) AS t
+      FROM utterances GROUP BY movie_id, line_id)
+GROUP BY movie_id"""
+MOVIE_PROFILE_SQL = f"""
+WITH movies AS (SELECT movie_id FROM utterances UNION SELECT movie_id FROM dialogues
+                UNION SELECT movie_id FROM speakers),
+l AS (SELECT movie_id, sum(r)::BIGINT AS n_utterances, count(*)::BIGINT AS n_lines,
+             count(*) FILTER (WHERE t)::BIGINT AS n_trigger_lines
+      FROM (SELECT movie_id, line_id, count(*) AS r,
+                   bool_or(coalesce(contains({_lower('text')}, 'i love you'), false)) AS t
+            FROM utterances GROUP BY movie_id, line_id) GROUP BY movie_id),
+d AS (SELECT movie_id, count(*)::BIGINT AS n_dialogues, count(DISTINCT {_pair_key()})::BIGINT AS n_pairs
+      FROM dialogues GROUP BY movie_id),
+s AS (SELECT movie_id, count(DISTINCT speaker_id)::BIGINT AS n_speakers, min(title) AS title
+      FROM speakers GROUP BY movie_id)
+SELECT m.movie_id, s.title, coalesce(n_utterances, 0)::BIGINT AS n_utterances,
+       coalesce(n_lines, 0)::BIGINT AS n_lines, coalesce(n_trigger_lines, 0)::BIGINT AS n_trigger_lines,
+       coalesce(n_dialogues, 0)::BIGINT AS n_dialogues, coalesce(n_pairs, 0)::BIGINT AS n_pairs,
+       coalesce(n_speakers, 0)::BIGINT AS n_speakers
+FROM movies m LEFT JOIN l USING (movie_id) LEFT JOIN d USING (movie_id) LEFT JOIN s USING (movie_id)"""
+SPEAKER_ACTIVITY_SQL = f"""
+WITH named AS (
+  SELECT unnest(list_distinct([speaker1_id, speaker2_id])) AS speaker_id, speaker1_id, speaker2_id
+  FROM dialogues),
+ids AS (SELECT speaker_id FROM utterances UNION SELECT speaker_id FROM named),
+l AS (SELECT speaker_id, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE t)::BIGINT AS n_trigger_lines
+      FROM (SELECT speaker_id, line_id,
+                   bool_or(coalesce(contains({_lower('text')}, 'i love you'), false)) AS t
+            FROM utterances GROUP BY speaker_id, line_id) GROUP BY speaker_id),
+d AS (SELECT speaker_id, count(*)::BIGINT AS n_dialogues,
+             count(DISTINCT CASE WHEN speaker1_id = speaker_id THEN speaker2_id ELSE speaker1_id END)
+               FILTER (WHERE (CASE WHEN speaker1_id = speaker_id THEN speaker2_id ELSE speaker1_id END)
+                              <> speaker_id)::BIGINT AS n_partners
+      FROM named GROUP BY speaker_id)
+SELECT i.speaker_id, coalesce(n_lines, 0)::BIGINT AS n_lines,
+       coalesce(n_trigger_lines, 0)::BIGINT AS n_trigger_lines,
+       coalesce(n_dialogues, 0)::BIGINT AS n_dialogues, coalesce(n_partners, 0)::BIGINT AS n_partners
+FROM ids i LEFT JOIN l USING (speaker_id) LEFT JOIN d USING (speaker_id)"""
+APPROX_DISTINCT_PAIRS_BY_MOVIE_SQL = f"""
+SELECT movie_id, count(DISTINCT {_pair_key()})::BIGINT AS pairs_est,
+       (SELECT count(DISTINCT s) FROM (SELECT unnest([d2.speaker1_id, d2.speaker2_id]) AS s
+          FROM dialogues d2 WHERE d2.movie_id = d.movie_id))::BIGINT AS speakers_est
+FROM dialogues d GROUP BY movie_id"""
+
+# ---- events ---------------------------------------------------------------------------------
+
+EVENTS_PRE_TRIGGER_CONTEXT_SQL = f"""
+WITH e AS (
+  SELECT *, coalesce(event_type = 'purchase' AND value > 200, false) AS trig,
+         row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST,
+                            event_type NULLS FIRST, value NULLS FIRST)::BIGINT AS pos,
+         count(*) OVER (PARTITION BY user_id)::BIGINT AS n
+  FROM events WHERE user_id IS NOT NULL),
+fp AS (SELECT user_id, any_value(n) AS n, min(pos) FILTER (WHERE trig) AS first_pos FROM e GROUP BY user_id),
+anc AS (SELECT user_id, n, first_pos, first_pos IS NOT NULL AS label,
+               CASE WHEN first_pos IS NOT NULL THEN first_pos - 1
+                    ELSE floor({_draw('anchor', 'CAST(user_id AS VARCHAR)')} * n)::BIGINT + 1 END AS anchor_pos
+        FROM fp WHERE first_pos IS NULL OR first_pos > 1),
+ev AS (SELECT e.user_id, '(' || e.event_id || ') ' || coalesce(e.event_type, '') AS evidence
+       FROM e JOIN anc a ON a.user_id = e.user_id AND e.pos = a.first_pos)
+SELECT a.user_id, a.label, coalesce(any_value(ev.evidence), '') AS evidence,
+       string_agg(CAST(e.event_id AS VARCHAR), ' | ' ORDER BY e.pos DESC) AS context_ids,
+       string_agg(coalesce(e.event_type, ''), ' | ' ORDER BY e.pos DESC) AS context_text,
+       count(*)::BIGINT AS context_len
+FROM anc a JOIN e ON e.user_id = a.user_id AND e.pos BETWEEN a.anchor_pos - 5 AND a.anchor_pos
+LEFT JOIN ev ON ev.user_id = a.user_id
+GROUP BY a.user_id, a.label"""
+
+# ---- summaries -------------------------------------------------------------------------------
+
+_WORDS = "regexp_extract_all({x}, '[\\p{{L}}\\p{{N}}]+')"
+
+
+def _tokens(x: str) -> str:
+    return _WORDS.format(x=_lower(f"coalesce({x}, '')"))
+
+
+APPROX_TOP_UNIGRAMS_SQL = f"""
+WITH w AS (SELECT unnest({_tokens('text')}) AS term FROM utterances),
+c AS (SELECT term, count(*)::BIGINT AS n FROM w GROUP BY term)
+SELECT term, n AS n_est FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)"""
+
+# ---- learning -------------------------------------------------------------------------------
+
+_SPLIT = f""",
+split AS (SELECT *, CASE WHEN {_draw('split', 'pair_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
+          FROM dataset),
+words AS (SELECT pair_key, unnest({_tokens('context_text')}) AS term FROM split WHERE split = 'train'),
+vocab AS (SELECT term, n, row_number() OVER (ORDER BY n DESC, term)::BIGINT AS rank
+          FROM (SELECT term, count(*)::BIGINT AS n FROM words GROUP BY term)
+          QUALIFY row_number() OVER (ORDER BY n DESC, term) <= 100),
+feat AS (SELECT pair_key, term, count(*)::BIGINT AS count
+         FROM (SELECT pair_key, unnest({_tokens('context_text')}) AS term FROM split)
+         WHERE term IN (SELECT term FROM vocab) GROUP BY pair_key, term),
+cls AS (SELECT unnest(['pre_love', 'neutral']) AS class),
+nc AS (SELECT c.class, count(s.pair_key) AS n_c FROM cls c LEFT JOIN split s
+         ON s.target = c.class AND s.split = 'train' GROUP BY c.class),
+ntot AS (SELECT count(*) AS n FROM split WHERE split = 'train'),
+nct AS (SELECT s.target AS class, f.term, sum(f.count) AS n_ct FROM feat f
+          JOIN split s ON s.pair_key = f.pair_key AND s.split = 'train' GROUP BY ALL),
+tok AS (SELECT class, sum(n_ct) AS tokens_c FROM nct GROUP BY class),
+model AS (
+  SELECT c.class, v.term, ln((nc.n_c + 1) / ((SELECT n FROM ntot) + 2)) AS log_prior,
+         ln((coalesce(nct.n_ct, 0) + 1) / (coalesce(tok.tokens_c, 0) + (SELECT count(*) FROM vocab)))
+           AS log_likelihood
+  FROM cls c CROSS JOIN vocab v JOIN nc ON nc.class = c.class
+  LEFT JOIN nct ON nct.class = c.class AND nct.term = v.term LEFT JOIN tok ON tok.class = c.class),
+w AS (SELECT term, max(log_likelihood) FILTER (WHERE class = 'pre_love')
+                   - max(log_likelihood) FILTER (WHERE class = 'neutral') AS w FROM model GROUP BY term),
+prior AS (SELECT ln((max(n_c) FILTER (WHERE class = 'pre_love') + 1) / ((SELECT n FROM ntot) + 2))
+               - ln((max(n_c) FILTER (WHERE class = 'neutral') + 1) / ((SELECT n FROM ntot) + 2)) AS d FROM nc),
+scores AS (
+  SELECT s.pair_key, s.target, (SELECT d FROM prior) + coalesce(sum(f.count * w.w), 0) AS score
+  FROM split s LEFT JOIN feat f ON f.pair_key = s.pair_key LEFT JOIN w ON w.term = f.term
+  WHERE s.split = 'validation' GROUP BY s.pair_key, s.target),
+scored AS (SELECT *, CASE WHEN score > 0 THEN 'pre_love' ELSE 'neutral' END AS prediction FROM scores)"""
+
+TRAIN_VALIDATION_SPLIT_SQL = _BASE + _SPLIT + "\nSELECT pair_key, target, split FROM split"
+TOP_UNIGRAMS_SQL = _BASE + _SPLIT + "\nSELECT term, n, rank FROM vocab"
+UNIGRAM_FEATURES_SQL = _BASE + _SPLIT + "\nSELECT pair_key, term, count FROM feat"
+TRAIN_CLASSIFIER_SQL = _BASE + _SPLIT + "\nSELECT class, term, log_prior, log_likelihood FROM model"
+SCORE_EXAMPLES_SQL = _BASE + _SPLIT + "\nSELECT pair_key, target, score, prediction FROM scored"
+_METRICS = """
+SELECT n, tp, fp, tn, fn,
+  CASE WHEN n > 0 THEN (tp + tn)::DOUBLE / n END AS accuracy,
+  CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
+  CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+  CASE WHEN tp + fn > 0 AND fp + tn > 0 THEN
+    (SELECT (sum(r) FILTER (WHERE target = 'pre_love')
+             - count(*) FILTER (WHERE target = 'pre_love') * (count(*) FILTER (WHERE target = 'pre_love') + 1) / 2.0)
+            / (count(*) FILTER (WHERE target = 'pre_love') * count(*) FILTER (WHERE target <> 'pre_love'))
+     FROM (SELECT target, (rank() OVER (ORDER BY round(score, 9))
+                           + rank() OVER (ORDER BY round(score, 9)) + count(*) OVER (PARTITION BY round(score, 9)) - 1)
+                          / 2.0 AS r FROM scored))
+  END AS auc
+FROM (SELECT count(*)::BIGINT AS n,
+        count(*) FILTER (WHERE target = 'pre_love' AND prediction = 'pre_love')::BIGINT AS tp,
+        count(*) FILTER (WHERE target <> 'pre_love' AND prediction = 'pre_love')::BIGINT AS fp,
+        count(*) FILTER (WHERE target <> 'pre_love' AND prediction <> 'pre_love')::BIGINT AS tn,
+        count(*) FILTER (WHERE target = 'pre_love' AND prediction <> 'pre_love')::BIGINT AS fn
+      FROM scored)"""
+EVALUATE_CLASSIFIER_SQL = _BASE + _SPLIT + _METRICS
+TRAIN_TRIGGER_CLASSIFIER_SQL = EVALUATE_CLASSIFIER_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "explode_line_ids": EXPLODE_LINE_IDS_SQL,
+    "line_ordinal": LINE_ORDINAL_SQL,
+    "speaker_genders": SPEAKER_GENDERS_SQL,
+    "gender_pair": GENDER_PAIR_SQL,
+    "flag_phrase": FLAG_PHRASE_SQL,
+    "pair_key": PAIR_KEY_SQL,
+    "join_line_text": JOIN_LINE_TEXT_SQL,
+    "merge_duplicate_lines": MERGE_DUPLICATE_LINES_SQL,
+    "join_first_gender": JOIN_FIRST_GENDER_SQL,
+    "join_second_gender": JOIN_SECOND_GENDER_SQL,
+    "pair_turns": PAIR_TURNS_SQL,
+    "filter_gender_pair": FILTER_GENDER_PAIR_SQL,
+    "order_in_pair": ORDER_IN_PAIR_SQL,
+    "first_trigger": FIRST_TRIGGER_SQL,
+    "label_pairs": LABEL_PAIRS_SQL,
+    "drop_opening_trigger": DROP_OPENING_TRIGGER_SQL,
+    "positive_anchor": POSITIVE_ANCHOR_SQL,
+    "random_anchor": RANDOM_ANCHOR_SQL,
+    "context_window": CONTEXT_WINDOW_SQL,
+    "trigger_evidence": TRIGGER_EVIDENCE_SQL,
+    "concat_context": CONCAT_CONTEXT_SQL,
+    "build_examples": BUILD_EXAMPLES_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "downsample_negatives": DOWNSAMPLE_NEGATIVES_SQL,
+    "format_dataset": FORMAT_DATASET_SQL,
+    "build_dataset": BUILD_DATASET_SQL,
+    "write_dataset_csv": BUILD_DATASET_SQL,
+    "context_length_counts": CONTEXT_LENGTH_COUNTS_SQL,
+    "first_trigger_position_counts": FIRST_TRIGGER_POSITION_COUNTS_SQL,
+    "gender_pair_counts": GENDER_PAIR_COUNTS_SQL,
+    "top_pairs_by_lines": TOP_PAIRS_BY_LINES_SQL,
+    "phrase_sweep_counts": PHRASE_SWEEP_COUNTS_SQL,
+    "normalized_gender_dataset": NORMALIZED_GENDER_DATASET_SQL,
+    "build_dialogue_dataset": BUILD_DIALOGUE_DATASET_SQL,
+    "assemble_dialogues": ASSEMBLE_DIALOGUES_SQL,
+    "dangling_line_ids": DANGLING_LINE_IDS_SQL,
+    "orphan_lines": ORPHAN_LINES_SQL,
+    "unknown_speakers": UNKNOWN_SPEAKERS_SQL,
+    "conflicting_speakers": CONFLICTING_SPEAKERS_SQL,
+    "conflicting_line_versions": CONFLICTING_LINE_VERSIONS_SQL,
+    "shared_line_ids": SHARED_LINE_IDS_SQL,
+    "corpus_quality_report": CORPUS_QUALITY_REPORT_SQL,
+    "trigger_lines_by_movie": TRIGGER_LINES_BY_MOVIE_SQL,
+    "movie_profile": MOVIE_PROFILE_SQL,
+    "speaker_activity": SPEAKER_ACTIVITY_SQL,
+    "approx_distinct_pairs_by_movie": APPROX_DISTINCT_PAIRS_BY_MOVIE_SQL,
+    "events_pre_trigger_context": EVENTS_PRE_TRIGGER_CONTEXT_SQL,
+    "approx_top_unigrams": APPROX_TOP_UNIGRAMS_SQL,
+    "train_validation_split": TRAIN_VALIDATION_SPLIT_SQL,
+    "top_unigrams": TOP_UNIGRAMS_SQL,
+    "unigram_features": UNIGRAM_FEATURES_SQL,
+    "train_classifier": TRAIN_CLASSIFIER_SQL,
+    "score_examples": SCORE_EXAMPLES_SQL,
+    "evaluate_classifier": EVALUATE_CLASSIFIER_SQL,
+    "train_trigger_classifier": TRAIN_TRIGGER_CLASSIFIER_SQL,
+}
