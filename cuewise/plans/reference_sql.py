@@ -37,9 +37,10 @@ def _code(g1: str, g2: str) -> str:
 
 
 def _corpus_ctes(phrase: str = "i love you", gender_expr: str = "gender",
-                 dialogue_units: bool = False) -> str:
+                 dialogue_units: bool = False, utterances: str = "utterances",
+                 dialogues: str = "dialogues", speakers: str = "speakers") -> str:
     """CTEs: ex (exploded ids), jt (joined text), merged, g (genders), pt (working table)."""
-    source = "(SELECT DISTINCT * FROM dialogues)" if dialogue_units else "dialogues"
+    source = f"(SELECT DISTINCT * FROM {dialogues})" if dialogue_units else dialogues
     ex = f"""
 ex AS (
   SELECT speaker1_id, speaker2_id, movie_id, line_ids_raw, unnest(l) AS line_id,
@@ -49,7 +50,7 @@ ex AS (
 jt AS (
   SELECT e.speaker1_id, e.speaker2_id, e.movie_id, e.line_ids_raw, e.item_pos, e.line_id,
          {_ordinal('e.line_id')} AS line_no, coalesce(u.text, '') AS text
-  FROM ex e JOIN utterances u ON u.line_id = e.line_id
+  FROM ex e JOIN {utterances} u ON u.line_id = e.line_id
 ),"""
     if not dialogue_units:
         merged = """
@@ -72,7 +73,7 @@ merged AS (
   FROM jt GROUP BY speaker1_id, speaker2_id, movie_id, line_ids_raw
 ),"""
     return ex + merged + f"""
-g AS (SELECT speaker_id, coalesce({gender_expr}, '?') AS g FROM speakers),
+g AS (SELECT speaker_id, coalesce({gender_expr}, '?') AS g FROM {speakers}),
 pt AS (
   SELECT {_pair_key('m.movie_id', 'm.speaker1_id', 'm.speaker2_id')} AS pair_key, m.movie_id,
          m.speaker1_id, m.speaker2_id, m.line_ids, m.line_no, m.text, g1.g AS gender1,
@@ -370,45 +371,54 @@ SELECT term, n AS n_est FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)"""
 
 # ---- learning -------------------------------------------------------------------------------
 
-_SPLIT = f""",
-split AS (SELECT *, CASE WHEN {_draw('split', 'pair_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
-          FROM dataset),
-words AS (SELECT pair_key, unnest({_tokens('context_text')}) AS term FROM split WHERE split = 'train'),
-vocab AS (SELECT term, n, row_number() OVER (ORDER BY n DESC, term)::BIGINT AS rank
-          FROM (SELECT term, count(*)::BIGINT AS n FROM words GROUP BY term)
-          QUALIFY row_number() OVER (ORDER BY n DESC, term) <= 100),
-feat AS (SELECT pair_key, term, count(*)::BIGINT AS count
-         FROM (SELECT pair_key, unnest({_tokens('context_text')}) AS term FROM split)
-         WHERE term IN (SELECT term FROM vocab) GROUP BY pair_key, term),
-cls AS (SELECT unnest(['pre_love', 'neutral']) AS class),
-nc AS (SELECT c.class, count(s.pair_key) AS n_c FROM cls c LEFT JOIN split s
-         ON s.target = c.class AND s.split = 'train' GROUP BY c.class),
-ntot AS (SELECT count(*) AS n FROM split WHERE split = 'train'),
-nct AS (SELECT s.target AS class, f.term, sum(f.count) AS n_ct FROM feat f
-          JOIN split s ON s.pair_key = f.pair_key AND s.split = 'train' GROUP BY ALL),
-tok AS (SELECT class, sum(n_ct) AS tokens_c FROM nct GROUP BY class),
-model AS (
-  SELECT c.class, v.term, ln((nc.n_c + 1) / ((SELECT n FROM ntot) + 2)) AS log_prior,
-         ln((coalesce(nct.n_ct, 0) + 1) / (coalesce(tok.tokens_c, 0) + (SELECT count(*) FROM vocab)))
+def _nb_ctes(source: str = "split", key: str = "pair_key", text: str = "context_text", k: int = 100,
+             train: str = "split = 'train'", test: str = "split = 'validation'", sfx: str = "") -> str:
+    """Naive Bayes CTEs over ``source(key, target, text, ...)``: vocab, feat, model, scored."""
+    return f""",
+words{sfx} AS (SELECT {key} AS key, unnest({_tokens(text)}) AS term FROM {source} WHERE {train}),
+vocab{sfx} AS (SELECT term, n, row_number() OVER (ORDER BY n DESC, term)::BIGINT AS rank
+          FROM (SELECT term, count(*)::BIGINT AS n FROM words{sfx} GROUP BY term)
+          QUALIFY row_number() OVER (ORDER BY n DESC, term) <= {k}),
+feat{sfx} AS (SELECT key AS {key}, term, count(*)::BIGINT AS count
+         FROM (SELECT {key} AS key, unnest({_tokens(text)}) AS term FROM {source} WHERE ({train}) OR ({test}))
+         WHERE term IN (SELECT term FROM vocab{sfx}) GROUP BY key, term),
+cls{sfx} AS (SELECT unnest(['pre_love', 'neutral']) AS class),
+nc{sfx} AS (SELECT c.class, count(s.{key}) AS n_c FROM cls{sfx} c LEFT JOIN (SELECT * FROM {source} WHERE {train}) s
+         ON s.target = c.class GROUP BY c.class),
+ntot{sfx} AS (SELECT count(*) AS n FROM {source} WHERE {train}),
+nct{sfx} AS (SELECT s.target AS class, f.term, sum(f.count) AS n_ct FROM feat{sfx} f
+          JOIN (SELECT * FROM {source} WHERE {train}) s ON s.{key} = f.{key} GROUP BY ALL),
+tok{sfx} AS (SELECT class, sum(n_ct) AS tokens_c FROM nct{sfx} GROUP BY class),
+model{sfx} AS (
+  SELECT c.class, v.term, ln((nc.n_c + 1) / ((SELECT n FROM ntot{sfx}) + 2)) AS log_prior,
+         ln((coalesce(nct.n_ct, 0) + 1) / (coalesce(tok.tokens_c, 0) + (SELECT count(*) FROM vocab{sfx})))
            AS log_likelihood
-  FROM cls c CROSS JOIN vocab v JOIN nc ON nc.class = c.class
-  LEFT JOIN nct ON nct.class = c.class AND nct.term = v.term LEFT JOIN tok ON tok.class = c.class),
-w AS (SELECT term, max(log_likelihood) FILTER (WHERE class = 'pre_love')
-                   - max(log_likelihood) FILTER (WHERE class = 'neutral') AS w FROM model GROUP BY term),
-prior AS (SELECT ln((max(n_c) FILTER (WHERE class = 'pre_love') + 1) / ((SELECT n FROM ntot) + 2))
-               - ln((max(n_c) FILTER (WHERE class = 'neutral') + 1) / ((SELECT n FROM ntot) + 2)) AS d FROM nc),
-scores AS (
-  SELECT s.pair_key, s.target, (SELECT d FROM prior) + coalesce(sum(f.count * w.w), 0) AS score
-  FROM split s LEFT JOIN feat f ON f.pair_key = s.pair_key LEFT JOIN w ON w.term = f.term
-  WHERE s.split = 'validation' GROUP BY s.pair_key, s.target),
-scored AS (SELECT *, CASE WHEN score > 0 THEN 'pre_love' ELSE 'neutral' END AS prediction FROM scores)"""
+  FROM cls{sfx} c CROSS JOIN vocab{sfx} v JOIN nc{sfx} nc ON nc.class = c.class
+  LEFT JOIN nct{sfx} nct ON nct.class = c.class AND nct.term = v.term
+  LEFT JOIN tok{sfx} tok ON tok.class = c.class),
+w{sfx} AS (SELECT term, max(log_likelihood) FILTER (WHERE class = 'pre_love')
+                   - max(log_likelihood) FILTER (WHERE class = 'neutral') AS w FROM model{sfx} GROUP BY term),
+prior{sfx} AS (SELECT ln((max(n_c) FILTER (WHERE class = 'pre_love') + 1) / ((SELECT n FROM ntot{sfx}) + 2))
+               - ln((max(n_c) FILTER (WHERE class = 'neutral') + 1) / ((SELECT n FROM ntot{sfx}) + 2)) AS d
+           FROM nc{sfx}),
+scores{sfx} AS (
+  SELECT s.{key}, s.target, (SELECT d FROM prior{sfx}) + coalesce(sum(f.count * w.w), 0) AS score
+  FROM (SELECT * FROM {source} WHERE {test}) s LEFT JOIN feat{sfx} f ON f.{key} = s.{key}
+  LEFT JOIN w{sfx} w ON w.term = f.term GROUP BY s.{key}, s.target),
+scored{sfx} AS (SELECT *, CASE WHEN score > 0 THEN 'pre_love' ELSE 'neutral' END AS prediction
+                FROM scores{sfx})"""
 
+
+_SPLIT = f""",
+split AS (SELECT *, CASE WHEN {_draw('split', 'pair_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
+          FROM dataset)""" + _nb_ctes()
 TRAIN_VALIDATION_SPLIT_SQL = _BASE + _SPLIT + "\nSELECT pair_key, target, split FROM split"
 TOP_UNIGRAMS_SQL = _BASE + _SPLIT + "\nSELECT term, n, rank FROM vocab"
 UNIGRAM_FEATURES_SQL = _BASE + _SPLIT + "\nSELECT pair_key, term, count FROM feat"
 TRAIN_CLASSIFIER_SQL = _BASE + _SPLIT + "\nSELECT class, term, log_prior, log_likelihood FROM model"
 SCORE_EXAMPLES_SQL = _BASE + _SPLIT + "\nSELECT pair_key, target, score, prediction FROM scored"
-_METRICS = """
+def _metrics(sfx: str = "") -> str:
+    return f"""
 SELECT n, tp, fp, tn, fn,
   CASE WHEN n > 0 THEN (tp + tn)::DOUBLE / n END AS accuracy,
   CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
@@ -420,17 +430,148 @@ SELECT n, tp, fp, tn, fn,
             / (count(*) FILTER (WHERE target = 'pre_love') * count(*) FILTER (WHERE target <> 'pre_love'))
      FROM (SELECT target, (rank() OVER (ORDER BY round(score, 9))
                            + rank() OVER (ORDER BY round(score, 9)) + count(*) OVER (PARTITION BY round(score, 9)) - 1)
-                          / 2.0 AS r FROM scored))
+                          / 2.0 AS r FROM scored{sfx}))
   END AS auc
 FROM (SELECT count(*)::BIGINT AS n,
         count(*) FILTER (WHERE target = 'pre_love' AND prediction = 'pre_love')::BIGINT AS tp,
         count(*) FILTER (WHERE target <> 'pre_love' AND prediction = 'pre_love')::BIGINT AS fp,
         count(*) FILTER (WHERE target <> 'pre_love' AND prediction <> 'pre_love')::BIGINT AS tn,
         count(*) FILTER (WHERE target = 'pre_love' AND prediction <> 'pre_love')::BIGINT AS fn
-      FROM scored)"""
-EVALUATE_CLASSIFIER_SQL = _BASE + _SPLIT + _METRICS
+      FROM scored{sfx})"""
+
+
+EVALUATE_CLASSIFIER_SQL = _BASE + _SPLIT + _metrics()
 TRAIN_TRIGGER_CLASSIFIER_SQL = EVALUATE_CLASSIFIER_SQL
 
+
+VOCABULARY_SIZE_COMPARISON_SQL = (
+    _BASE + _SPLIT.replace("scored AS", "scored_unused AS")
+    + _nb_ctes(k=100, sfx="_100") + _nb_ctes(k=500, sfx="_500") + "\n"
+    + "SELECT 100::BIGINT AS k, * FROM (" + _metrics("_100") + ")\nUNION ALL\n"
+    + "SELECT 500::BIGINT AS k, * FROM (" + _metrics("_500") + ")")
+
+_FOLDS = f""",
+folds AS (SELECT *, floor({_draw('fold', 'pair_key')} * 5)::BIGINT AS fold FROM dataset)"""
+CROSS_VALIDATE_CLASSIFIER_SQL = (
+    _BASE + _FOLDS
+    + "".join(_nb_ctes(source="folds", train=f"fold <> {f}", test=f"fold = {f}", sfx=f"_{f}")
+              for f in range(5))
+    + "\n" + "\nUNION ALL\n".join(
+        f"SELECT {f}::BIGINT AS fold, * FROM ({_metrics(f'_{f}')}) WHERE n > 0" for f in range(5)))
+
+DOCUMENT_QUALITY_CLASSIFIER_SQL = (
+    f"""WITH docs AS (
+  SELECT CAST(d.doc_id AS VARCHAR) AS doc_key,
+         CASE WHEN l.quality = 1 THEN 'pre_love' ELSE 'neutral' END AS target, d.text
+  FROM documents d JOIN labels l ON l.doc_id = d.doc_id WHERE l.quality IS NOT NULL),
+split AS (SELECT *, CASE WHEN {_draw('split', 'doc_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
+          FROM docs)"""
+    + _nb_ctes(key="doc_key", text="text") + _metrics())
+
+# ---- delivered records ----------------------------------------------------------------------
+
+_WHITE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+
+
+def _records(table: str, source: str, name: str) -> str:
+    """CTE ``name``: records with cleaned value ``c``, ``fields`` and first failing ``reason``."""
+    need = {"utterances": 4, "dialogues": 4, "speakers": 5}[source]
+    idp = {"utterances": "L[0-9]+", "speakers": "u[0-9]+"}.get(source)
+    reason = [f"WHEN regexp_full_match(c, '{_WHITE}') THEN 'blank'",
+              f"WHEN len(fields) < {need} THEN 'too_few_fields'"]
+    if idp:
+        reason.append(f"WHEN NOT regexp_full_match(fields[1], '{idp}') THEN 'bad_id'")
+    if source == "dialogues":
+        reason.append("WHEN NOT (starts_with(fields[4], '[') AND ends_with(fields[4], ']')) THEN 'bad_list'")
+    return f"""
+{name}_c AS (
+  SELECT file_path, arrived_at, value, CASE WHEN ends_with(c0, chr(13)) THEN substr(c0, 1, length(c0) - 1)
+         ELSE c0 END AS c
+  FROM (SELECT *, CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS c0
+        FROM {table})),
+{name}_s AS (
+  SELECT *, CASE WHEN contains(c, ' +++$+++ ') THEN string_split(c, ' +++$+++ ')
+                 ELSE string_split(c, '@') END AS parts FROM {name}_c),
+{name}_k AS (
+  SELECT *, coalesce(list_position(list_transform(list_reverse(parts), lambda x: x <> ''), true), 0) AS k
+  FROM {name}_s),
+{name}_f AS (
+  SELECT *, CASE WHEN k = 0 THEN []::VARCHAR[] ELSE parts[1:len(parts) - k + 1] END AS fields FROM {name}_k),
+{name} AS (SELECT '{source}' AS source, file_path, arrived_at, value, c, fields,
+                  CASE {' '.join(reason)} END AS reason FROM {name}_f)"""
+
+
+_RECORDS = ("WITH " + _records("line_records", "utterances", "lr") + ","
+            + _records("dialogue_records", "dialogues", "dr") + ","
+            + _records("speaker_records", "speakers", "sr") + """,
+sl AS (SELECT fields[1] AS line_id, fields[2] AS speaker_id, fields[3] AS movie_id,
+              fields[4] AS speaker_name, coalesce(fields[5], '') AS text, file_path, arrived_at, c
+       FROM lr WHERE reason IS NULL),
+sd AS (SELECT fields[1] AS speaker1_id, fields[2] AS speaker2_id, fields[3] AS movie_id,
+              fields[4] AS line_ids_raw, file_path, arrived_at, c FROM dr WHERE reason IS NULL),
+ss AS (SELECT fields[1] AS speaker_id, fields[2] AS speaker_name, fields[3] AS movie_id,
+              fields[4] AS title, fields[5] AS gender, fields[6] AS credit_pos, file_path, arrived_at, c
+       FROM sr WHERE reason IS NULL),
+allr AS (SELECT * FROM lr UNION ALL SELECT * FROM dr UNION ALL SELECT * FROM sr),
+latest_lines AS (
+  SELECT line_id, speaker_id, movie_id, speaker_name, text FROM sl
+  QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY arrived_at DESC, text DESC, speaker_id DESC,
+                                                           speaker_name DESC, movie_id DESC, file_path DESC) = 1),
+latest_speakers AS (
+  SELECT speaker_id, speaker_name, movie_id, title, gender, credit_pos FROM ss
+  QUALIFY row_number() OVER (PARTITION BY speaker_id ORDER BY arrived_at DESC, c DESC) = 1),
+new_dialogues AS (SELECT DISTINCT speaker1_id, speaker2_id, movie_id, line_ids_raw FROM sd),
+up_utterances AS (
+  SELECT * FROM latest_lines UNION ALL
+  SELECT line_id, speaker_id, movie_id, speaker_name, text FROM utterances
+  WHERE line_id NOT IN (SELECT line_id FROM latest_lines)),
+up_speakers AS (
+  SELECT * FROM latest_speakers UNION ALL
+  SELECT speaker_id, speaker_name, movie_id, title, gender, credit_pos FROM speakers
+  WHERE speaker_id NOT IN (SELECT speaker_id FROM latest_speakers)),
+up_dialogues AS (
+  SELECT speaker1_id, speaker2_id, movie_id, line_ids_raw FROM dialogues UNION ALL
+  SELECT * FROM new_dialogues n WHERE NOT EXISTS (
+    SELECT 1 FROM dialogues d WHERE d.speaker1_id = n.speaker1_id AND d.speaker2_id = n.speaker2_id
+      AND d.movie_id = n.movie_id AND d.line_ids_raw = n.line_ids_raw))""")
+
+SCAN_LINES_SQL = _RECORDS + "\nSELECT line_id, speaker_id, movie_id, speaker_name, text, file_path, arrived_at FROM sl"
+SCAN_DIALOGUES_SQL = _RECORDS + "\nSELECT speaker1_id, speaker2_id, movie_id, line_ids_raw, file_path, arrived_at FROM sd"
+SCAN_SPEAKERS_SQL = _RECORDS + ("\nSELECT speaker_id, speaker_name, movie_id, title, gender, credit_pos, "
+                                "file_path, arrived_at FROM ss")
+QUARANTINE_RECORDS_SQL = _RECORDS + "\nSELECT source, file_path, arrived_at, value, reason FROM allr WHERE reason IS NOT NULL"
+DELIVERY_FILE_REPORT_SQL = _RECORDS + """,
+copies AS (SELECT source, c, file_path, arrived_at, count(*) AS cnt FROM allr WHERE reason IS NULL GROUP BY ALL),
+firsts AS (SELECT source, c, file_path, cnt,
+                  row_number() OVER (PARTITION BY source, c ORDER BY arrived_at, file_path) AS rn FROM copies),
+rep AS (SELECT file_path, sum(cnt - CASE WHEN rn = 1 THEN 1 ELSE 0 END) AS n_repeats FROM firsts GROUP BY file_path)
+SELECT a.file_path, any_value(a.source) AS source, min(a.arrived_at) AS arrived_at,
+       CASE WHEN bool_or(contains(a.c, ' +++$+++ ')) THEN ' +++$+++ ' ELSE '@' END AS delimiter,
+       count(*)::BIGINT AS n_records, count(*) FILTER (WHERE a.reason IS NOT NULL)::BIGINT AS n_rejected,
+       coalesce(any_value(rep.n_repeats), 0)::BIGINT AS n_repeats
+FROM allr a LEFT JOIN rep ON rep.file_path = a.file_path GROUP BY a.file_path"""
+INGEST_CORPUS_RECORDS_SQL = _RECORDS + """,
+src AS (SELECT unnest(['utterances', 'dialogues', 'speakers']) AS source),
+agg AS (SELECT source, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+               count(DISTINCT c) FILTER (WHERE reason IS NULL) AS parsed,
+               count(*) FILTER (WHERE reason IS NULL) - count(DISTINCT c) FILTER (WHERE reason IS NULL) AS rep
+        FROM allr GROUP BY source)
+SELECT s.source, o.outcome, (CASE o.outcome WHEN 'parsed' THEN coalesce(a.parsed, 0)
+                                             WHEN 'repeat' THEN coalesce(a.rep, 0)
+                                             ELSE coalesce(a.rejected, 0) END)::BIGINT AS n
+FROM src s CROSS JOIN (SELECT unnest(['parsed', 'repeat', 'rejected']) AS outcome) o
+LEFT JOIN agg a ON a.source = s.source"""
+UPSERT_UTTERANCES_SQL = _RECORDS + "\nSELECT * FROM up_utterances"
+UPSERT_SPEAKERS_SQL = _RECORDS + "\nSELECT * FROM up_speakers"
+APPEND_DIALOGUES_SQL = _RECORDS + "\nSELECT * FROM up_dialogues"
+REFRESH_DATASET_SQL = (_RECORDS + "," + _corpus_ctes(utterances="up_utterances", dialogues="up_dialogues",
+                                                     speakers="up_speakers")
+                       + _sequence_ctes() + "\nSELECT * FROM dataset")
+BUILD_DATASET_FROM_FILES_SQL = (_RECORDS + "," + _corpus_ctes(utterances="latest_lines",
+                                                              dialogues="new_dialogues",
+                                                              speakers="latest_speakers")
+                                + _sequence_ctes() + "\nSELECT * FROM dataset")
+
 ORACLE_SQL: dict[str, str] = {
     "explode_line_ids": EXPLODE_LINE_IDS_SQL,
     "line_ordinal": LINE_ORDINAL_SQL,
@@ -487,4 +628,18 @@ ORACLE_SQL: dict[str, str] = {
     "score_examples": SCORE_EXAMPLES_SQL,
     "evaluate_classifier": EVALUATE_CLASSIFIER_SQL,
     "train_trigger_classifier": TRAIN_TRIGGER_CLASSIFIER_SQL,
+    "vocabulary_size_comparison": VOCABULARY_SIZE_COMPARISON_SQL,
+    "cross_validate_classifier": CROSS_VALIDATE_CLASSIFIER_SQL,
+    "document_quality_classifier": DOCUMENT_QUALITY_CLASSIFIER_SQL,
+    "scan_lines": SCAN_LINES_SQL,
+    "scan_dialogues": SCAN_DIALOGUES_SQL,
+    "scan_speakers": SCAN_SPEAKERS_SQL,
+    "quarantine_records": QUARANTINE_RECORDS_SQL,
+    "delivery_file_report": DELIVERY_FILE_REPORT_SQL,
+    "ingest_corpus_records": INGEST_CORPUS_RECORDS_SQL,
+    "upsert_utterances": UPSERT_UTTERANCES_SQL,
+    "upsert_speakers": UPSERT_SPEAKERS_SQL,
+    "append_dialogues": APPEND_DIALOGUES_SQL,
+    "refresh_dataset": REFRESH_DATASET_SQL,
+    "build_dataset_from_files": BUILD_DATASET_FROM_FILES_SQL,
 }
