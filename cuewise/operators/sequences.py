@@ -11,8 +11,9 @@ along the order (``floor(line_no / span)`` for ordinals), and the window that nu
 runs over ``(group, chunk)``, whose size is bounded by the chunk span. A much smaller table
 of per-chunk counts then gives every chunk its offset within the group (a running sum over
 chunk rows), the group's length and its first trigger. Only the few chunks that hold an
-anchor's context or the first trigger are joined back, so the final per-group collapse sees
-at most ``lookback + 2`` rows per group.
+anchor's context or the first trigger are joined back and numbered, so the sort of full rows
+covers only those chunks, and the final per-group collapse sees at most ``lookback + 2`` rows
+per group.
 """
 
 from __future__ import annotations
@@ -90,13 +91,25 @@ def _chunk_table(local: DataFrame, spec: SequenceSpec) -> DataFrame:
 
 def positions(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
     """Every row with ``pos``, its 1-based place in its group's order."""
-    local = _local_numbering(rows, spec)
-    chunks = _chunk_table(local, spec).select(*spec.key, "_chunk", "_offset")
-    out = local.join(chunks, [*spec.key, "_chunk"], "inner")
+    chunks = _chunk_table(_local_numbering(rows, spec), spec).select(*spec.key, "_chunk", "_offset")
+    out = _number_after_join(rows, chunks, spec)
     return out.withColumn("pos", F.col("_offset") + F.col("_lpos")).drop(
         "_chunk", "_trig", "_lpos", "_offset")
 
 
+def _number_after_join(rows: DataFrame, chunks: DataFrame, spec: SequenceSpec) -> DataFrame:
+    """Join rows to the chunks they belong to, then number them within their chunk.
+
+    The join keeps whole chunks, so the numbering equals the one over all rows; the window
+    runs on the join's (group, chunk) partitioning and sorts only the chunks kept.
+    """
+    tagged = (rows.withColumn("_chunk", spec.chunk)
+              .withColumn("_trig", F.coalesce(spec.trigger, F.lit(False))))
+    joined = tagged.join(chunks, [*spec.key, "_chunk"], "inner")
+    w = Window.partitionBy(*spec.key, "_chunk").orderBy(*spec.order)
+    return joined.withColumn("_lpos", F.row_number().over(w).cast("long"))
+
+
 def summaries(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
     """One row per group: n_lines, first_pos (null without trigger) and n_triggers."""
     chunks = _chunk_table(_local_numbering(rows, spec), spec)
@@ -125,7 +138,7 @@ def anchored_rows(rows: DataFrame, spec: SequenceSpec, *, lookback: int = DEFAUL
         ((lo <= F.col("anchor_pos")) & (hi >= F.col("anchor_pos") - lookback))
         | (F.col("first_pos").between(lo, hi))
     ).select(*spec.key, "_chunk", "_offset", "anchor_pos", "first_pos", "n_lines")
-    joined = local.join(needed, [*spec.key, "_chunk"], "inner")
+    joined = _number_after_join(rows, needed, spec)
     pos = F.col("_offset") + F.col("_lpos")
     joined = (joined.withColumn("pos", pos)
               .withColumn("in_context", F.col("pos").between(F.col("anchor_pos") - lookback,
