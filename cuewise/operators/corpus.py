@@ -95,13 +95,23 @@ def merge_duplicate_lines(turns: DataFrame) -> DataFrame:
     Members are ordered by (movie_id, speaker1_id, speaker2_id, line_id, text); ids and texts
     are joined with ','; movie and speakers come from the first member. A line listed by two
     dialogues thus becomes 'L7,L7' with doubled text, credited to the smaller dialogue.
-    On clean data every group has one member.
+
+    On clean data every group has one member, so members are first counted per ordinal (a
+    map-side combined count); single rows pass through as they are and only ordinals with
+    two or more members are collected and joined.
     """
+    counts = turns.groupBy("line_no").agg(F.count(F.lit(1)).cast("long").alias("n_members"))
+    counted = turns.join(counts, "line_no", "inner")
+    single = counted.where(F.col("n_members") == 1).select(
+        "line_no", "movie_id", "speaker1_id", "speaker2_id",
+        F.col("line_id").alias("line_ids"), "text", "n_members",
+    )
     members = F.sort_array(F.collect_list(F.struct(
         "movie_id", "speaker1_id", "speaker2_id", "line_id", "text")))
-    merged = turns.groupBy("line_no").agg(members.alias("m"))
+    merged = (counted.where(F.col("n_members") > 1)
+              .groupBy("line_no").agg(members.alias("m")))
     first = F.col("m")[0]
-    return merged.select(
+    multi = merged.select(
         "line_no",
         first["movie_id"].alias("movie_id"),
         first["speaker1_id"].alias("speaker1_id"),
@@ -110,6 +120,7 @@ def merge_duplicate_lines(turns: DataFrame) -> DataFrame:
         F.array_join(F.col("m.text"), ",").alias("text"),
         F.size("m").cast("long").alias("n_members"),
     )
+    return single.unionByName(multi)
 
 
 def speaker_genders(speakers: DataFrame) -> DataFrame:

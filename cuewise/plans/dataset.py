@@ -76,8 +76,9 @@ def build_dataset(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
 
 
 def write_examples_dataset(spark: SparkSession, examples: DataFrame, output_dir: str,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """Balance, format and write examples as one CSV file; return the file read back.
+                           seed: int = DEFAULT_SEED, single_file: bool = True) -> DataFrame:
+    """Balance, format and write examples as one CSV file (or, with ``single_file=False``,
+    one per partition); return the written rows read back.
 
     The examples are checkpointed first (to the session's checkpoint folder) so that the
     class counts and the sample read one materialised copy and a lost executor does not
@@ -85,17 +86,19 @@ def write_examples_dataset(spark: SparkSession, examples: DataFrame, output_dir:
     """
     ensure_checkpoint_dir(spark)
     stable = examples.checkpoint(eager=True)
-    write_dataset_csv(balance_and_format(stable, seed), output_dir)
+    write_dataset_csv(balance_and_format(stable, seed), output_dir, single_file=single_file)
     return read_dataset_csv(spark, output_dir)
 
 
 def build_dataset_job(spark: SparkSession, utterances_path: str, dialogues_path: str,
                       speakers_path: str, output_dir: str, *, phrase: str = DEFAULT_PHRASE,
                       gender_code: str = DEFAULT_GENDER_CODE, lookback: int = DEFAULT_LOOKBACK,
-                      seed: int = DEFAULT_SEED, unit: str = "line") -> DataFrame:
+                      seed: int = DEFAULT_SEED, unit: str = "line",
+                      single_file: bool = True) -> DataFrame:
     """Whole job: read the three tables, build and balance the examples, replace
-    ``output_dir`` with one CSV file with a header line, and return that file's rows."""
+    ``output_dir`` with one CSV file with a header line, and return that file's rows.
+    ``single_file=False`` writes the files in parallel instead."""
     corpus = Corpus.from_paths(spark, utterances_path, dialogues_path, speakers_path)
     examples = build_examples(corpus, phrase=phrase, gender_code=gender_code,
                               lookback=lookback, seed=seed, unit=unit)
-    return write_examples_dataset(spark, examples, output_dir, seed)
+    return write_examples_dataset(spark, examples, output_dir, seed, single_file)

@@ -24,15 +24,22 @@ CSV_OPTIONS = {
 }
 
 
-def write_dataset_csv(dataset: DataFrame, output_dir: str, columns: list[str] | None = None) -> None:
-    """Replace ``output_dir`` with exactly one CSV data file holding ``dataset``.
-
-    Earlier stages keep their parallelism; only the final rows are gathered into the one
-    task that writes the single file.
+def write_dataset_csv(dataset: DataFrame, output_dir: str, columns: list[str] | None = None,
+                      single_file: bool = True) -> None:
+    """Replace ``output_dir`` with the CSV data of ``dataset``.
+
+    By default the folder holds exactly one data file, as consumers of the training set
+    expect: earlier stages keep their parallelism and only the final rows are gathered into
+    the one task that writes it. The set has at most one row per speaker pair, but when
+    that is still too much for one writer, ``single_file=False`` writes one file per
+    partition in parallel; every file then has its own header line and reading the folder
+    back gives the same rows.
     """
     cols = columns or DATASET_COLUMNS
-    (dataset.select(*cols).repartition(1)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(output_dir))
+    out = dataset.select(*cols)
+    if single_file:
+        out = out.repartition(1)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(output_dir)
 
 
 def read_dataset_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

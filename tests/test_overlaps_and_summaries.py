@@ -63,6 +63,19 @@ def test_overlap_groups_match_union_find(spark):
     }
 
 
+def test_overlap_groups_long_chain(spark):
+    # Made-up chain of 70 scenes, each sharing one id with the next, plus a branch and a
+    # scene that shares nothing; the smallest id sits at the far end of the chain.
+    n = 70
+    rows = [("a", "b", "m1", f"['L{1000 - i}', 'L{999 - i}']") for i in range(n)]
+    rows += [("c", "d", "m1", "['L990', 'X7']"), ("e", "f", "m2", "['L5']")]
+    d = spark.createDataFrame(rows, "speaker1_id string, speaker2_id string, movie_id string, line_ids_raw string")
+    got = {r.line_ids_raw: (r.group_line_id, r.group_size)
+           for r in overlapping_dialogue_groups(spark, d).collect()}
+    expected = {raw: ("X7", n + 1) for _, _, _, raw in rows[:-1]}
+    assert got == expected
+
+
 def test_overlap_groups_on_corpus(spark, data_dir):
     d = read_table(spark, os.path.join(data_dir, "sf0.001"), "dialogues")
     comps = union_find_groups(d.collect())

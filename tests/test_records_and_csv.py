@@ -69,3 +69,14 @@ def test_csv_round_trip(spark, tmp_path):
     assert '"L7,L7"' in text and '""hi""' in text and ',"",' in text
     back = sorted(tuple(r) for r in read_dataset_csv(spark, out).collect())
     assert back == sorted(rows)
+
+
+def test_csv_parallel_files_round_trip(spark, tmp_path):
+    rows = [("neutral", f"m1-u{i}-v{i}", "", f"L{i}", f"line {i}, said") for i in range(40)]
+    df = spark.createDataFrame(rows, "target string, pair_key string, evidence string, context_ids string, context_text string")
+    out = str(tmp_path / "dataset")
+    write_dataset_csv(df.repartition(4), out, single_file=False)
+    files = [p for p in (tmp_path / "dataset").iterdir() if p.name.endswith(".csv")]
+    assert len(files) > 1
+    back = sorted(tuple(r) for r in read_dataset_csv(spark, out).collect())
+    assert back == sorted(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import golden
 from cuewise.plans.dataset import build_examples
 from cuewise.sources.tables import Corpus
-from cuewise.streaming.examples import current_examples, start_example_stream
+from cuewise.streaming.examples import compact_examples, current_examples, start_example_stream
 from cuewise.streaming.lines import current_lines, start_line_ingest, trigger_counts
 
 
@@ -27,6 +27,23 @@ def test_example_stream_equals_batch_build_after_restart(spark, tmp_path):
     assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
 
 
+def test_example_stream_compaction_keeps_current_set(spark, tmp_path):
+    u, d, s = golden.frames(spark)
+    landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    tagged = d.withColumn("_b", F.pmod(F.xxhash64("line_ids_raw"), F.lit(4)))
+    for b in range(4):
+        tagged.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{landing}/b{b}")
+        start_example_stream(spark, u, s, f"{landing}/*", state, ckpt).awaitTermination()
+        if b == 1:
+            first = compact_examples(spark, state)
+            assert first is not None
+            assert rows(current_examples(spark, state)) == rows(
+                build_examples(Corpus(u, tagged.where(F.col("_b") <= 1).drop("_b"), s)))
+    assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
+    assert compact_examples(spark, state) > first
+    assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
+
+
 def test_line_ingest_keeps_newest_version_and_late_files(spark, tmp_path):
     t = dt.datetime(2026, 3, 1)
     files = [
