@@ -11,7 +11,7 @@ table is small and into skew-split sort-merge joins otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuewise.functions import contains_phrase, line_ordinal
@@ -96,12 +96,13 @@ def merge_duplicate_lines(turns: DataFrame) -> DataFrame:
     are joined with ','; movie and speakers come from the first member. A line listed by two
     dialogues thus becomes 'L7,L7' with doubled text, credited to the smaller dialogue.
 
-    On clean data every group has one member, so members are first counted per ordinal (a
-    map-side combined count); single rows pass through as they are and only ordinals with
-    two or more members are collected and joined.
+    On clean data every group has one member, so members are first counted per ordinal with
+    a window over the rows' one shuffle on ``line_no``; single rows pass through as they are
+    and only ordinals with two or more members are collected and joined, on the same
+    partitioning.
     """
-    counts = turns.groupBy("line_no").agg(F.count(F.lit(1)).cast("long").alias("n_members"))
-    counted = turns.join(counts, "line_no", "inner")
+    counted = turns.withColumn(
+        "n_members", F.count(F.lit(1)).over(Window.partitionBy("line_no")).cast("long"))
     single = counted.where(F.col("n_members") == 1).select(
         "line_no", "movie_id", "speaker1_id", "speaker2_id",
         F.col("line_id").alias("line_ids"), "text", "n_members",
