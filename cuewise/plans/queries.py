@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuewise.functions import contains_phrase
 from cuewise.operators import corpus as ops
@@ -232,10 +233,17 @@ def events_pre_trigger_context(spark, folder):
     repeatable random event: the example logic applied to an event stream at volume."""
     events = read_table(spark, folder, "events").where(F.col("user_id").isNotNull())
     order = [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "event_type", "value")]
-    hour = F.datediff(F.to_date(F.col("ts")), F.lit("1970-01-01")) * 24 + F.hour(F.col("ts"))
+    # Chunks are minutes since the epoch: a very active user's events are numbered in many
+    # small windows instead of one; events without a time share the first chunk. A time
+    # without zone is counted from its own fields, so no zone or clock change reorders it.
+    if isinstance(events.schema["ts"].dataType, T.TimestampNTZType):
+        minute = (F.datediff(F.to_date(F.col("ts")), F.lit("1970-01-01")) * 1440
+                  + F.hour(F.col("ts")) * 60 + F.minute(F.col("ts")))
+    else:
+        minute = F.floor(F.unix_seconds(F.col("ts")) / F.lit(60))
     spec = SequenceSpec(
         key=["user_id"], order=order,
-        chunk=F.coalesce(hour, F.lit(-(1 << 62))).cast("long"),
+        chunk=F.coalesce(minute, F.lit(-(1 << 62))).cast("long"),
         trigger=F.coalesce((F.col("event_type") == "purchase") & (F.col("value") > 200), F.lit(False)),
     )
     evidence = F.format_string("(%d) %s", F.col("event_id"), F.coalesce(F.col("event_type"), F.lit("")))
