@@ -7,6 +7,7 @@ after a failure replaces partial output with the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuewise.operators.ingest import (
     all_quarantined, append_dialogues, delivered_dialogues, first_deliveries, ingest_outcomes,
@@ -57,6 +58,47 @@ def refresh_dataset(spark: SparkSession, corpus: Corpus, deliveries: Deliveries,
     return write_examples_dataset(spark, build_examples(merged, **build_options), dataset_out)
 
 
+CHANGE_COLUMNS = [
+    "pair_key", "change", "label_before", "label_after", "evidence_before", "evidence_after",
+    "context_ids_before", "context_ids_after", "context_text_before", "context_text_after",
+]
+
+
+def compare_examples(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per pair whose example differs between two example sets, how it changed.
+
+    ``change`` is the first that applies: 'new' (only after), 'removed' (only before),
+    'relabelled' (the label flipped), 'context_changed' (context ids or text differ) or
+    'evidence_changed' (only the trigger evidence differs). Unchanged pairs are left out.
+    Both sides hold one row per pair, so this is one full outer join on the pair key.
+    """
+    fields = ["label", "evidence", "context_ids", "context_text"]
+    b = before.select("pair_key", *[F.col(c).alias(f"{c}_before") for c in fields],
+                      F.lit(True).alias("_in_before"))
+    a = after.select("pair_key", *[F.col(c).alias(f"{c}_after") for c in fields],
+                     F.lit(True).alias("_in_after"))
+    both = b.join(a, "pair_key", "full_outer")
+
+    def differs(c: str) -> F.Column:
+        return ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+
+    change = (F.when(F.col("_in_before").isNull(), F.lit("new"))
+              .when(F.col("_in_after").isNull(), F.lit("removed"))
+              .when(differs("label"), F.lit("relabelled"))
+              .when(differs("context_ids") | differs("context_text"), F.lit("context_changed"))
+              .when(differs("evidence"), F.lit("evidence_changed")))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(*CHANGE_COLUMNS)
+
+
+def example_changes_after_refresh(spark: SparkSession, corpus: Corpus, deliveries: Deliveries,
+                                  corpus_out: str, **build_options) -> DataFrame:
+    """Merge a delivery into the corpus (written to ``corpus_out``) and report, per pair,
+    how its example changed, to review a refresh before retraining on it."""
+    merged = merge_delivery(spark, corpus, deliveries, corpus_out)
+    return compare_examples(build_examples(corpus, **build_options),
+                            build_examples(merged, **build_options))
+
+
 def corpus_from_deliveries(deliveries: Deliveries) -> Corpus:
     """The corpus as the delivered files alone define it: newest valid version per line id
     and per speaker id, distinct valid dialogues."""

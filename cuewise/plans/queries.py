@@ -374,6 +374,11 @@ def refresh_dataset(spark, folder):
                               fresh_dir(spark, "corpus"), fresh_dir(spark, "refresh_dataset"))
 
 
+def example_changes_after_refresh(spark, folder):
+    return dl.example_changes_after_refresh(spark, _corpus(spark, folder), _deliveries(spark, folder),
+                                            fresh_dir(spark, "corpus"))
+
+
 def build_dataset_from_files(spark, folder):
     return dl.build_dataset_from_files(spark, _deliveries(spark, folder),
                                        fresh_dir(spark, "dataset_from_files"),

@@ -572,6 +572,29 @@ BUILD_DATASET_FROM_FILES_SQL = (_RECORDS + "," + _corpus_ctes(utterances="latest
                                                               speakers="latest_speakers")
                                 + _sequence_ctes() + "\nSELECT * FROM dataset")
 
+# Per pair, how its example changed when the delivery was merged: the example build on the
+# corpus as it is and on the merged corpus, compared in a full outer join.
+_REFRESHED_EXAMPLES_SQL = (_RECORDS + "," + _corpus_ctes(utterances="up_utterances", dialogues="up_dialogues",
+                                                         speakers="up_speakers")
+                           + _sequence_ctes() + "\nSELECT * FROM examples")
+EXAMPLE_CHANGES_AFTER_REFRESH_SQL = f"""
+SELECT pair_key, change, label_before, label_after, evidence_before, evidence_after,
+       context_ids_before, context_ids_after, context_text_before, context_text_after
+FROM (
+  SELECT coalesce(b.pair_key, a.pair_key) AS pair_key,
+    CASE WHEN b.pair_key IS NULL THEN 'new'
+         WHEN a.pair_key IS NULL THEN 'removed'
+         WHEN b.label IS DISTINCT FROM a.label THEN 'relabelled'
+         WHEN b.context_ids IS DISTINCT FROM a.context_ids
+              OR b.context_text IS DISTINCT FROM a.context_text THEN 'context_changed'
+         WHEN b.evidence IS DISTINCT FROM a.evidence THEN 'evidence_changed' END AS change,
+    b.label AS label_before, a.label AS label_after, b.evidence AS evidence_before,
+    a.evidence AS evidence_after, b.context_ids AS context_ids_before,
+    a.context_ids AS context_ids_after, b.context_text AS context_text_before,
+    a.context_text AS context_text_after
+  FROM ({BUILD_EXAMPLES_SQL}) b FULL OUTER JOIN ({_REFRESHED_EXAMPLES_SQL}) a ON a.pair_key = b.pair_key
+) WHERE change IS NOT NULL"""
+
 ORACLE_SQL: dict[str, str] = {
     "explode_line_ids": EXPLODE_LINE_IDS_SQL,
     "line_ordinal": LINE_ORDINAL_SQL,
@@ -641,5 +664,6 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_speakers": UPSERT_SPEAKERS_SQL,
     "append_dialogues": APPEND_DIALOGUES_SQL,
     "refresh_dataset": REFRESH_DATASET_SQL,
+    "example_changes_after_refresh": EXAMPLE_CHANGES_AFTER_REFRESH_SQL,
     "build_dataset_from_files": BUILD_DATASET_FROM_FILES_SQL,
 }
