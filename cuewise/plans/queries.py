@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cuewise.functions import contains_phrase
 from cuewise.operators import corpus as ops
-from cuewise.operators import ingest, overlaps, profiles, quality, summaries
+from cuewise.operators import ingest, leakage, overlaps, profiles, quality, summaries
 from cuewise.operators.learning import top_unigrams as top_words
 from cuewise.operators.learning import unigram_features as word_features
 from cuewise.operators.learning import (
@@ -222,6 +222,13 @@ def build_dialogue_dataset(spark, folder):
     return ds.write_examples_dataset(spark, ex, fresh_dir(spark, "build_dialogue_dataset"))
 
 
+def pair_context_overlap(spark, folder):
+    """Examples of the dialogue-unit training set (five-dialogue contexts, split as the
+    learning job splits) whose context lines another pair's example also uses."""
+    ex = ds.build_examples(_corpus(spark, folder), unit="dialogue", lookback=4)
+    return leakage.context_line_sharing(split_rows(ex))
+
+
 def write_dataset_csv(spark, folder):
     out = fresh_dir(spark, "write_dataset_csv")
     csv_sink.write_dataset_csv(_dataset(spark, folder), out)

@@ -595,6 +595,25 @@ FROM (
   FROM ({BUILD_EXAMPLES_SQL}) b FULL OUTER JOIN ({_REFRESHED_EXAMPLES_SQL}) a ON a.pair_key = b.pair_key
 ) WHERE change IS NOT NULL"""
 
+# Examples of the dialogue-unit training set whose context lines another pair's example uses.
+PAIR_CONTEXT_OVERLAP_SQL = ("WITH " + _corpus_ctes(dialogue_units=True)
+                            + _sequence_ctes(lookback=4, order="line_no, line_ids") + f""",
+sp AS (SELECT pair_key, context_ids,
+              CASE WHEN {_draw('split', 'pair_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
+       FROM examples),
+units AS (SELECT pair_key, split, unnest(string_split(coalesce(context_ids, ''), ' | ')) AS unit FROM sp),
+ids AS (SELECT DISTINCT pair_key, split, line_id
+        FROM (SELECT pair_key, split, unnest(string_split(unit, ',')) AS line_id FROM units)
+        WHERE line_id <> ''),
+per_line AS (SELECT line_id, count(*) AS n_pairs, min(split) <> max(split) AS cross_split
+             FROM ids GROUP BY line_id)
+SELECT pair_key, split, count(*)::BIGINT AS n_context_lines,
+       count(*) FILTER (WHERE n_pairs >= 2)::BIGINT AS n_shared_lines,
+       count(*) FILTER (WHERE cross_split)::BIGINT AS n_cross_split_lines
+FROM ids JOIN per_line USING (line_id)
+GROUP BY pair_key, split
+HAVING count(*) FILTER (WHERE n_pairs >= 2) > 0""")
+
 ORACLE_SQL: dict[str, str] = {
     "explode_line_ids": EXPLODE_LINE_IDS_SQL,
     "line_ordinal": LINE_ORDINAL_SQL,
@@ -664,6 +683,7 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_speakers": UPSERT_SPEAKERS_SQL,
     "append_dialogues": APPEND_DIALOGUES_SQL,
     "refresh_dataset": REFRESH_DATASET_SQL,
+    "pair_context_overlap": PAIR_CONTEXT_OVERLAP_SQL,
     "example_changes_after_refresh": EXAMPLE_CHANGES_AFTER_REFRESH_SQL,
     "build_dataset_from_files": BUILD_DATASET_FROM_FILES_SQL,
 }
