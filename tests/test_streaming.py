@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import golden
 from cuewise.plans.dataset import build_examples
 from cuewise.sources.tables import Corpus
-from cuewise.streaming.examples import compact_examples, current_examples, start_example_stream
+from cuewise.streaming.examples import (
+    compact_examples, current_examples, rebuild_pairs, start_example_stream, write_lines_by_block,
+)
 from cuewise.streaming.lines import current_lines, start_line_ingest, trigger_counts
 
 
@@ -27,6 +29,23 @@ def test_example_stream_equals_batch_build_after_restart(spark, tmp_path):
     assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
 
 
+def test_example_stream_reads_only_needed_blocks(spark, tmp_path, capsys):
+    u, d, s = golden.frames(spark)
+    blocked = write_lines_by_block(u, str(tmp_path / "lines"), span=3)
+    assert blocked.select("line_block").distinct().count() > 3
+    landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    tagged = d.withColumn("_b", F.pmod(F.xxhash64("line_ids_raw"), F.lit(3)))
+    for b in range(3):
+        tagged.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{landing}/b{b}")
+        start_example_stream(spark, blocked, s, f"{landing}/*", state, ckpt,
+                             line_block_span=3).awaitTermination()
+    assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
+    one_pair = spark.createDataFrame([("m1-u1-u2",)], "pair_key string")
+    rebuild_pairs(Corpus(blocked, d, s), one_pair, line_block_span=3).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [line_block" in plan and " IN (" in plan
+
+
 def test_example_stream_compaction_keeps_current_set(spark, tmp_path):
     u, d, s = golden.frames(spark)
     landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
