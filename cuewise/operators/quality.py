@@ -93,36 +93,56 @@ def _count(df: DataFrame, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(check).alias("check"), "n")
 
 
-def _minus_distinct(df: DataFrame, check: str) -> DataFrame:
-    return _repeats(df).agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("n")) \
-        .select(F.lit(check).alias("check"), "n")
+def _table_checks(versions: DataFrame, repeats_check: str, flag: F.Column, flag_check: str,
+                  key: str, conflicts_check: str) -> DataFrame:
+    """Three checks from one table's distinct rows with their copy counts: extra copies,
+    rows (copies included) matching ``flag``, and keys stored as two or more distinct rows."""
+    copies = versions.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("a"),
+        F.coalesce(F.sum(F.when(flag, F.col("_copies"))), F.lit(0)).cast("long").alias("b"),
+    ).select(F.expr(f"stack(2, '{repeats_check}', a, '{flag_check}', b)").alias("check", "n"))
+    conflicts = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_v")).where(F.col("_v") >= 2)
+    return copies.unionByName(_count(conflicts, conflicts_check))
 
 
 def corpus_quality_report(corpus: Corpus) -> DataFrame:
-    """One count per check, zero counts included."""
+    """One count per check, zero counts included.
+
+    Each table is grouped once into its distinct rows with copy counts, and that one
+    aggregation feeds the table's repeat, flag and conflict checks; listed and stored line
+    ids meet in one full outer join that counts both dangling ids and orphan lines.
+    """
     u, d, s = corpus.utterances, corpus.dialogues, corpus.speakers
-    listed = listed_ids_per_row(d)
     non_empty = F.size(F.filter(id_pieces("line_ids_raw"), lambda x: x != ""))
+    utterance_checks = _table_checks(_repeats(u), "utterance_repeats", F.col("text").isNull(),
+                                     "null_text", "line_id", "conflicting_line_ids")
+    speaker_checks = _table_checks(
+        _repeats(s), "speaker_repeats", ~F.coalesce(F.col("gender").isin(PLAIN_GENDERS), F.lit(False)),
+        "odd_genders", "speaker_id", "conflicting_speaker_ids")
+    dialogue_checks = _repeats(d).agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("a"),
+        F.coalesce(F.sum(F.when(F.col("line_ids_raw").isNull() | (non_empty == 0), F.col("_copies"))),
+                   F.lit(0)).cast("long").alias("b"),
+    ).select(F.expr("stack(2, 'dialogue_repeats', a, 'empty_lists', b)").alias("check", "n"))
+    listed = listed_ids_per_row(d).select("line_id").distinct().withColumn("_listed", F.lit(True))
+    stored = u.select("line_id").distinct().withColumn("_stored", F.lit(True))
+    both = listed.join(stored, "line_id", "full_outer").agg(
+        F.count_if(F.col("_stored").isNull()).cast("long").alias("a"),
+        F.count_if(F.col("_listed").isNull() & F.col("line_id").isNotNull()).cast("long").alias("b"),
+        F.count_if(F.col("_listed").isNull() & F.col("line_id").isNull()).cast("long").alias("c"),
+    ).select(F.expr("stack(2, 'dangling_ids', a, 'orphan_lines', b + least(c, 1))").alias("check", "n"))
     parts = [
-        _minus_distinct(u, "utterance_repeats"),
-        _count(conflicting_line_versions(u), "conflicting_line_ids"),
-        _count(u.where(F.col("text").isNull()), "null_text"),
-        _minus_distinct(d, "dialogue_repeats"),
-        _count(d.where(F.col("line_ids_raw").isNull() | (non_empty == 0)), "empty_lists"),
-        _count(listed.select("line_id").distinct().join(u.select("line_id"), "line_id", "left_anti"),
-               "dangling_ids"),
-        _count(u.select("line_id").distinct().join(listed.select("line_id"), "line_id", "left_anti"),
-               "orphan_lines"),
+        utterance_checks, dialogue_checks, both,
         _count(shared_line_ids(d), "shared_ids"),
         _count(unknown_speakers(d, s), "unknown_speakers"),
-        _minus_distinct(s, "speaker_repeats"),
-        _count(conflicting_speakers(s), "conflicting_speaker_ids"),
-        _count(s.where(~F.coalesce(F.col("gender").isin(PLAIN_GENDERS), F.lit(False))), "odd_genders"),
+        speaker_checks,
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # Twelve rows: put them in the listed order in one partition, without a range shuffle.
+    order = F.array_position(F.array(*[F.lit(c) for c in QUALITY_CHECKS]), F.col("check"))
+    return out.coalesce(1).sortWithinPartitions(order).select("check", "n")
 
 
 def enforce_thresholds(report: DataFrame, thresholds: dict[str, int], mode: str = "fail") -> list[str]:
