@@ -9,7 +9,8 @@ import golden
 from cuewise.plans.dataset import build_examples
 from cuewise.sources.tables import Corpus
 from cuewise.streaming.examples import (
-    compact_examples, current_examples, rebuild_pairs, start_example_stream, write_lines_by_block,
+    DialogueStore, compact_examples, current_examples, needed_dialogues, rebuild_pairs,
+    start_example_stream, touched_pairs, write_lines_by_block,
 )
 from cuewise.streaming.lines import current_lines, start_line_ingest, trigger_counts
 
@@ -46,6 +47,23 @@ def test_example_stream_reads_only_needed_blocks(spark, tmp_path, capsys):
     assert "PartitionFilters: [line_block" in plan and " IN (" in plan
 
 
+def test_dialogue_store_lookups_equal_full_scans(spark, tmp_path, capsys):
+    u, d, s = golden.frames(spark)
+    store = DialogueStore(spark, str(tmp_path / "state"), span=3, n_buckets=8)
+    store.add(d.where(F.lit(False)), 0)
+    first = d.where(F.pmod(F.xxhash64("line_ids_raw"), F.lit(2)) == 0)
+    store.add(first, 1)
+    new = store.add(d.subtract(first), 2)
+    pairs = store.touched_pairs(new, 2)
+    assert rows(pairs) == rows(touched_pairs(d.subtract(first), d))
+    assert rows(store.needed_dialogues(pairs, 2)) == rows(needed_dialogues(d, pairs))
+    assert rows(store.needed_dialogues(pairs, 1)) == rows(needed_dialogues(first, pairs))
+    one_pair = spark.createDataFrame([("m1-u1-u2",)], "pair_key string")
+    store.needed_dialogues(one_pair, 2).explain("formatted")
+    filters = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PartitionFilters")]
+    assert any("pair_bucket" in x for x in filters) and any("line_block" in x for x in filters)
+
+
 def test_example_stream_compaction_keeps_current_set(spark, tmp_path):
     u, d, s = golden.frames(spark)
     landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
