@@ -36,6 +36,7 @@ def python_changes(before, after):
 
 
 def test_compare_examples_cases(spark):
+    # Made-up examples for the test: one pair per kind of change, plus unchanged ones.
     before = [
         ("m1-a-b", True, "(3) i love you", "L2 | L1", "x | y", 2),
         ("m1-c-d", False, "", "L9", "same", 1),

@@ -28,6 +28,7 @@ def python_sharing(rows):
 
 
 def test_sharing_by_hand(spark):
+    # Made-up contexts for the test: merged units, repeated ids, empty and null contexts.
     rows = [
         ("p1", "train", "L3,L4 | L1,L2"),
         ("p2", "validation", "L4 | L9"),
