@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuewise.functions import tokens
 from cuewise.operators.learning import (
-    METRIC_COLUMNS, POSITIVE, class_priors, evaluate_scores, score_naive_bayes, top_unigrams,
-    train_naive_bayes, unigram_features,
+    CLASSES, METRIC_COLUMNS, NEGATIVE, POSITIVE, class_priors, evaluate_scores, score_naive_bayes,
+    top_unigrams, train_naive_bayes, unigram_features,
 )
 from cuewise.operators.sampling import assign_folds, train_validation_split
 from cuewise.sources.storage import ensure_checkpoint_dir
@@ -101,15 +101,18 @@ def vocabulary_size_comparison(spark: SparkSession, dataset: DataFrame,
 
 def cross_validate(spark: SparkSession, dataset: DataFrame, *, folds: int = 5, k: int = DEFAULT_K,
                    seed: int = DEFAULT_SEED, key: str = "pair_key") -> DataFrame:
-    """Per fold: vocabulary and model from the other folds, metrics on the fold's rows."""
+    """Per fold: vocabulary and model from the other folds, metrics on the fold's rows.
+
+    All folds are scored in one pass (``cross_validate_scores``); only the metrics, over the
+    materialised scores, are computed fold by fold. ``present`` holds at most ``folds`` values.
+    """
     with_folds = materialize(spark, assign_folds(dataset, key=key, k=folds, seed=seed))
-    present = [r["fold"] for r in with_folds.select("fold").distinct().collect()]
+    present = sorted(r["fold"] for r in with_folds.select("fold").distinct().collect())
+    scores = materialize(spark, cross_validate_scores(spark, with_folds, present, k=k, key=key))
     out = None
-    for f in sorted(present):
-        train = with_folds.where(F.col("fold") != f)
-        test = with_folds.where(F.col("fold") == f)
-        _, _, _, scores = fit_and_score(spark, train, test, k=k, key=key)
-        m = evaluate_scores(spark, scores).select(F.lit(f).cast("long").alias("fold"), *METRIC_COLUMNS)
+    for f in present:
+        m = evaluate_scores(spark, scores.where(F.col("fold") == f)).select(
+            F.lit(f).cast("long").alias("fold"), *METRIC_COLUMNS)
         out = m if out is None else out.unionByName(m)
     if out is None:
         schema = "fold bigint, " + ", ".join(
@@ -118,6 +121,83 @@ def cross_validate(spark: SparkSession, dataset: DataFrame, *, folds: int = 5, k
     return out
 
 
+CANDIDATE_BUCKETS = 64
+
+
+def _top_k_per_fold(counts: DataFrame, k: int) -> DataFrame:
+    """(fold, term, m) -> the k terms with the largest m per fold, ties by term.
+
+    Exact and distributed: the k best of each (fold, term bucket) first, in many small
+    windows, then the k best of those at most k * CANDIDATE_BUCKETS rows per fold.
+    """
+    order = [F.col("m").desc(), F.col("term").asc()]
+    bucket = F.pmod(F.xxhash64("term"), F.lit(CANDIDATE_BUCKETS))
+    local = Window.partitionBy("fold", bucket).orderBy(*order)
+    best = counts.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r")
+    ranked = best.withColumn("_r", F.row_number().over(Window.partitionBy("fold").orderBy(*order)))
+    return ranked.where(F.col("_r") <= k).drop("_r")
+
+
+def cross_validate_scores(spark: SparkSession, with_folds: DataFrame, folds: list[int], *,
+                          k: int = DEFAULT_K, key: str = "pair_key", text: str = "context_text",
+                          target: str = "target") -> DataFrame:
+    """(fold, key, target, score, prediction) for every example, each scored by the naive
+    Bayes model whose vocabulary and counts come from all the other folds.
+
+    One pass for all folds: per-example term counts are computed once, and a fold's
+    training counts are the totals minus that fold's own counts (per term, per class and
+    term, per class of example), so no fold's training rows are re-read or copied.
+    """
+    fold_list = F.explode(F.array(*[F.lit(f).cast("long") for f in folds])).alias("fold")
+    tc = (with_folds.select(key, F.col("fold").cast("long").alias("fold"), F.col(target).alias("class"),
+                            F.explode(tokens(text)).alias("term"))
+          .groupBy(key, "fold", "class", "term").agg(F.count(F.lit(1)).alias("count")))
+    own_ct = tc.groupBy("fold", "class", "term").agg(F.sum("count").alias("own"))
+    all_ct = own_ct.groupBy("class", "term").agg(F.sum("own").alias("all"))
+    own_t = own_ct.groupBy("fold", "term").agg(F.sum("own").alias("own"))
+    all_t = own_t.groupBy("term").agg(F.sum("own").alias("all"))
+    # Training count of a term for fold g: its total minus its count in g (kept when > 0).
+    train_t = (all_t.select("term", "all", fold_list).join(own_t, ["fold", "term"], "left")
+               .select("fold", "term", (F.col("all") - F.coalesce(F.col("own"), F.lit(0))).alias("m"))
+               .where(F.col("m") > 0))
+    vocab = _top_k_per_fold(train_t, k).select("fold", "term")
+    kv = vocab.groupBy("fold").agg(F.count(F.lit(1)).cast("double").alias("kv"))
+    grid = vocab.select("fold", "term", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("class"))
+    n_ct = (grid.join(all_ct, ["class", "term"], "left").join(own_ct, ["fold", "class", "term"], "left")
+            .select("fold", "class", "term",
+                    (F.coalesce(F.col("all"), F.lit(0)) - F.coalesce(F.col("own"), F.lit(0))).alias("n_ct")))
+    tokens_c = n_ct.groupBy("fold", "class").agg(F.sum("n_ct").alias("tokens_c"))
+    likelihood = (n_ct.join(tokens_c, ["fold", "class"]).join(F.broadcast(kv), "fold")
+                  .select("fold", "class", "term",
+                          F.log((F.col("n_ct") + 1) / (F.col("tokens_c") + F.col("kv"))).alias("ll")))
+    weights = likelihood.groupBy("fold", "term").agg(
+        (F.max(F.when(F.col("class") == POSITIVE, F.col("ll")))
+         - F.max(F.when(F.col("class") != POSITIVE, F.col("ll")))).alias("w"))
+    # Priors per fold from example counts: n_c = N_c - N_gc, n = N - N_g (a few rows).
+    own_n = with_folds.groupBy(F.col("fold").cast("long").alias("fold"), F.col(target).alias("class")).agg(
+        F.count(F.lit(1)).alias("own_n"))
+    fc = spark.createDataFrame([(int(f), c) for f in folds for c in CLASSES], "fold long, class string")
+    n_all = own_n.select(F.sum("own_n")).scalar()
+    n_fold = own_n.groupBy("fold").agg(F.sum("own_n").alias("n_fold"))
+    all_n = own_n.groupBy("class").agg(F.sum("own_n").alias("all_n"))
+    priors = (fc.join(all_n, "class", "left").join(own_n, ["fold", "class"], "left")
+              .join(n_fold, "fold", "left")
+              .select("fold", "class", F.log(
+                  (F.coalesce(F.col("all_n"), F.lit(0)) - F.coalesce(F.col("own_n"), F.lit(0)) + 1)
+                  / (n_all - F.coalesce(F.col("n_fold"), F.lit(0)) + 2)).alias("lp")))
+    prior_diff = priors.groupBy("fold").agg(
+        (F.max(F.when(F.col("class") == POSITIVE, F.col("lp")))
+         - F.max(F.when(F.col("class") != POSITIVE, F.col("lp")))).alias("prior_diff"))
+    evidence = (tc.join(weights, ["fold", "term"], "inner")
+                .groupBy(key, "fold").agg(F.sum(F.col("count") * F.col("w")).alias("s")))
+    rows = with_folds.select(key, F.col("fold").cast("long").alias("fold"), target)
+    scored = rows.join(F.broadcast(prior_diff), "fold").join(evidence, [key, "fold"], "left")
+    score = F.col("prior_diff") + F.coalesce(F.col("s"), F.lit(0.0))
+    return scored.select(
+        "fold", key, target, score.alias("score"),
+        F.when(score > 0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)).alias("prediction"))
+
+
 def train_logistic_classifier(spark: SparkSession, dataset: DataFrame, *, k: int = DEFAULT_K,
                               reg_param: float = 0.01, seed: int = DEFAULT_SEED,
                               key: str = "pair_key", text: str = "context_text") -> DataFrame:

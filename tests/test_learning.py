@@ -1,13 +1,20 @@
 """A signal planted in made-up contexts is learned; the closed form matches by hand."""
 
 import math
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cuewise.operators.learning import evaluate_scores, train_naive_bayes, unigram_features
-from cuewise.plans.learning import cross_validate, run_classifier, train_logistic_classifier
+from cuewise.operators.sampling import assign_folds
+from cuewise.plans.dataset import build_dataset
+from cuewise.plans.learning import (
+    cross_validate, cross_validate_scores, fit_and_score, materialize, run_classifier,
+    train_logistic_classifier,
+)
+from cuewise.sources.tables import Corpus
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +76,27 @@ def test_auc_ties_count_half(spark):
     assert (m.tp, m.fp, m.tn, m.fn) == (2, 1, 1, 0)
     one_class = evaluate_scores(spark, scored.where(F.col("target") == "pre_love")).first()
     assert one_class.auc is None and one_class.precision == 1.0
+
+
+def test_one_pass_fold_scores_equal_fold_by_fold_models(spark, data_dir):
+    # Made-up rows for the test: empty and null texts, repeated words, and a fold with one
+    # class only; added to a built training set so that every fold has real text too.
+    extra = spark.createDataFrame([
+        ("neutral", "x-1", "", "", ""), ("neutral", "x-2", "", "", None),
+        ("pre_love", "x-3", "", "", "ok ok ok"), ("neutral", "x-4", "", "", "ok"),
+    ], "target string, pair_key string, evidence string, context_ids string, context_text string")
+    base = build_dataset(Corpus.from_folder(spark, os.path.join(data_dir, "sf0.01")))
+    with_folds = materialize(spark, assign_folds(base.unionByName(extra), k=5, seed=7)
+                             .unionByName(extra.withColumn("fold", F.lit(5).cast("long"))
+                                          .withColumn("pair_key", F.concat("pair_key", F.lit("-b")))
+                                          .where(F.col("target") == "neutral")))
+    folds = sorted(r.fold for r in with_folds.select("fold").distinct().collect())
+    one_pass = {(r.fold, r.pair_key): (r.score, r.prediction)
+                for r in cross_validate_scores(spark, with_folds, folds, k=20).collect()}
+    for f in folds:
+        _, _, _, scores = fit_and_score(spark, with_folds.where(F.col("fold") != f),
+                                        with_folds.where(F.col("fold") == f), k=20)
+        for r in scores.collect():
+            score, prediction = one_pass.pop((f, r.pair_key))
+            assert abs(score - r.score) < 1e-9 and prediction == r.prediction
+    assert not one_pass
