@@ -43,6 +43,15 @@ def top_unigrams(train: DataFrame, k: int = 100, text: str = "context_text") ->
     """(term, n, rank) for the k most frequent words; rank by n desc, then term."""
     counts = (train.select(F.explode(tokens(text)).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("n")))
+    return top_terms(counts, k)
+
+
+def top_terms(counts: DataFrame, k: int) -> DataFrame:
+    """(term, n, rank) for the k terms of ``(term, n)`` with the largest n, ties by term.
+
+    A top-k: each partition keeps its best k before the merge, and only those k rows are
+    ranked in one window.
+    """
     top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("long"))

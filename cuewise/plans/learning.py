@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cuewise.functions import tokens
 from cuewise.operators.learning import (
     CLASSES, METRIC_COLUMNS, NEGATIVE, POSITIVE, class_priors, evaluate_scores, score_naive_bayes,
-    top_unigrams, train_naive_bayes, unigram_features,
+    top_terms, top_unigrams, train_naive_bayes, unigram_features,
 )
 from cuewise.operators.sampling import assign_folds, train_validation_split
 from cuewise.sources.storage import ensure_checkpoint_dir
@@ -88,13 +88,28 @@ def train_trigger_classifier(spark: SparkSession, dataset: DataFrame, *, k: int
 
 
 def vocabulary_size_comparison(spark: SparkSession, dataset: DataFrame,
-                               sizes: tuple[int, ...] = (100, 500), seed: int = DEFAULT_SEED) -> DataFrame:
-    """Validation metrics of the same job for each vocabulary size."""
-    stable = materialize(spark, dataset)
+                               sizes: tuple[int, ...] = (100, 500), seed: int = DEFAULT_SEED,
+                               key: str = "pair_key", text: str = "context_text") -> DataFrame:
+    """Validation metrics of the same job for each vocabulary size.
+
+    The split and the per-example word counts are computed once and materialised; every
+    size then takes its vocabulary (a top-k of the training counts) and its features from
+    those counts, so the text is tokenised once whatever the number of sizes.
+    """
+    split = materialize(spark, train_validation_split(dataset, key=key, seed=seed))
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "validation")
+    counts = materialize(spark, split.select(key, "split", F.explode(tokens(text)).alias("term"))
+                         .groupBy(key, "split", "term").agg(F.count(F.lit(1)).cast("long").alias("count")))
+    train_totals = (counts.where(F.col("split") == "train").groupBy("term")
+                    .agg(F.sum("count").cast("long").alias("n")))
     out = None
     for k in sizes:
-        m = run_classifier(spark, stable, k=k, seed=seed).metrics(spark).select(
-            F.lit(k).cast("long").alias("k"), *METRIC_COLUMNS)
+        vocab = top_terms(train_totals, k)
+        features = counts.join(F.broadcast(vocab.select("term")), "term", "left_semi").select(key, "term", "count")
+        model = train_naive_bayes(train, features, vocab, key)
+        scores = score_naive_bayes(spark, test, features, model, class_priors(spark, train), key)
+        m = evaluate_scores(spark, scores).select(F.lit(k).cast("long").alias("k"), *METRIC_COLUMNS)
         out = m if out is None else out.unionByName(m)
     return out
 
