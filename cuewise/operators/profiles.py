@@ -99,18 +99,21 @@ def phrase_sweep_counts(fm_turns: DataFrame, phrases: list[str]) -> DataFrame:
 
     One aggregation per pair serves all phrases: a pair drops when its first row (smallest
     ordinal; rows with equal ordinals are alike) holds the phrase, and is positive when any
-    other row does.
+    other row does. Per pair it keeps the smallest ordinal and, per phrase, the smallest
+    ordinal of a row holding it; the pair drops when the two are equal. Both are long
+    minima, so the aggregation is hash-based and combines map-side.
     """
-    aggs = [F.min(F.struct("line_no", "text")).alias("first")]
+    aggs = [F.min("line_no").alias("first_no")]
     for i, p in enumerate(phrases):
-        aggs.append(F.bool_or(contains_phrase("text", p)).alias(f"any_{i}"))
+        aggs.append(F.min(F.when(contains_phrase("text", p), F.col("line_no"))).alias(f"hit_{i}"))
     per_pair = fm_turns.groupBy("pair_key").agg(*aggs)
     totals = []
     for i, p in enumerate(phrases):
-        dropped = contains_phrase(F.col("first.text"), p)
+        hit = F.col(f"hit_{i}")
+        dropped = F.coalesce(hit == F.col("first_no"), F.lit(False))
         totals += [
-            F.count_if(F.col(f"any_{i}") & ~dropped).alias(f"pos_{i}"),
-            F.count_if(~F.col(f"any_{i}")).alias(f"neg_{i}"),
+            F.count_if(hit.isNotNull() & ~dropped).alias(f"pos_{i}"),
+            F.count_if(hit.isNull()).alias(f"neg_{i}"),
             F.count_if(dropped).alias(f"drop_{i}"),
         ]
     summed = per_pair.agg(*totals)
