@@ -1,6 +1,7 @@
 """The per-pair change report of a refresh, against a plain Python diff."""
 
 import os
+import random
 
 from cuewise.plans.dataset import EXAMPLE_COLUMNS, build_examples
 from cuewise.plans.deliveries import (
@@ -77,3 +78,20 @@ def test_changes_after_refresh_match_python_diff(spark, data_dir, tmp_path):
     after = [r.asDict() for r in build_examples(merged).select(*EXAMPLE_COLUMNS).collect()]
     assert got == python_changes(before, after)
     assert {"new", "removed", "relabelled", "context_changed"} <= set(got.values())
+
+
+def test_compare_examples_random_sets(spark):
+    # Made-up example sets for the test, drawn from a few values so that pairs collide.
+    rnd = random.Random(11)
+    fields = {"label": [True, False], "evidence": ["", "(1) i love you", None],
+              "context_ids": ["L1", "L2 | L1", None], "context_text": ["a", "a | b", None]}
+    for _ in range(4):
+        sets = []
+        for _ in range(2):
+            keys = rnd.sample([f"m1-u{i}-v{i}" for i in range(12)], rnd.randint(0, 12))
+            sets.append([(k, *[rnd.choice(v) for v in fields.values()], 1) for k in keys])
+        before, after = (spark.createDataFrame(rows, EXAMPLE_SCHEMA) for rows in sets)
+        got = {r.pair_key: r.change for r in compare_examples(before, after).collect()}
+        as_dicts = [[dict(zip(["pair_key", *fields, "context_len"], row)) for row in rows] for rows in sets]
+        assert got == python_changes(*as_dicts)
+        assert compare_examples(before, before).count() == 0
