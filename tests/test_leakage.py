@@ -1,6 +1,7 @@
 """Context lines shared between pairs' examples, against a plain Python count."""
 
 import os
+import random
 
 from cuewise.operators.leakage import SHARING_COLUMNS, context_line_sharing
 from cuewise.operators.sampling import train_validation_split
@@ -57,3 +58,19 @@ def test_sharing_on_dialogue_units(spark, data_dir):
            for r in context_line_sharing(ex).collect()}
     assert got == python_sharing(rows)
     assert got and any(v[3] > 0 for v in got.values())
+
+
+def test_sharing_random_contexts(spark):
+    # Made-up contexts for the test, drawn from a few ids so that lines are shared often.
+    rnd = random.Random(5)
+    ids = [f"L{i}" for i in range(8)] + ["X1"]
+    for _ in range(4):
+        rows = []
+        for p in range(rnd.randint(1, 10)):
+            units = [",".join(rnd.sample(ids, rnd.randint(1, 2))) for _ in range(rnd.randint(0, 3))]
+            ctx = None if rnd.random() < 0.1 else " | ".join(units)
+            rows.append((f"p{p}", rnd.choice(["train", "validation"]), ctx))
+        df = spark.createDataFrame(rows, "pair_key string, split string, context_ids string")
+        got = {r.pair_key: (r.split, r.n_context_lines, r.n_shared_lines, r.n_cross_split_lines)
+               for r in context_line_sharing(df).collect()}
+        assert got == python_sharing(rows)
