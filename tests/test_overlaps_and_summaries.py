@@ -1,6 +1,7 @@
 """Dialogue overlap groups against a union-find, and the approximate summaries' bounds."""
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ def union_find_groups(rows):
         nodes.add(node)
         for i in r.line_ids_raw.translate({ord(c): None for c in "[]' "}).split(","):
             if i:
+                nodes.add(("i", i))
                 union(node, ("i", i))
     comps = {}
     for n in nodes:
@@ -77,7 +79,7 @@ def test_overlap_groups_long_chain(spark):
 
 
 def test_overlap_groups_on_corpus(spark, data_dir):
-    d = read_table(spark, os.path.join(data_dir, "sf0.001"), "dialogues")
+    d = read_table(spark, os.path.join(data_dir, "odd"), "dialogues")
     comps = union_find_groups(d.collect())
     expected = {}
     for members in comps.values():
@@ -91,6 +93,7 @@ def test_overlap_groups_on_corpus(spark, data_dir):
     got = {(r.speaker1_id, r.speaker2_id, r.movie_id, r.line_ids_raw): (r.group_line_id, r.group_size)
            for r in overlapping_dialogue_groups(spark, d).collect()}
     assert got == expected
+    assert expected
 
 
 def test_length_quantiles_within_rank_bounds(spark, data_dir):
@@ -118,3 +121,27 @@ def test_frequent_words_threshold(spark, data_dir):
     got = {r.term: r.n_est for r in frequent_words(u).collect()}
     assert all(counts[t] >= 0.0005 * total and abs(counts[t] - n) <= 0.0001 * total for t, n in got.items())
     assert {t for t, n in counts.items() if n >= 0.001 * total} <= set(got)
+
+
+def test_overlap_groups_random_against_union_find(spark):
+    # Made-up dialogues for the test: few ids, so chains, stars and repeated rows are common.
+    rnd = random.Random(9)
+    pool = [f"L{i}" for i in range(30)] + ["X1", "Lx"]
+    for _ in range(3):
+        rows = []
+        for j in range(rnd.randint(5, 25)):
+            ids = rnd.sample(pool, rnd.randint(0, 3))
+            raw = None if rnd.random() < 0.05 else "[" + ", ".join(f"'{i}'" for i in ids) + "]"
+            rows.append((f"u{j % 4}", f"v{j % 3}", "m1", raw))
+        rows += rnd.sample(rows, 2)
+        d = spark.createDataFrame(rows, "speaker1_id string, speaker2_id string, movie_id string, line_ids_raw string")
+        expected = {}
+        for members in union_find_groups(d.collect()).values():
+            dialogues = [m for m in members if m[0] == "d"]
+            if len(dialogues) >= 2:
+                smallest = min((m[1] for m in members if m[0] == "i"), key=lambda i: (_ordinal(i), i))
+                for m in dialogues:
+                    expected[m[1:]] = (smallest, len(dialogues))
+        got = {(r.speaker1_id, r.speaker2_id, r.movie_id, r.line_ids_raw): (r.group_line_id, r.group_size)
+               for r in overlapping_dialogue_groups(spark, d).collect()}
+        assert got == expected
