@@ -6,20 +6,45 @@ import functools
 import json
 import os
 import re
+from array import array
 
-import numpy as np
+import regex
 
-#: Pieces remembered by one Python worker before it starts afresh; bounds memory, not results.
-REMEMBERED = 300_000
+#: Words remembered by one Python worker before it starts afresh; bounds memory, not results.
+REMEMBERED = 1_000_000
 END_ID = b"\x00\x00\x00\x00"
+#: How byte-level tokenizers split texts before they merge bytes.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACE_RUN = re.compile(r" \s")
+
+
+def _byte_characters() -> dict[int, int]:
+    """The characters that byte-level vocabularies write bytes with: printable ones as they are, others from 256."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | {byte: 256 + i for i, byte in enumerate(others)}
+
+
+class _KnownWords(dict):
+    """Ids of each word that followed ``lead`` in a text, looked up in the tokenizer's merges once."""
+
+    def __init__(self, model, lead: str):
+        super().__init__()
+        self.tokenize, self.lead, self.characters = model.tokenize, lead, _byte_characters()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = [token.id for piece in PIECES.findall(self.lead + word) for token in self.tokenize(
+            piece.encode("utf-8").decode("latin-1").translate(self.characters))]
+        found = self[word] = array("I", ids).tobytes()
+        return found
 
 
 class TextEncoder:
-    """Encodes texts, remembering the ids of pieces that come again.
+    """Encodes texts, remembering the ids of words that come again.
 
-    A byte-level tokenizer that splits by its standard pattern never merges across a space that
-    follows no white space and precedes none. Texts are cut at those spaces and each new piece
-    is encoded once. Other texts, and all texts of other tokenizers, are encoded whole.
+    A byte-level tokenizer that splits by its standard pattern never merges across a space next to no
+    other white space. Texts are cut at those spaces. Texts with runs of white space, and all texts of
+    other tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -30,31 +55,21 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
-        self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                         and not split.get("add_prefix_space") and not spec.get("normalizer"))
-        self.known: dict[str, bytes] = {}
-        self.space_run = re.compile(r" \s")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                        and not split.get("add_prefix_space") and not spec.get("normalizer"))
+        self.first, self.later = _KnownWords(self.tokenizer.model, ""), _KnownWords(self.tokenizer.model, " ")
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null counts as empty."""
         if not text:
             return b""
-        if not self.by_piece or self.space_run.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + piece for piece in rest]]
-        try:
-            return b"".join([self.known[piece] for piece in pieces])
-        except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
-            self.known.update(zip(new, self._encode(new), strict=True))
-            return b"".join([self.known[piece] for piece in pieces])
+        if not self.by_word or SPACE_RUN.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        first, *later = text.split(" ")
+        if len(self.later) + len(self.first) > REMEMBERED:
+            self.first.clear()
+            self.later.clear()
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
 
 @functools.lru_cache(maxsize=1)
