@@ -30,7 +30,11 @@ NOT_ARTICLE = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscri\w*|popup|modal|"
     r"nav\w*|menu|breadcrumbs?|side-?bar|footer|site-?header|masthead|comments?|replies|disqus|share|social|related|"
     r"complementary|contentinfo|search|login)($|[\s_-])", re.I)
-#: Lines that both pages have beyond this many others aren't aligned by subsequence but by equality.
+#: Pages in a URL range on average at least, so that few pages stand at its ends.
+LEAST_PAGES = 500
+#: A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+#: Pages with more pairs of lines than this are compared by equal lines alone, whatever their order.
 ALIGNED_CELLS = 4_000_000
 
 
@@ -82,7 +86,7 @@ class _Page(HTMLParser):
 def page_lines(html: str | None) -> list[tuple[str, bool]]:
     """The page's lines, each with whether an article or main element holds it."""
     page = _Page()
-    page.feed(html or "")
+    page.feed(CUT_TAG.sub("", html or ""))
     page.close()
     page.end_line()
     return page.lines
@@ -126,7 +130,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Takes page_id, url and html and ignores other columns. Null html counts as empty and null URLs as one
     host without paths. A page alone on its host is compared with nothing. Hosts may be of any size: pages
-    are dealt by URL ranges, and the first page of a range is paired with the one after it.
+    are dealt by URL ranges, and the first and last page of a range have one neighbour to choose from. If a
+    range starts or ends with a single page of a host, that page counts as alone.
     """
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +160,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     host = F.lower(F.substring_index(address, "/", 1))
-    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), pages.count() // LEAST_PAGES + 1)
     return (pages.select("page_id", "url", "html", host.alias("host"), F.regexp_replace(address, r"^[^/]*", "").alias("path"))
             .repartitionByRange(parts, "host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
             .mapInArrow(extract, "page_id long, url string, text string"))

@@ -80,6 +80,8 @@ def _frequent_shingles(docs: DataFrame, slice_bits: int) -> tuple[np.ndarray, np
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             _, hashes = _shingle_sets(batch["text"])
+            if not len(hashes):
+                continue
             keys, times = np.unique(hashes >> np.uint64(64 - bits), return_counts=True)
             own = (keys >> np.uint64(COUNTED_BITS)).astype(np.int32)
             slices, begins = np.unique(own, return_index=True)
@@ -118,6 +120,8 @@ def _postings(docs: DataFrame, slice_bits: int) -> DataFrame:
         keys, ranks = shared.value
         for number, batch in enumerate(chunks(batches)):
             row, hashes = _shingle_sets(batch["text"])
+            if not len(hashes):
+                continue
             order_by = hashes >> np.uint64(1)
             common = np.zeros(len(hashes), bool)
             if len(keys):
@@ -237,13 +241,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Takes doc_id and text and ignores other columns. Words are separated by white space and A-Z count as
     a-z. A text of fewer than five words is one shingle. Null, empty and blank texts have none and link
-    with nothing. doc_id must be unique.
+    with nothing. Repeated rows each get their document's group.
     """
     slice_bits = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length()
     sizes = stored(shingle_sizes(docs), "shingle-sizes")
     equal = ["n", "d1", "d2"]
     first = sizes.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    copies = stored(sizes.where("n > 0").select("doc_id", *equal).join(first, equal).select("doc_id", "first", "n"), "equal-sets")
+    copies = stored(sizes.where("n > 0").select("doc_id", *equal).join(first, equal)
+                    .select("doc_id", "first", "n").dropDuplicates(["doc_id"]), "equal-sets")
     originals = copies.where(F.col("doc_id") == F.col("first")).select("doc_id", "n")
     lists = stored(_postings(docs, slice_bits).join(originals, "doc_id"), "inverted-lists")
 

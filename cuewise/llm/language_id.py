@@ -61,7 +61,9 @@ class LanguageModels:
                 bits[missed] -= self.unseen
             todo = np.concatenate([todo[~fits], missed])
         owner = words.owner[at]
-        total = np.stack([np.bincount(owner, bits[:, i], words.distinct) for i in range(len(self.languages))], 1)
+        total = np.zeros((words.distinct, len(self.languages)))
+        for i in range(len(self.languages)):
+            total[:, i] = np.bincount(owner, bits[:, i], words.distinct)
         return total, np.bincount(owner, minlength=words.distinct)
 
     def text_bits(self, text: pa.Array) -> np.ndarray:
@@ -69,9 +71,11 @@ class LanguageModels:
         words = letter_words(text)
         bits, sizes = self.word_bits(words)
         total = np.bincount(words.row, sizes[words.word], len(text))
+        found = np.zeros((len(text), len(self.languages)))
         with np.errstate(invalid="ignore", divide="ignore"):
-            return np.stack([np.bincount(words.row, bits[words.word, i], len(text)) / total
-                             for i in range(len(self.languages))], 1)
+            for i in range(len(self.languages)):
+                found[:, i] = np.bincount(words.row, bits[words.word, i], len(text)) / total
+        return found
 
 
 def _kneser_ney(counts: pd.DataFrame, languages: list[str]) -> LanguageModels:

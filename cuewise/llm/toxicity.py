@@ -23,7 +23,8 @@ GRAM = 4
 BUCKETS = 1 << 18
 #: Labelled documents of each class that the classifier is fitted on at most (about; drawn by hash).
 FITTED_DOCS = 2500
-STEPS = 200
+STEPS = 150
+PENALTY = 1e-3
 
 
 def features(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +60,25 @@ def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: float) -
     bad = np.bincount(feature, toxic[row], BUCKETS)
     ratio = np.log((bad + 1) / (bad + 1).sum()) - np.log((seen - bad + 1) / (seen - bad + 1).sum())
     ratio[seen < 2] = 0
-    weights, constant = np.zeros(BUCKETS), 0.0
-    speed, constant_speed = np.zeros(BUCKETS), 0.0
-    for _ in range(STEPS):  # gradient steps, each feature at its own pace
-        total = np.bincount(row, (weights * ratio)[feature], len(toxic)) + constant
-        error = 1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic
-        slope = np.bincount(feature, error[row], BUCKETS) * ratio / len(toxic) + 1e-4 * weights
-        speed += slope**2
-        constant_speed += error.mean() ** 2
-        weights -= 0.1 * slope / np.sqrt(speed + 1e-12)
-        constant -= 0.1 * error.mean() / np.sqrt(constant_speed + 1e-12)
+
+    def totals(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, (weights * ratio)[feature], len(toxic))
+
+    def slopes(errors: np.ndarray) -> np.ndarray:
+        return np.bincount(feature, errors[row], BUCKETS) * ratio / len(toxic)
+
+    steepest = np.abs(ratio)  # by power iteration, for the longest safe step
+    for _ in range(12):
+        steepest = slopes(totals(steepest / max(np.linalg.norm(steepest), 1e-12)))
+    step = 1 / (0.3 * np.linalg.norm(steepest) + PENALTY + 0.25)
+    weights = before = np.zeros(BUCKETS)
+    constant = constant_before = 0.0
+    for number in range(STEPS):  # accelerated gradient descent
+        push = number / (number + 3)
+        ahead, constant_ahead = weights + push * (weights - before), constant + push * (constant - constant_before)
+        errors = 1 / (1 + np.exp(-np.clip(totals(ahead) + constant_ahead, -500, 500))) - toxic
+        before, weights = weights, ahead - step * (slopes(errors) + PENALTY * ahead)
+        constant_before, constant = constant, constant_ahead - step * errors.mean()
     share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     prior = np.clip(prior, 1e-6, 1 - 1e-6)
     constant += np.log(prior / (1 - prior)) - np.log(share / (1 - share))
