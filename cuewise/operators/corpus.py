@@ -131,7 +131,8 @@ def speaker_genders(speakers: DataFrame) -> DataFrame:
 
 def normalize_genders(speakers: DataFrame) -> DataFrame:
     """Genders trimmed of surrounding white space and lower-cased, so 'F' and ' f' are 'f'."""
-    return speakers.withColumn("gender", F.lower(F.trim(F.col("gender"))))
+    stripped = F.regexp_replace("gender", r"(?U)^\s+|\s+\z", "")
+    return speakers.withColumn("gender", F.lower(stripped))
 
 
 def join_gender(df: DataFrame, genders: DataFrame, side: int) -> DataFrame:

@@ -24,11 +24,11 @@ from cuewise.operators.quality import listed_ids_per_row
 from cuewise.sources.storage import ensure_checkpoint_dir
 
 DIALOGUE_KEY = ["speaker1_id", "speaker2_id", "movie_id", "line_ids_raw"]
-MAX_ROUNDS = 10_000
 
 
 def _label(line_id: str = "line_id") -> F.Column:
-    return F.struct(F.coalesce(line_ordinal(line_id), F.lit(0)).alias("no"), F.col(line_id).alias("id"))
+    """Sort key of a line id; ids without a valid ordinal come last."""
+    return F.struct(F.coalesce(line_ordinal(line_id), F.lit((1 << 63) - 1)).alias("no"), F.col(line_id).alias("id"))
 
 
 def _propagate(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _propagate(edges: DataFrame) -> DataFrame:
     ``edges`` holds (did, line_id) for shared ids only and is already checkpointed.
     """
     labels = edges.select("line_id").distinct().withColumn("label", _label())
-    for _ in range(MAX_ROUNDS):
+    while True:
         dia = edges.join(labels, "line_id").groupBy("did").agg(F.min("label").alias("label"))
         hop = (edges.join(dia, "did").groupBy("line_id").agg(F.min("label").alias("label")))
         via = hop.select(F.col("line_id").alias("_via"), F.col("label").alias("_via_label"))
@@ -48,8 +48,7 @@ def _propagate(edges: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return edges.join(labels, "line_id").groupBy("did").agg(F.min("label").alias("label"))
+            return edges.join(labels, "line_id").groupBy("did").agg(F.min("label").alias("label"))
 
 
 def overlapping_dialogue_groups(spark: SparkSession, dialogues: DataFrame) -> DataFrame:

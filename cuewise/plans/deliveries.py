@@ -14,6 +14,7 @@ from cuewise.operators.ingest import (
     latest_lines, latest_speakers, upsert_speakers, upsert_utterances,
 )
 from cuewise.plans.dataset import build_examples, write_examples_dataset
+from cuewise.sources.records import read_delivered_text, scan_dialogues, scan_lines, scan_speakers
 from cuewise.sources.tables import (
     DIALOGUE_COLUMNS, SPEAKER_COLUMNS, UTTERANCE_COLUMNS, Corpus, Deliveries,
 )
@@ -117,3 +118,21 @@ def build_dataset_from_files(spark: SparkSession, deliveries: Deliveries, datase
     corpus = corpus_from_deliveries(deliveries)
     return write_examples_dataset(spark, build_examples(corpus, **build_options), dataset_out)
 
+
+
+def build_dataset_from_paths(spark: SparkSession, lines_path: str, dialogues_path: str, speakers_path: str,
+                             dataset_out: str, quarantine_out: str, **build_options) -> DataFrame:
+    """Whole job from three raw text files, or folders of them: write the balanced training set
+    as one CSV file, replacing ``dataset_out``, and return its rows.
+
+    Invalid records go to ``quarantine_out`` with their reasons. Repeated records stay, since
+    nothing tells which is newer.
+    """
+    raw = Deliveries(*(read_delivered_text(spark, path) for path in (lines_path, dialogues_path, speakers_path)))
+    write_table(all_quarantined(raw), quarantine_out)
+    corpus = Corpus(
+        utterances=scan_lines(raw.line_records).select(*UTTERANCE_COLUMNS),
+        dialogues=scan_dialogues(raw.dialogue_records).select(*DIALOGUE_COLUMNS),
+        speakers=scan_speakers(raw.speaker_records).select(*SPEAKER_COLUMNS),
+    )
+    return write_examples_dataset(spark, build_examples(corpus, **build_options), dataset_out)

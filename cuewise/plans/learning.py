@@ -70,7 +70,7 @@ def run_classifier(spark: SparkSession, dataset: DataFrame, *, k: int = DEFAULT_
     features = unigram_features(split, vocab, key, text)
     model = train_naive_bayes(train, features, vocab, key)
     priors = class_priors(spark, train)
-    scores = score_naive_bayes(spark, test, features, model, priors, key)
+    scores = materialize(spark, score_naive_bayes(spark, test, features, model, priors, key))
     return ClassifierRun(split, vocab, features, model, scores)
 
 
@@ -108,7 +108,7 @@ def vocabulary_size_comparison(spark: SparkSession, dataset: DataFrame,
         vocab = top_terms(train_totals, k)
         features = counts.join(F.broadcast(vocab.select("term")), "term", "left_semi").select(key, "term", "count")
         model = train_naive_bayes(train, features, vocab, key)
-        scores = score_naive_bayes(spark, test, features, model, class_priors(spark, train), key)
+        scores = materialize(spark, score_naive_bayes(spark, test, features, model, class_priors(spark, train), key))
         m = evaluate_scores(spark, scores).select(F.lit(k).cast("long").alias("k"), *METRIC_COLUMNS)
         out = m if out is None else out.unionByName(m)
     return out

@@ -225,8 +225,8 @@ def build_dialogue_dataset(spark, folder):
 def pair_context_overlap(spark, folder):
     """Examples of the dialogue-unit training set (five-dialogue contexts, split as the
     learning job splits) whose context lines another pair's example also uses."""
-    ex = ds.build_examples(_corpus(spark, folder), unit="dialogue", lookback=4)
-    return leakage.context_line_sharing(split_rows(ex))
+    examples = ml.materialize(spark, ds.build_examples(_corpus(spark, folder), unit="dialogue", lookback=4))
+    return leakage.context_line_sharing(split_rows(downsample(examples)))
 
 
 def write_dataset_csv(spark, folder):
@@ -241,7 +241,7 @@ def events_pre_trigger_context(spark, folder):
     events = read_table(spark, folder, "events").where(F.col("user_id").isNotNull())
     order = [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "event_type", "value")]
     # Chunks are minutes since the epoch: a very active user's events are numbered in many
-    # small windows instead of one; events without a time share the first chunk. A time
+    # small windows instead of one; events without a time come first, by event id. A time
     # without zone is counted from its own fields, so no zone or clock change reorders it.
     if isinstance(events.schema["ts"].dataType, T.TimestampNTZType):
         minute = (F.datediff(F.to_date(F.col("ts")), F.lit("1970-01-01")) * 1440
@@ -250,7 +250,7 @@ def events_pre_trigger_context(spark, folder):
         minute = F.floor(F.unix_seconds(F.col("ts")) / F.lit(60))
     spec = SequenceSpec(
         key=["user_id"], order=order,
-        chunk=F.coalesce(minute, F.lit(-(1 << 62))).cast("long"),
+        chunk=F.coalesce(minute, F.lit(-(1 << 62)) + F.floor(F.col("event_id") / 1024)).cast("long"),
         trigger=F.coalesce((F.col("event_type") == "purchase") & (F.col("value") > 200), F.lit(False)),
     )
     evidence = F.format_string("(%d) %s", F.col("event_id"), F.coalesce(F.col("event_type"), F.lit("")))
@@ -334,16 +334,22 @@ def _deliveries(spark, folder) -> Deliveries:
     return Deliveries.from_folder(spark, folder)
 
 
+def _set_aside(spark, records, source):
+    """Write the invalid records of a scan with their reasons; the scan returns the valid ones."""
+    dl.write_table(rec.quarantine(records, source), fresh_dir(spark, f"quarantine/{source}"))
+    return records
+
+
 def scan_lines(spark, folder):
-    return rec.scan_lines(_deliveries(spark, folder).line_records)
+    return rec.scan_lines(_set_aside(spark, _deliveries(spark, folder).line_records, "utterances"))
 
 
 def scan_dialogues(spark, folder):
-    return rec.scan_dialogues(_deliveries(spark, folder).dialogue_records)
+    return rec.scan_dialogues(_set_aside(spark, _deliveries(spark, folder).dialogue_records, "dialogues"))
 
 
 def scan_speakers(spark, folder):
-    return rec.scan_speakers(_deliveries(spark, folder).speaker_records)
+    return rec.scan_speakers(_set_aside(spark, _deliveries(spark, folder).speaker_records, "speakers"))
 
 
 def quarantine_records(spark, folder):

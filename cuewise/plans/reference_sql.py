@@ -600,7 +600,7 @@ PAIR_CONTEXT_OVERLAP_SQL = ("WITH " + _corpus_ctes(dialogue_units=True)
                             + _sequence_ctes(lookback=4, order="line_no, line_ids") + f""",
 sp AS (SELECT pair_key, context_ids,
               CASE WHEN {_draw('split', 'pair_key')} < 0.8 THEN 'train' ELSE 'validation' END AS split
-       FROM examples),
+       FROM kept),
 units AS (SELECT pair_key, split, unnest(string_split(coalesce(context_ids, ''), ' | ')) AS unit FROM sp),
 ids AS (SELECT DISTINCT pair_key, split, line_id
         FROM (SELECT pair_key, split, unnest(string_split(unit, ',')) AS line_id FROM units)
