@@ -45,7 +45,7 @@ def _ordinal(i):
     if not i.startswith("L"):
         return 0
     d = i[1:]
-    return int(d) if d.isdigit() and d.isascii() else 0
+    return int(d) if d.isdigit() and d.isascii() else (1 << 63) - 1
 
 
 def test_overlap_groups_match_union_find(spark):
