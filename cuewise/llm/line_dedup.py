@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import bind, stored
+from cuewise.llm.common import stored
 
 #: Shorter lines are left alone: prose repeats them by chance.
 LEAST_WORDS = 3
@@ -22,26 +22,25 @@ LEAST_WORDS_NEAR = 10
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")), " ")
+    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, h1, h2, halves) of every line that may be dropped; ``line`` counts from 0.
+    """(doc_id, line, n, h1, h2, halves) of every line; ``line`` counts from 0 and ``n`` is its number of words.
 
     ``halves`` are hashes of the line's first and last words that a line one word apart may share.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    words, size = F.col("words"), F.size("words")
 
-    def keys(words: Column) -> Column:
-        size = F.size(words)
-        half = lambda longer: [F.xxhash64(F.lit("start"), longer, F.slice(words, 1, F.floor(longer / 2).cast("int"))),
-                               F.xxhash64(F.lit("end"), longer, F.slice(words, size - F.floor(longer / 2).cast("int") + 1,
-                                                                        F.floor(longer / 2).cast("int")))]
-        return F.struct(size.alias("n"), F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"),
-                        F.when(size >= LEAST_WORDS_NEAR, F.array(*half(size), *half(size + 1))).alias("halves"))
+    def half(longer: Column) -> list[Column]:
+        count = F.floor(longer / 2).cast("int")
+        return [F.xxhash64(F.lit("start"), longer, F.slice(words, 1, count)),
+                F.xxhash64(F.lit("end"), longer, F.slice(words, size - count + 1, count))]
 
-    found = lines.select("doc_id", "line", bind(_words(F.col("value")), keys).alias("key"))
-    return found.select("doc_id", "line", "key.*").where(F.col("n") >= LEAST_WORDS)
+    return lines.select("doc_id", "line", _words(F.col("value")).alias("words")).select(
+        "doc_id", "line", size.alias("n"), F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"),
+        F.when(size >= LEAST_WORDS_NEAR, F.array(*half(size), *half(size + 1))).alias("halves"))
 
 
 def one_word_apart(one: Column, other: Column) -> Column:
@@ -97,7 +96,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     counted anew. A document that only has repeated lines keeps its row and gets an empty text. Null and
     empty texts stay as they are. Rows that share a doc_id count as one document and lose the same lines.
     """
-    lines = stored(line_keys(docs), "line-keys")
+    # Short lines are left out after storing: a filter before it would split every line twice.
+    lines = stored(line_keys(docs), "line-keys").where(F.col("n") >= LEAST_WORDS)
     firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
                     .select("h1", "h2", "first.*"), "first-lines")
     known = firsts.select("h1", "h2", F.struct("doc_id", "line").alias("first"))
