@@ -55,23 +55,33 @@ class ToxicityModel:
 
 
 def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: float) -> ToxicityModel:
-    """Fit on distinct (row, feature) pairs; ``prior`` is the share of toxic texts among all labelled ones."""
+    """Fit on distinct (row, feature) pairs in order of row; ``prior`` is the share of toxic texts among all labelled ones."""
     seen = np.bincount(feature, minlength=BUCKETS)
     bad = np.bincount(feature, toxic[row], BUCKETS)
     ratio = np.log((bad + 1) / (bad + 1).sum()) - np.log((seen - bad + 1) / (seen - bad + 1).sum())
     ratio[seen < 2] = 0
+    # The pairs once by text and once by feature, so that both sums run over neighbours.
+    told = ratio[feature] != 0
+    row, feature = row[told].astype(np.intp), feature[told].astype(np.intp)
+    texts, text_begins = np.unique(row, return_index=True)
+    used, code = np.unique(feature, return_inverse=True)
+    by_feature = np.argsort(code, kind="stable")
+    row_of, feature_begins = row[by_feature], np.searchsorted(code[by_feature], np.arange(len(used)))
+    ratio = ratio[used]
 
     def totals(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(row, (weights * ratio)[feature], len(toxic))
+        found = np.zeros(len(toxic))
+        found[texts] = np.add.reduceat((weights * ratio)[code], text_begins)
+        return found
 
     def slopes(errors: np.ndarray) -> np.ndarray:
-        return np.bincount(feature, errors[row], BUCKETS) * ratio / len(toxic)
+        return np.add.reduceat(errors[row_of], feature_begins) * ratio / len(toxic)
 
     steepest = np.abs(ratio)  # by power iteration, for the longest safe step
     for _ in range(12):
         steepest = slopes(totals(steepest / max(np.linalg.norm(steepest), 1e-12)))
     step = 1 / (0.3 * np.linalg.norm(steepest) + PENALTY + 0.25)
-    weights = before = np.zeros(BUCKETS)
+    weights = before = np.zeros(len(used))
     constant = constant_before = 0.0
     for number in range(STEPS):  # accelerated gradient descent
         push = number / (number + 3)
@@ -82,7 +92,9 @@ def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: float) -
     share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     prior = np.clip(prior, 1e-6, 1 - 1e-6)
     constant += np.log(prior / (1 - prior)) - np.log(share / (1 - share))
-    return ToxicityModel((weights * ratio).astype(np.float32), float(constant))
+    scaled = np.zeros(BUCKETS, np.float32)
+    scaled[used] = weights * ratio
+    return ToxicityModel(scaled, float(constant))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
