@@ -126,7 +126,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor(dict_data=_dictionary(data)).decompress
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):  # one block at a time
+                row = batch.slice(at, 1).to_pylist()[0]
                 if row["dictionary_sha256"] != digest:
                     raise ValueError(f"block {row['shard']}/{row['block']} needs dictionary {row['dictionary_sha256']}")
                 begins = [0, *row["frame_ends"]]

@@ -11,7 +11,7 @@ from array import array
 import regex
 
 #: Words remembered by one Python worker before it starts afresh; bounds memory, not results.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 END_ID = b"\x00\x00\x00\x00"
 #: How byte-level tokenizers split texts before they merge bytes.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
