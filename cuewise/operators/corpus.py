@@ -107,12 +107,15 @@ def merge_duplicate_lines(turns: DataFrame) -> DataFrame:
         "line_no", "movie_id", "speaker1_id", "speaker2_id",
         F.col("line_id").alias("line_ids"), "text", "n_members",
     )
+    return single.unionByName(_merge_members(counted.where(F.col("n_members") > 1)))
+
+
+def _merge_members(turns: DataFrame) -> DataFrame:
+    """One row per ordinal with all its members joined, as :func:`merge_duplicate_lines` says."""
     members = F.sort_array(F.collect_list(F.struct(
         "movie_id", "speaker1_id", "speaker2_id", "line_id", "text")))
-    merged = (counted.where(F.col("n_members") > 1)
-              .groupBy("line_no").agg(members.alias("m")))
     first = F.col("m")[0]
-    multi = merged.select(
+    return turns.groupBy("line_no").agg(members.alias("m")).select(
         "line_no",
         first["movie_id"].alias("movie_id"),
         first["speaker1_id"].alias("speaker1_id"),
@@ -121,7 +124,39 @@ def merge_duplicate_lines(turns: DataFrame) -> DataFrame:
         F.array_join(F.col("m.text"), ",").alias("text"),
         F.size("m").cast("long").alias("n_members"),
     )
-    return single.unionByName(multi)
+
+
+def flag_lines(dialogues: DataFrame, utterances: DataFrame, phrase: str = DEFAULT_PHRASE,
+               on_malformed: str = "drop") -> DataFrame:
+    """The merged lines with ``is_trigger``, but with text only where lines were merged.
+
+    The phrase is looked for where utterances are read, so the text of a line that stands alone
+    stays behind; ``merged_text`` is null for it and :func:`add_line_text` fetches it for the rows
+    that need it. Merged lines are searched as a whole, since a phrase can span a join.
+    """
+    hits = utterances.select("line_id", contains_phrase(F.coalesce("text", F.lit("")), phrase).alias("is_trigger"))
+    listed = _with_valid_ordinal(explode_line_ids(dialogues).drop("item_pos").join(hits, "line_id"), on_malformed)
+    counted = listed.withColumn("_members", F.count(F.lit(1)).over(Window.partitionBy("line_no")))
+    single = counted.where(F.col("_members") == 1).select(
+        "line_no", "movie_id", "speaker1_id", "speaker2_id", F.col("line_id").alias("line_ids"),
+        F.lit(None).cast("string").alias("merged_text"), "is_trigger")
+    repeated = counted.where(F.col("_members") > 1).select("line_id")
+    texts = utterances.select("line_id", "text").join(repeated, "line_id", "left_semi")
+    merged = _merge_members(join_line_text(dialogues, texts, on_malformed))
+    return single.unionByName(merged.select(
+        "line_no", "movie_id", "speaker1_id", "speaker2_id", "line_ids", F.col("text").alias("merged_text"),
+        contains_phrase("text", phrase).alias("is_trigger")))
+
+
+def add_line_text(rows: DataFrame, utterances: DataFrame) -> DataFrame:
+    """Rows that come from :func:`flag_lines` with their ``text``.
+
+    A line that was not merged has exactly one utterance, so no row is repeated.
+    """
+    texts = utterances.select("line_id", "text")
+    alone = (F.col("line_ids") == F.col("line_id")) & F.col("merged_text").isNull()
+    return (rows.join(texts, alone, "left")
+            .withColumn("text", F.coalesce("merged_text", "text", F.lit(""))).drop("line_id", "merged_text"))
 
 
 def speaker_genders(speakers: DataFrame) -> DataFrame:
@@ -186,15 +221,16 @@ def pair_turns(utterances: DataFrame, dialogues: DataFrame, speakers: DataFrame,
     speaker table is pre-filtered to genders that can form it.
     """
     merged = merge_duplicate_lines(join_line_text(dialogues, utterances, on_malformed))
+    rows = credit_pairs(merged, speakers, gender_code_filter)
+    return rows.withColumn("is_trigger", contains_phrase("text", phrase)).select(*PAIR_TURN_COLUMNS)
+
+
+def credit_pairs(lines: DataFrame, speakers: DataFrame, gender_code_filter: str | None = None) -> DataFrame:
+    """Lines with both speakers' genders, their gender code and the pair key."""
     genders = (speaker_genders(speakers) if gender_code_filter is None
                else genders_for_code(speakers, gender_code_filter))
-    rows = join_gender(join_gender(merged, genders, 1), genders, 2)
-    rows = rows.select(
-        pair_key().alias("pair_key"), "movie_id", "speaker1_id", "speaker2_id", "line_ids",
-        "line_no", "text", "gender1", "gender2",
-        gender_code().alias("gender_pair"),
-        contains_phrase("text", phrase).alias("is_trigger"),
-    )
+    rows = join_gender(join_gender(lines, genders, 1), genders, 2)
+    rows = rows.withColumn("pair_key", pair_key()).withColumn("gender_pair", gender_code())
     if gender_code_filter is not None:
         rows = rows.where(F.col("gender_pair") == gender_code_filter)
     return rows

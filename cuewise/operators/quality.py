@@ -32,6 +32,11 @@ def listed_ids_per_row(dialogues: DataFrame, distinct_rows: bool = False) -> Dat
     return src.select("*", F.explode(ids).alias("line_id"))
 
 
+def _digested(utterances: DataFrame) -> DataFrame:
+    """Utterances with a digest in place of each text, for comparing rows; null stays null."""
+    return utterances.withColumn("text", F.sha2("text", 256))
+
+
 def _repeats(df: DataFrame) -> DataFrame:
     """Per distinct row its number of copies."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -50,7 +55,7 @@ def conflicting_versions(df: DataFrame, key: str, value: str, value_alias: str)
 
 
 def conflicting_line_versions(utterances: DataFrame) -> DataFrame:
-    return conflicting_versions(utterances, "line_id", "text", "n_texts")
+    return conflicting_versions(_digested(utterances), "line_id", "text", "n_texts")
 
 
 def conflicting_speakers(speakers: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def corpus_quality_report(corpus: Corpus) -> DataFrame:
     """
     u, d, s = corpus.utterances, corpus.dialogues, corpus.speakers
     non_empty = F.size(F.filter(id_pieces("line_ids_raw"), lambda x: x != ""))
-    utterance_checks = _table_checks(_repeats(u), "utterance_repeats", F.col("text").isNull(),
+    utterance_checks = _table_checks(_repeats(_digested(u)), "utterance_repeats", F.col("text").isNull(),
                                      "null_text", "line_id", "conflicting_line_ids")
     speaker_checks = _table_checks(
         _repeats(s), "speaker_repeats", ~F.coalesce(F.col("gender").isin(PLAIN_GENDERS), F.lit(False)),

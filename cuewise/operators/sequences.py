@@ -18,6 +18,7 @@ per group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -181,12 +182,17 @@ def sequence_examples(rows: DataFrame, spec: SequenceSpec, *, unit_id: Column, u
 
 
 def pair_examples(fm_turns: DataFrame, *, lookback: int = DEFAULT_LOOKBACK, seed: int = DEFAULT_SEED,
-                  tiebreak: list[str] | None = None) -> DataFrame:
-    """Examples from working-table rows: one per pair, keyed by ``pair_key``."""
-    spec = ordinal_spec(tiebreak=tiebreak)
+                  tiebreak: list[str] | None = None,
+                  add_text: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Examples from working-table rows: one per pair, keyed by ``pair_key``.
+
+    Rows may come without ``text``; ``add_text`` then adds it to the few rows that examples hold.
+    """
+    anchored = anchored_rows(fm_turns, ordinal_spec(tiebreak=tiebreak), lookback=lookback, seed=seed)
+    if add_text is not None:
+        anchored = add_text(anchored)
     evidence = F.format_string("(%d) %s", F.col("line_no"), F.col("text"))
-    return sequence_examples(fm_turns, spec, unit_id=F.col("line_ids"), unit_text=F.col("text"),
-                             evidence=evidence, lookback=lookback, seed=seed)
+    return collapse_context(anchored, ["pair_key"], F.col("line_ids"), F.col("text"), evidence)
 
 
 def label_groups(rows: DataFrame, key: list[str], trigger: Column) -> DataFrame:

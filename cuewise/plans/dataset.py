@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuewise.functions import comma_to_space
 from cuewise.operators.corpus import (
-    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, dialogue_turns, normalize_genders, pair_turns,
+    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, add_line_text, credit_pairs, dialogue_turns, flag_lines, normalize_genders,
 )
 from cuewise.operators.sampling import downsample_negatives
 from cuewise.operators.sequences import DEFAULT_LOOKBACK, DEFAULT_SEED, pair_examples
@@ -38,16 +38,15 @@ def build_examples(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
     """
     speakers = normalize_genders(corpus.speakers) if normalize_gender else corpus.speakers
     if unit == "line":
-        rows = pair_turns(corpus.utterances, corpus.dialogues, speakers, phrase=phrase,
-                          gender_code_filter=gender_code)
-        tiebreak = None
-    elif unit == "dialogue":
+        lines = flag_lines(corpus.dialogues, corpus.utterances, phrase)
+        rows = credit_pairs(lines, speakers, gender_code)
+        return pair_examples(rows, lookback=lookback, seed=seed, add_text=lambda kept: add_line_text(
+            kept, corpus.utterances)).select(*EXAMPLE_COLUMNS)
+    if unit == "dialogue":
         rows = dialogue_turns(corpus.utterances, corpus.dialogues, speakers, phrase=phrase,
                               gender_code_filter=gender_code)
-        tiebreak = ["line_ids"]
-    else:
-        raise ValueError("unit must be 'line' or 'dialogue'")
-    return pair_examples(rows, lookback=lookback, seed=seed, tiebreak=tiebreak).select(*EXAMPLE_COLUMNS)
+        return pair_examples(rows, lookback=lookback, seed=seed, tiebreak=["line_ids"]).select(*EXAMPLE_COLUMNS)
+    raise ValueError("unit must be 'line' or 'dialogue'")
 
 
 def format_dataset(examples: DataFrame) -> DataFrame:
