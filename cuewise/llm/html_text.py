@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +35,6 @@ NOT_ARTICLE = re.compile(
 LEAST_PAGES = 500
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
-#: Pages with more pairs of lines than this are compared by equal lines alone, whatever their order.
-ALIGNED_CELLS = 4_000_000
 
 
 class _Page(HTMLParser):
@@ -92,25 +91,46 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     return page.lines
 
 
+def _common_lengths(lines: list[str], other: list[str]) -> list[int]:
+    """Length of the longest common subsequence of ``lines`` with each start of ``other``, the empty one first."""
+    places: dict[str, int] = {}
+    for i, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << i
+    whole = (1 << len(other)) - 1
+    rest = whole  # a cleared bit: the common subsequence grows by one there
+    for line in lines:
+        if line in places:
+            met = rest & places[line]
+            rest = (rest + met | rest - met) & whole
+    return list(accumulate((bit == "0" for bit in reversed(f"{rest:0{len(other)}b}")), initial=0))
+
+
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
-    """Places in ``lines`` of a longest common subsequence with ``other``."""
-    if len(lines) * len(other) > ALIGNED_CELLS:
-        known = set(other)
-        return {i for i, line in enumerate(lines) if line in known}
-    longest = [[0] * (len(other) + 1) for _ in range(len(lines) + 1)]
-    for i in range(len(lines) - 1, -1, -1):
-        for j in range(len(other) - 1, -1, -1):
-            longest[i][j] = (longest[i + 1][j + 1] + 1 if lines[i] == other[j]
-                             else max(longest[i + 1][j], longest[i][j + 1]))
-    found, i, j = set(), 0, 0
-    while i < len(lines) and j < len(other):
-        if lines[i] == other[j]:
-            found.add(i)
-            i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
-            i += 1
-        else:
-            j += 1
+    """Places in ``lines`` of a longest common subsequence with ``other``.
+
+    Halves ``lines`` and finds where ``other`` is to be cut to match, so memory grows with the lines only.
+    """
+    found = set()
+    parts = [(0, len(lines), 0, len(other))]
+    while parts:
+        start, end, first, last = parts.pop()
+        while start < end and first < last and lines[start] == other[first]:
+            found.add(start)
+            start, first = start + 1, first + 1
+        while start < end and first < last and lines[end - 1] == other[last - 1]:
+            end, last = end - 1, last - 1
+            found.add(end)
+        if start == end or first == last:
+            continue
+        if end - start == 1:
+            if lines[start] in other[first:last]:
+                found.add(start)
+            continue
+        middle = (start + end) // 2
+        ahead = _common_lengths(lines[start:middle], other[first:last])
+        behind = _common_lengths(lines[middle:end][::-1], other[first:last][::-1])[::-1]
+        cut = first + max(range(len(ahead)), key=lambda i: ahead[i] + behind[i])
+        parts += [(start, middle, first, cut), (middle, end, cut, last)]
     return found
 
 

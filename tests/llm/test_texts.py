@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from cuewise.llm.decontamination import benchmark_matches, remove_contaminated
-from cuewise.llm.html_text import extract_main_text
+from cuewise.llm.html_text import extract_main_text, shared_lines
 from cuewise.llm.language_id import identify_language, train_language_models
 from cuewise.llm.licenses import license_report, scan_licenses
 from cuewise.llm.toxicity import score_toxicity, train_toxicity
@@ -44,6 +44,26 @@ def test_page_text(spark):
         1: "First & only text\nNext", 2: "Second", 3: "Title\nSame", 4: "Title\nSame", 5: "", 6: "unclosed"}
 
 
+def test_shared_lines_keep_their_order_at_any_size():
+    table = [line for i in range(2500) for line in (f"row {i}", "yes")]
+    other = ["top", *(f"entry {i}" for i in range(2500)), "yes", "end"]
+    found = shared_lines(["top", *table, "end"], other)
+    assert len(found) == 3 and {0, len(table) + 1} < found  # the neighbour has one "yes", so one goes
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    draw = random.Random(5)
+    for _ in range(300):
+        one, other = ([draw.choice("abcd") for _ in range(draw.randint(0, 12))] for _ in range(2))
+        longest = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(other):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        found = [one[i] for i in sorted(shared_lines(one, other))]
+        rest = iter(other)
+        assert all(line in rest for line in found) and len(found) == longest[-1][-1]
+
+
 def made_up_words(seed, letters, count):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(count))
