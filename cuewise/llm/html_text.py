@@ -3,8 +3,9 @@
 Pages become lines of text, one per block. Elements that never hold an article (menus, headers,
 footers, sidebars, forms, scripts, adverts, reader comments) are left out at once. Pages of a host are
 sorted by URL path, each page is paired with the neighbour whose path agrees longest, and the longest
-common subsequence of both pages' lines is taken for the site's frame and deleted. Lines inside an
-article element stay even if the neighbour has them: two URLs may show the same article.
+common subsequence of both pages' lines is taken for the site's frame and deleted. Neighbours with the
+same lines are copies and say nothing about the frame, so they are passed over. Lines inside an article
+element stay even if the neighbour has them: two URLs may show the same article.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import chunks
+from cuewise.llm.common import CHUNK_BYTES, chunks
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section
@@ -33,6 +34,8 @@ NOT_ARTICLE = re.compile(
     r"complementary|contentinfo|search|login)($|[\s_-])", re.I)
 #: Pages in a URL range on average at least, so that few pages stand at its ends.
 LEAST_PAGES = 500
+#: What a page takes in an output batch besides its text, roughly.
+ROW_BYTES = 200
 #: A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
@@ -149,34 +152,47 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page; the text is empty where a page has none.
 
     Takes page_id, url and html and ignores other columns. Null html counts as empty and null URLs as one
-    host without paths. A page alone on its host is compared with nothing. Hosts may be of any size: pages
-    are dealt by URL ranges, and the first and last page of a range have one neighbour to choose from. If a
-    range starts or ends with a single page of a host, that page counts as alone.
+    host without paths. A page alone on its host, or there with copies only, is compared with nothing. Hosts
+    may be of any size: pages are dealt by URL ranges, and the first and last text of a range have one
+    neighbour to choose from. If a range starts or ends with a single text of a host, that text counts as alone.
     """
 
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = now = None  # (page_id, url, host, path, lines)
-
-        def done(page, earlier, later):
-            near = [one for one in (earlier, later) if one and one[2] == page[2]]
-            other = max(near, key=lambda one: _agreement(one[3], page[3]), default=None)
-            return page[0], page[1], _main_text(page[4], other and other[4])
+    def texts(rows: Iterable[dict]) -> Iterator[tuple[int, str | None, str]]:
+        def done(copies, earlier, now, later):
+            near = [one for one in (earlier, later) if one and one[0] == now[0]]
+            found = {}  # copies have one text for each neighbour
+            for page_id, url, path in copies:
+                other = max(near, key=lambda one: _agreement(one[1], path), default=None)
+                if id(other) not in found:
+                    found[id(other)] = _main_text(now[2], other and other[2])
+                yield page_id, url, found[id(other)]
+
+        earlier = now = None  # (host, path, lines)
+        copies = []
+        for row in rows:
+            later = (row["host"], row["path"], page_lines(row["html"]))
+            if now and (now[0], now[2]) != (later[0], later[2]):
+                yield from done(copies, earlier, now, later)
+                earlier, copies = now, []
+            now = later
+            copies.append((row["page_id"], row["url"], row["path"]))
+        if now:
+            yield from done(copies, earlier, now, None)
 
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def table(rows):
             return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string()), strict=True)], ["page_id", "url", "text"])
 
-        for batch in chunks(batches, "html"):
-            rows = []
-            for row in batch.to_pylist():
-                later = (row["page_id"], row["url"], row["host"], row["path"], page_lines(row["html"]))
-                if now:
-                    rows.append(done(now, before, later))
-                before, now = now, later
-            if rows:
+        rows, size = [], 0
+        for row in texts(row for batch in chunks(batches, "html") for row in batch.to_pylist()):
+            rows.append(row)
+            size += len(row[2]) + ROW_BYTES
+            if size >= CHUNK_BYTES:
                 yield table(rows)
-        if now:
-            yield table([done(now, before, None)])
+                rows, size = [], 0
+        if rows:
+            yield table(rows)
 
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     host = F.lower(F.substring_index(address, "/", 1))

@@ -44,6 +44,17 @@ def test_page_text(spark):
         1: "First & only text\nNext", 2: "Second", 3: "Title\nSame", 4: "Title\nSame", 5: "", 6: "unclosed"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    frame = "<div>Site of us</div><p>{}</p><div>Call now</div>"
+    pages = [
+        (1, "http://a.example/x/1", frame.format("First")), (2, "https://a.example/x/1", frame.format("First")),
+        (3, "http://a.example/x/1?from=mail", frame.format("First")), (4, "http://a.example/x/2", frame.format("Second")),
+        (5, "http://b.example/", "<p>Only"), (5, "http://b.example/", "<p>Only")]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((row["page_id"], row["text"]) for row in found) == [
+        (1, "First"), (2, "First"), (3, "First"), (4, "Second"), (5, "Only"), (5, "Only")]
+
+
 def test_shared_lines_keep_their_order_at_any_size():
     table = [line for i in range(2500) for line in (f"row {i}", "yes")]
     other = ["top", *(f"entry {i}" for i in range(2500)), "yes", "end"]
