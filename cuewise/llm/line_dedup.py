@@ -1,24 +1,29 @@
-"""Drop lines that repeat an earlier line of the corpus exactly or with one word changed.
+"""Drop lines that repeat an earlier line of the corpus exactly or with up to a tenth of the words changed.
 
-Equal lines meet by a hash. Near repeats are found by their deletion neighbourhoods: each line lists
-itself and every variant with one word deleted as hashed keys, lines with an equal variant are paired,
-and the words of each pair are compared. The line that comes first by doc_id and line number stays.
+Equal lines meet by a hash. Lines of 10 to 19 words may differ by one word and are found by their deletion
+neighbourhoods: each line lists itself and every variant with one word deleted as hashed keys, lines with
+an equal variant are paired, and the words of each pair are compared. Two lines that are one word apart
+have their first or last half in common, so only lines that share a half list variants.
 
-Listing all variants of all lines would take a row for each word of the corpus. Two lines that are one
-word apart have their first or last half in common, so only lines that share a half list variants.
+Longer lines may differ by k words. A changed word touches two of 2k + 1 classes of words at most, so one
+class is the same in both lines. Lines that share a class are paired, and their edit distance is taken.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import stored
+from cuewise.llm.common import bind, stored
 
 #: Shorter lines are left alone: prose repeats them by chance.
 LEAST_WORDS = 3
 #: Lines from this length on may differ by a word, a tenth of them at most.
 LEAST_WORDS_NEAR = 10
+#: Lines from this length on may differ by two words or more.
+LEAST_WORDS_LONG = 20
+#: Ways to deal words to classes, tried in turn while a class has no two different words.
+DEALS = 8
 
 
 def _words(line: Column) -> Column:
@@ -40,7 +45,7 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
     return lines.select("doc_id", "line", _words(F.col("value")).alias("words")).select(
         "doc_id", "line", size.alias("n"), F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"),
-        F.when(size >= LEAST_WORDS_NEAR, F.array(*half(size), *half(size + 1))).alias("halves"))
+        F.when(size.between(LEAST_WORDS_NEAR, LEAST_WORDS_LONG - 1), F.array(*half(size), *half(size + 1))).alias("halves"))
 
 
 def one_word_apart(one: Column, other: Column) -> Column:
@@ -54,17 +59,109 @@ def one_word_apart(one: Column, other: Column) -> Column:
     return agreeing(one, other) + agreeing(F.reverse(one), F.reverse(other)) >= longer - 1
 
 
+def class_keys(words: Column) -> Column:
+    """Hashes of a long line's classes of words: lines up to a tenth of their words apart share one at least.
+
+    Classes without two different words are too common to pair lines by. A line that has one deals its words
+    anew. Its partner does so too if that class is the one they share. The last deal lists all its classes.
+    """
+    size = F.size(words)
+
+    def dealt(changes: Column, deal: Column) -> Column:
+        count = 2 * changes + 1
+        class_of = lambda value: F.shiftright(F.shiftright(value, 32) * count, 31)
+        hashes = F.sort_array(F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(deal, word), 1)))
+        groups = lambda ordered: bind(
+            F.filter(F.sequence(F.lit(0), size - 1), lambda i: (i == 0) | (
+                class_of(F.get(ordered, i)) != class_of(F.get(ordered, i - 1)))),
+            lambda starts: F.transform(starts, lambda start, i: F.slice(
+                ordered, start + 1, F.coalesce(F.get(starts, i + 1), size) - start)))
+        last = deal == DEALS - 1
+        return bind(bind(hashes, groups), lambda found: bind(
+            F.filter(found, lambda group: last | (F.get(group, F.lit(0)) != F.element_at(group, -1))),
+            lambda used: F.struct(
+                F.concat(F.transform(used, lambda group: F.xxhash64(changes, group)),
+                         F.when(last & (F.size(used) < count), F.array(F.xxhash64(changes))).otherwise(
+                             F.array().cast("array<bigint>"))).alias("keys"),
+                (F.size(used) < count).alias("more"))))
+
+    def keys(changes: Column) -> Column:
+        start = F.struct(F.array().cast("array<bigint>").alias("keys"), F.lit(True).alias("more"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(DEALS - 1)), start, lambda known, deal: F.when(
+            known["more"], bind(dealt(changes, deal), lambda new: F.struct(
+                F.concat(known["keys"], new["keys"]).alias("keys"), new["more"].alias("more")))).otherwise(known))["keys"]
+
+    # The longer line of a pair sets the number of changes.
+    return F.flatten(F.transform(F.sequence(
+        F.greatest(F.lit(2), F.floor(size / 10).cast("int")), F.floor(size / 9).cast("int")), keys))
+
+
+def _sharing_a_class(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key, doc_id, line) of the distinct long lines that share a class of words with another."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("value")).select(_words(F.col("value")).alias("words"))
+    rows = (lines.where(F.size("words") >= LEAST_WORDS_LONG - 2)
+            .select(F.xxhash64("words").alias("h1"), F.explode(class_keys(F.col("words"))).alias("key")))
+    same = Window.partitionBy("key")
+    shared = (rows.select("key", "h1", F.min("h1").over(same).alias("low"), F.max("h1").over(same).alias("high"))
+              .where("low != high").select("key", "h1").distinct())
+    return stored(shared.join(firsts.select("h1", "doc_id", "line"), "h1").select("key", "doc_id", "line"), "shared-classes")
+
+
+def few_words_apart(one: Column, other: Column) -> Column:
+    """Whether the edit distance of two word lists is a tenth of the longer one's words at most."""
+    most = F.floor(F.greatest(F.size(one), F.size(other)) / 10).cast("int")
+    # Each different word becomes one character, for the built-in edit distance of strings.
+    spelled = lambda words, known: F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(
+        F.hex(F.array_position(known, word) + 0xFFFF), 8, "0")), "")), "UTF-32")
+    close = bind(F.array_distinct(F.concat(one, other)), lambda known: F.call_function(
+        "levenshtein", spelled(one, known), spelled(other, known), most) >= 0)
+    return F.when((F.size(F.array_except(one, other)) <= most) & (F.size(F.array_except(other, one)) <= most),
+                  close).otherwise(False)
+
+
+def _long_repeats(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """(doc_id, line) of the long lines that are up to a tenth of their words apart from an earlier one."""
+    # Each changed word flips two of 256 bits at most, which rules out most pairs without their words.
+    def bits(part: int) -> Column:
+        return F.aggregate("words", F.lit(0).cast("long"), lambda total, word: bind(
+            F.xxhash64(word), lambda value: F.when(value.bitwiseAND(F.lit(3)) == part, total.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 58).cast("int")))).otherwise(total)))
+
+    marks = lines.select("at", F.struct(F.size("words").alias("n"), *[bits(i).alias(f"b{i}") for i in range(4)]).alias("mark"))
+    members = stored(members.select("key", F.struct("doc_id", "line").alias("at")).join(marks, "at"), "long-lines")
+
+    def repeats(pairs: DataFrame) -> DataFrame:
+        return (pairs.select("earlier", "later").distinct()
+                .join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
+                .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
+                .where(few_words_apart(F.col("one"), F.col("other"))).select("later").distinct())
+
+    most = F.floor(F.greatest("one.n", "other.n") / 10)
+    flipped = sum((F.bit_count(F.col(f"one.b{i}").bitwiseXOR(F.col(f"other.b{i}"))) for i in range(4)), F.lit(0))
+    alike = (F.col("earlier") < F.col("later")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped <= 2 * most)
+    later = members.select("key", F.col("at").alias("later"), F.col("mark").alias("other"))
+    # Most copies are close to the first line of a class; only the others are compared with all earlier ones.
+    first = members.groupBy("key").agg(F.min(F.struct("at", "mark")).alias("first")).select(
+        "key", F.col("first.at").alias("earlier"), F.col("first.mark").alias("one"))
+    found = stored(repeats(later.join(first, "key").where(alike)), "long-repeats")
+    earlier = members.select("key", F.col("at").alias("earlier"), F.col("mark").alias("one"))
+    rest = later.join(found, "later", "left_anti")
+    return found.union(repeats(rest.join(earlier, "key").where(alike))).select("later.*")
+
+
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(doc_id, line) of the distinct lines that are one word apart from an earlier one."""
+    """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
+    members = _sharing_a_class(docs, firsts)
     halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    wanted = (halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
-    lines = stored(
+    wanted = (halves.join(shared, "half", "left_semi").select("doc_id", "line").union(members.select("doc_id", "line")).groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
+    fetched = stored(
         docs.select("doc_id", "text").join(wanted, "doc_id")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"), "wanted")
         .where(F.array_contains("wanted", F.col("line")))
         .select(F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words"))
         .dropDuplicates(["at"]), "near-lines")
+    lines = fetched.where(F.size("words") < LEAST_WORDS_LONG)
 
     xor = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
     placed = F.transform("words", lambda word, i: F.xxhash64(i, word))
@@ -86,7 +183,8 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     candidates = pairs.union(extended).distinct()
     return (candidates.join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
             .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
-            .where(one_word_apart(F.col("one"), F.col("other"))).select("later.*").distinct())
+            .where(one_word_apart(F.col("one"), F.col("other"))).select("later.*").distinct()
+            .union(_long_repeats(members, fetched)))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

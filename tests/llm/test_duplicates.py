@@ -72,6 +72,34 @@ def test_repeated_lines(documents):
                     7: (texts[7], 0)}
 
 
+def words_apart(one, other):
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        before, row[0] = row[0], i
+        for j, b in enumerate(other, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+    return row[-1]
+
+
+def test_long_lines_may_differ_by_a_tenth(documents):
+    # Made-up lines with words replaced, added and removed.
+    draw = random.Random(7)
+    word = lambda: draw.choice(["the", "of", "".join(draw.choices("abcdefgh", k=3))])
+    lines = []
+    for size in [18, 20, 22, 29, 30, 45, 60, 111] * 4:
+        first = [word() for _ in range(size)]
+        for changes in (0, 1, 2, size // 10, size // 10 + 1, size // 8 + 1):
+            words = list(first)
+            for _ in range(changes):
+                at = draw.randrange(len(words))
+                words[at : at + draw.choice([0, 1, 1])] = draw.choice([[], [word()], [word()]])
+            lines.append(words)
+    expected = {i for i, one in enumerate(lines) if any(
+        words_apart(one, other) <= max(len(one), len(other)) // 10 for other in lines[i // 6 * 6 : i])}
+    rows = drop_repeated_lines(documents({i: " ".join(words) for i, words in enumerate(lines)})).collect()
+    assert {row["doc_id"] for row in rows if row["dropped_lines"]} == expected
+
+
 def test_fingerprints(documents):
     long = " ".join(f"w{i}" for i in range(400))
     texts = {1: long, 5000: long, 9000: None, 20000: "a", 3_000_000: long + " more"}
