@@ -39,8 +39,8 @@ STATES = (START, SYSTEM, USER, ASSISTANT)
 ENDS = frozenset((START, ASSISTANT))
 FOLLOWING = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
 LEGAL = ("su", "ua", "au")
-#: How a turn is written for the search: its initial, in upper case if it is cut short; x must be deleted.
-CODES = "sua-SUA-xxxxxxxx"
+#: How a turn is written for the search: its initial or o, in upper case if it is cut short; x must be deleted.
+CODES = "suaoSUAOxxxxxxxx"
 SPACE = r"\x20\x09-\x0D"
 
 

@@ -36,14 +36,14 @@ def plain_edits(turns):
 
 def test_short_conversations_get_the_least_cheapest_edits():
     for size in range(6):
-        for turns in itertools.product("suaUAx-", repeat=size):
+        for turns in itertools.product("suaUxoO", repeat=size):
             assert cheapest_edits("".join(turns)) == plain_edits(turns)
 
 
 def test_pieces_give_the_same_edits_as_the_whole():
     draw = random.Random(5)
     for size in [17, 32, 33, 100, 400] * 20:
-        turns = "".join(draw.choices("suaSUAx-", (1, 8, 8, 1, 1, 1, 2, 1), k=size))
+        turns = "".join(draw.choices("suaSUAxoO", (1, 8, 8, 1, 1, 1, 2, 1, 1), k=size))
         assert repair_edits(turns) == plain_edits(turns)
     assert repair_edits("u" * 1000)[0] == 1500
 
