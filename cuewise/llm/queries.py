@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuewise.llm import (decontamination, fingerprints, html_text, jaccard_join, language_id, licenses, line_dedup,
-                         packing, token_files, toxicity)
+                         packing, token_files, toxicity, word_model)
 from cuewise.sources.storage import fresh_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -99,3 +99,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models, limits = language_id.train_language_models(docs.where(~held_out()))
     return language_id.identify_language(docs, models, limits).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits", "accepted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, by a model of nine tenths of all documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = word_model.train_word_model(docs.where(~held_out), fresh_dir(spark, "word-model"))
+    return word_model.score_texts(docs, model).withColumn("held_out", held_out)
