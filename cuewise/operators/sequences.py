@@ -90,9 +90,12 @@ def _chunk_table(local: DataFrame, spec: SequenceSpec) -> DataFrame:
             .withColumn("n_triggers", F.sum("_ctrig").over(whole).cast("long")))
 
 
-def positions(rows: DataFrame, spec: SequenceSpec) -> DataFrame:
-    """Every row with ``pos``, its 1-based place in its group's order."""
-    chunks = _chunk_table(_local_numbering(rows, spec), spec).select(*spec.key, "_chunk", "_offset")
+def positions(rows: DataFrame, spec: SequenceSpec, also: tuple[str, ...] = ()) -> DataFrame:
+    """Every row with ``pos``, its 1-based place in its group's order.
+
+    ``also`` names what to add about the whole group: n_lines, first_pos or n_triggers.
+    """
+    chunks = _chunk_table(_local_numbering(rows, spec), spec).select(*spec.key, "_chunk", "_offset", *also)
     out = _number_after_join(rows, chunks, spec)
     return out.withColumn("pos", F.col("_offset") + F.col("_lpos")).drop(
         "_chunk", "_trig", "_lpos", "_offset")
@@ -123,16 +126,17 @@ def _anchor_expr(spec: SequenceSpec, seed: int) -> Column:
 
 
 def anchored_rows(rows: DataFrame, spec: SequenceSpec, *, lookback: int = DEFAULT_LOOKBACK,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
+                  seed: int = DEFAULT_SEED, last_rows: bool = False) -> DataFrame:
     """Rows of kept groups that lie in the anchor's context or are the first trigger.
 
-    Groups whose first row is a trigger are dropped. Adds ``pos``, ``label``,
+    Groups whose first row is a trigger are dropped. With ``last_rows``, only groups without a
+    trigger are kept and their last row is the anchor. Adds ``pos``, ``label``,
     ``anchor_pos``, ``first_pos``, ``n_lines``, ``in_context`` and ``is_first_trigger``.
     """
     local = _local_numbering(rows, spec)
     chunks = (_chunk_table(local, spec)
-              .where(F.col("first_pos").isNull() | (F.col("first_pos") > 1))
-              .withColumn("anchor_pos", _anchor_expr(spec, seed)))
+              .where(F.col("first_pos").isNull() | (F.lit(not last_rows) & (F.col("first_pos") > 1)))
+              .withColumn("anchor_pos", F.col("n_lines") if last_rows else _anchor_expr(spec, seed)))
     lo = F.col("_offset") + 1
     hi = F.col("_offset") + F.col("_cn")
     needed = chunks.where(
@@ -195,6 +199,19 @@ def pair_examples(fm_turns: DataFrame, *, lookback: int = DEFAULT_LOOKBACK, seed
     return collapse_context(anchored, ["pair_key"], F.col("line_ids"), F.col("text"), evidence)
 
 
+def trailing_sums(rows: DataFrame, key: str, value: str, length: int, span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+    """Every row with ``value`` summed over itself and up to ``length - 1`` rows before it by ``pos``.
+
+    A long group is cut into spans of positions. The last rows before a span are copied into it, so
+    each span is summed by itself.
+    """
+    own = F.floor(F.col("pos") / span)
+    ahead = F.floor((F.col("pos") + length - 1) / span)
+    window = Window.partitionBy(key, "_span").orderBy("pos").rangeBetween(1 - length, 0)
+    return (rows.withColumn("_span", F.explode(F.sequence(own, ahead)))
+            .withColumn(value, F.sum(value).over(window)).where(F.col("_span") == own).drop("_span"))
+
+
 def label_groups(rows: DataFrame, key: list[str], trigger: Column) -> DataFrame:
     """label = any trigger row in the group (groups whose first row triggers included)."""
     return rows.groupBy(*key).agg(F.bool_or(F.coalesce(trigger, F.lit(False))).alias("label"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuewise.functions import tokens
@@ -28,6 +28,59 @@ DEFAULT_TRAIN_FRACTION = 0.8
 DEFAULT_SEED = 42
 
 
+@dataclass
+class TriggerModel:
+    """A fitted classifier: its vocabulary, its parameters per class and term, and both class priors."""
+
+    vocabulary: DataFrame
+    parameters: DataFrame
+    priors: DataFrame
+
+    def save(self, path: str) -> "TriggerModel":
+        """Write the model below ``path``, replacing an older one there, and return it read back."""
+        for name in ("vocabulary", "parameters", "priors"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
+        return TriggerModel.load(self.vocabulary.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TriggerModel":
+        return cls(*[spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "parameters", "priors")])
+
+    def _difference(self, column: str) -> Column:
+        value = lambda name: F.max(F.when(F.col("class") == name, F.col(column)))
+        return value(POSITIVE) - value(NEGATIVE)
+
+    def prior(self) -> Column:
+        """The score of a text without any known term."""
+        return self.priors.select(self._difference("log_prior")).scalar()
+
+    def with_evidence(self, rows: DataFrame, text: str, name: str = "score") -> DataFrame:
+        """Rows with what the words of ``text`` add to the score, as column ``name``.
+
+        The vocabulary is small, so each row looks its words up by itself.
+        """
+        weights = self.parameters.groupBy("term").agg(self._difference("log_likelihood").alias("weight"))
+        known = weights.select(F.map_from_entries(F.collect_list(F.struct("term", "weight")))).scalar()
+        found = F.aggregate(tokens(text), F.lit(0.0), lambda total, word: total + F.coalesce(
+            F.try_element_at("_weights", word), F.lit(0.0)))
+        return rows.withColumn("_weights", known).withColumn(name, found).drop("_weights")
+
+    def with_prediction(self, rows: DataFrame, text: str) -> DataFrame:
+        """Rows with their ``score`` and ``prediction``."""
+        return self.with_evidence(rows, text).withColumn("score", F.col("score") + self.prior()).withColumn(
+            "prediction", F.when(F.col("score") > 0, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE)))
+
+
+def fit_trigger_model(spark: SparkSession, dataset: DataFrame, path: str, *, k: int = DEFAULT_K,
+                      train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = DEFAULT_SEED) -> TriggerModel:
+    """Fit the classifier on the training part of ``dataset`` and keep it at ``path``."""
+    split = train_validation_split(dataset, train_fraction=train_fraction, seed=seed)
+    train = materialize(spark, split.where(F.col("split") == "train"))
+    vocabulary = top_unigrams(train, k)
+    parameters = train_naive_bayes(train, unigram_features(train, vocabulary), vocabulary)
+    return TriggerModel(vocabulary, parameters, class_priors(spark, train)).save(path)
+
+
 @dataclass
 class ClassifierRun:
     split: DataFrame

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cuewise.functions import contains_phrase
 from cuewise.operators import corpus as ops
-from cuewise.operators import ingest, leakage, overlaps, profiles, quality, summaries
+from cuewise.operators import ingest, leakage, overlaps, profiles, quality, replies, summaries
 from cuewise.operators.learning import top_unigrams as top_words
 from cuewise.operators.learning import unigram_features as word_features
 from cuewise.operators.learning import (
@@ -30,6 +30,7 @@ from cuewise.operators.sequences import (
 from cuewise.plans import dataset as ds
 from cuewise.plans import deliveries as dl
 from cuewise.plans import learning as ml
+from cuewise.plans import predictions as pr
 from cuewise.sources import records as rec
 from cuewise.sources import csv_sink
 from cuewise.sources.storage import fresh_dir
@@ -48,6 +49,11 @@ def _fm_turns(spark: SparkSession, folder: str) -> DataFrame:
                           gender_code_filter=ops.DEFAULT_GENDER_CODE)
 
 
+def _fm_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows without their text, for operators that don't read it."""
+    return pr.pair_lines(_corpus(spark, folder))
+
+
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
     return ds.build_examples(_corpus(spark, folder))
 
@@ -127,26 +133,26 @@ def assemble_dialogues(spark, folder):
 # ---- per-pair sequence operators --------------------------------------------------------
 
 def order_in_pair(spark, folder):
-    return positions(_fm_turns(spark, folder), ordinal_spec()).select(
+    return positions(_fm_lines(spark, folder), ordinal_spec()).select(
         "pair_key", "pos", "line_no", "line_ids")
 
 
 def first_trigger(spark, folder):
-    return seq_summaries(_fm_turns(spark, folder), ordinal_spec())
+    return seq_summaries(_fm_lines(spark, folder), ordinal_spec())
 
 
 def label_pairs(spark, folder):
-    return label_groups(_fm_turns(spark, folder), ["pair_key"], F.col("is_trigger"))
+    return label_groups(_fm_lines(spark, folder), ["pair_key"], F.col("is_trigger"))
 
 
 def drop_opening_trigger(spark, folder):
-    s = seq_summaries(_fm_turns(spark, folder), ordinal_spec())
+    s = seq_summaries(_fm_lines(spark, folder), ordinal_spec())
     return s.where(F.col("first_pos").isNull() | (F.col("first_pos") > 1)).select(
         "pair_key", F.col("first_pos").isNotNull().alias("label"))
 
 
 def _anchor_rows(spark, folder):
-    rows = anchored_rows(_fm_turns(spark, folder), ordinal_spec())
+    rows = anchored_rows(_fm_lines(spark, folder), ordinal_spec())
     return rows.where(F.col("pos") == F.col("anchor_pos"))
 
 
@@ -162,8 +168,9 @@ def random_anchor(spark, folder):
 
 
 def context_window(spark, folder):
-    rows = anchored_rows(_fm_turns(spark, folder), ordinal_spec())
-    return rows.where(F.col("in_context")).select("pair_key", "pos", "line_ids", "text")
+    rows = anchored_rows(_fm_lines(spark, folder), ordinal_spec())
+    context = ops.add_line_text(rows.where(F.col("in_context")), read_table(spark, folder, "utterances"))
+    return context.select("pair_key", "pos", "line_ids", "text")
 
 
 def trigger_evidence(spark, folder):
@@ -200,7 +207,7 @@ def context_length_counts(spark, folder):
 
 
 def first_trigger_position_counts(spark, folder):
-    s = seq_summaries(_fm_turns(spark, folder), ordinal_spec())
+    s = seq_summaries(_fm_lines(spark, folder), ordinal_spec())
     return (s.where(F.col("first_pos").isNotNull()).groupBy("first_pos")
             .agg(F.count(F.lit(1)).cast("long").alias("n_pairs")))
 
@@ -316,6 +323,11 @@ def top_pairs_by_lines(spark, folder):
     return profiles.top_pairs_by_lines(pair_turns(spark, folder))
 
 
+def declaration_replies(spark, folder):
+    c = _corpus(spark, folder)
+    return replies.declaration_replies(c.utterances, c.dialogues, c.speakers)
+
+
 def approx_top_unigrams(spark, folder):
     return summaries.frequent_words(read_table(spark, folder, "utterances"))
 
@@ -435,6 +447,25 @@ def train_trigger_classifier(spark, folder):
                                        model_dir=fresh_dir(spark, "trigger_classifier"))
 
 
+def _trigger_model(spark, folder):
+    return ml.fit_trigger_model(spark, ml.materialize(spark, _dataset(spark, folder)), fresh_dir(spark, "trigger_model"))
+
+
+def predict_next_trigger(spark, folder):
+    return pr.predict_next_trigger(_corpus(spark, folder), _trigger_model(spark, folder))
+
+
+def replay_predictions(spark, folder):
+    return pr.replay_predictions(_corpus(spark, folder), _trigger_model(spark, folder))
+
+
+def compare_refreshed_model(spark, folder):
+    """The model of the present corpus and the one after a delivery, on examples of the new corpus."""
+    new = refresh_dataset(spark, folder)
+    return pr.compare_models(spark, new, {
+        "old": _trigger_model(spark, folder), "new": ml.fit_trigger_model(spark, new, fresh_dir(spark, "trigger_model"))})
+
+
 def train_logistic_classifier(spark, folder):
     return ml.train_logistic_classifier(spark, _dataset(spark, folder))
 

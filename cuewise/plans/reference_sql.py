@@ -282,6 +282,36 @@ UNION ALL SELECT 'conflicting_speaker_ids', (SELECT count(*) FROM ({CONFLICTING_
 UNION ALL SELECT 'odd_genders', (SELECT count(*) FROM speakers
         WHERE gender IS NULL OR gender NOT IN ('m', 'f', '?'))::BIGINT"""
 
+DECLARATION_REPLIES_SQL = f"""
+WITH fm AS (
+  SELECT DISTINCT p.speaker1_id, p.speaker2_id FROM dialogues p
+  JOIN speakers a ON a.speaker_id = p.speaker1_id JOIN speakers b ON b.speaker_id = p.speaker2_id
+  WHERE {_code("coalesce(a.gender, '?')", "coalesce(b.gender, '?')")} = 'fm'),
+pieces AS (
+  SELECT DISTINCT {_pair_key()} AS pair_key, speaker1_id, speaker2_id,
+         unnest(string_split(translate(line_ids_raw, '[]'' ', ''), ',')) AS line_id
+  FROM dialogues JOIN fm USING (speaker1_id, speaker2_id)),
+lines AS (SELECT DISTINCT pair_key, line_id, {_ordinal('line_id')} AS line_no FROM pieces
+          WHERE {_ordinal('line_id')} IS NOT NULL AND line_id IN (SELECT line_id FROM utterances)),
+said AS (
+  SELECT DISTINCT l.pair_key, l.line_id, l.line_no, u.speaker_id
+  FROM lines l JOIN pieces p ON p.pair_key = l.pair_key AND p.line_id = l.line_id
+  JOIN utterances u ON u.line_id = l.line_id AND u.speaker_id IN (p.speaker1_id, p.speaker2_id)
+  WHERE contains({_lower('u.text')}, 'i love you')),
+firsts AS (SELECT *, count(*) OVER (PARTITION BY pair_key)::BIGINT AS n_declarations FROM said
+           QUALIFY row_number() OVER (PARTITION BY pair_key ORDER BY line_no, line_id, speaker_id) = 1),
+back AS (SELECT s.* FROM said s JOIN firsts f ON f.pair_key = s.pair_key AND s.speaker_id <> f.speaker_id AND s.line_no > f.line_no
+         QUALIFY row_number() OVER (PARTITION BY s.pair_key ORDER BY s.line_no, s.line_id, s.speaker_id) = 1),
+gaps AS (SELECT b.pair_key, count(DISTINCT l.line_no)::BIGINT AS reply_gap
+         FROM back b JOIN firsts f ON f.pair_key = b.pair_key
+         JOIN lines l ON l.pair_key = b.pair_key AND l.line_no > f.line_no AND l.line_no <= b.line_no GROUP BY b.pair_key),
+one_gender AS (SELECT speaker_id, max(gender) AS gender FROM speakers GROUP BY speaker_id
+               HAVING count(DISTINCT coalesce(gender, 'none')) = 1)
+SELECT f.pair_key, f.line_id AS first_line_id, f.speaker_id AS first_speaker_id, o.gender AS first_gender,
+       b.line_id AS reply_line_id, g.reply_gap, f.n_declarations
+FROM firsts f LEFT JOIN back b ON b.pair_key = f.pair_key LEFT JOIN gaps g ON g.pair_key = f.pair_key
+LEFT JOIN one_gender o ON o.speaker_id = f.speaker_id"""
+
 # ---- profiles ----------------------------------------------------------------------------
 
 TRIGGER_LINES_BY_MOVIE_SQL = f"""
@@ -444,6 +474,28 @@ EVALUATE_CLASSIFIER_SQL = _BASE + _SPLIT + _metrics()
 TRAIN_TRIGGER_CLASSIFIER_SQL = EVALUATE_CLASSIFIER_SQL
 
 
+PREDICT_NEXT_TRIGGER_SQL = _BASE + _SPLIT + f""",
+latest AS (SELECT pair_key, line_ids, text, pos FROM num JOIN fp USING (pair_key)
+           WHERE first_pos IS NULL AND pos > n_lines - 6),
+found AS (SELECT pair_key, sum(w.w) AS s FROM (SELECT pair_key, unnest({_tokens('text')}) AS term FROM latest)
+          JOIN w USING (term) GROUP BY pair_key),
+pairs AS (SELECT pair_key, string_agg(line_ids, ' | ' ORDER BY pos DESC) AS context_ids, count(*)::BIGINT AS context_len
+          FROM latest GROUP BY pair_key)
+SELECT pair_key, context_ids, context_len, (SELECT d FROM prior) + coalesce(s, 0) AS score,
+       CASE WHEN (SELECT d FROM prior) + coalesce(s, 0) > 0 THEN 'pre_love' ELSE 'neutral' END AS prediction
+FROM pairs LEFT JOIN found USING (pair_key)"""
+REPLAY_PREDICTIONS_SQL = _BASE + _SPLIT + f""",
+held AS (SELECT num.pair_key, pos, first_pos, text FROM num JOIN fp USING (pair_key)
+         WHERE {_draw('split', 'num.pair_key')} >= 0.8 AND (first_pos IS NULL OR pos < first_pos)),
+line_sums AS (SELECT pair_key, pos, sum(w.w) AS s FROM (SELECT pair_key, pos, unnest({_tokens('text')}) AS term FROM held)
+              JOIN w USING (term) GROUP BY pair_key, pos),
+replayed AS (SELECT h.pair_key, h.pos, h.first_pos, (SELECT d FROM prior) + coalesce(sum(l.s), 0) AS score
+             FROM held h LEFT JOIN line_sums l ON l.pair_key = h.pair_key AND l.pos BETWEEN h.pos - 5 AND h.pos GROUP BY ALL)
+SELECT coalesce(first_pos - pos, 0)::BIGINT AS lines_ahead, count(*)::BIGINT AS n_contexts,
+       count(*) FILTER (WHERE score > 0)::BIGINT AS n_alarms, avg(score) AS mean_score
+FROM replayed GROUP BY 1"""
+
+
 VOCABULARY_SIZE_COMPARISON_SQL = (
     _BASE + _SPLIT.replace("scored AS", "scored_unused AS")
     + _nb_ctes(k=100, sfx="_100") + _nb_ctes(k=500, sfx="_500") + "\n"
@@ -572,6 +624,20 @@ BUILD_DATASET_FROM_FILES_SQL = (_RECORDS + "," + _corpus_ctes(utterances="latest
                                                               speakers="latest_speakers")
                                 + _sequence_ctes() + "\nSELECT * FROM dataset")
 
+# The model of the corpus as it is, applied to the validation examples of the refreshed data set.
+COMPARE_REFRESHED_MODEL_SQL = (
+    _RECORDS + f""",
+old_weights AS ({_BASE}{_SPLIT} SELECT term, w FROM w),
+old_prior AS ({_BASE}{_SPLIT} SELECT d FROM prior),""" + _corpus_ctes(
+        utterances="up_utterances", dialogues="up_dialogues", speakers="up_speakers") + _sequence_ctes() + _SPLIT + f""",
+old_words AS (SELECT pair_key, unnest({_tokens('context_text')}) AS term FROM split WHERE split = 'validation'),
+old_sums AS (SELECT pair_key, sum(w) AS s FROM old_words JOIN old_weights USING (term) GROUP BY pair_key),
+scores_old AS (SELECT pair_key, target, (SELECT d FROM old_prior) + coalesce(s, 0) AS score
+               FROM split LEFT JOIN old_sums USING (pair_key) WHERE split = 'validation'),
+scored_old AS (SELECT *, CASE WHEN score > 0 THEN 'pre_love' ELSE 'neutral' END AS prediction FROM scores_old)
+SELECT 'old' AS model, * FROM (""" + _metrics("_old") + """)
+UNION ALL SELECT 'new' AS model, * FROM (""" + _metrics() + ")")
+
 # Per pair, how its example changed when the delivery was merged: the example build on the
 # corpus as it is and on the merged corpus, compared in a full outer join.
 _REFRESHED_EXAMPLES_SQL = (_RECORDS + "," + _corpus_ctes(utterances="up_utterances", dialogues="up_dialogues",
@@ -615,6 +681,10 @@ GROUP BY pair_key, split
 HAVING count(*) FILTER (WHERE n_pairs >= 2) > 0""")
 
 ORACLE_SQL: dict[str, str] = {
+    "predict_next_trigger": PREDICT_NEXT_TRIGGER_SQL,
+    "replay_predictions": REPLAY_PREDICTIONS_SQL,
+    "compare_refreshed_model": COMPARE_REFRESHED_MODEL_SQL,
+    "declaration_replies": DECLARATION_REPLIES_SQL,
     "explode_line_ids": EXPLODE_LINE_IDS_SQL,
     "line_ordinal": LINE_ORDINAL_SQL,
     "speaker_genders": SPEAKER_GENDERS_SQL,
