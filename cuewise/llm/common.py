@@ -16,14 +16,27 @@ from cuewise.sources.storage import fresh_dir
 CHUNK_BYTES = 4 << 20
 
 
+#: Makes Spark remove a job's shuffle files as soon as the job has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder on the shared file system and read it back.
 
-    Later steps read files instead of recomputing, so a lost executor costs only its own tasks.
+    Later steps read files instead of recomputing, so a lost executor costs only its own tasks. What was
+    shuffled to write them is removed at once.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bind(value: Column, body) -> Column:

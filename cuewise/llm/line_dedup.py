@@ -5,13 +5,20 @@ neighbourhoods: each line lists itself and every variant with one word deleted a
 an equal variant are paired, and the words of each pair are compared. Two lines that are one word apart
 have their first or last half in common, so only lines that share a half list variants.
 
-Longer lines may differ by k words. A changed word touches two of 2k + 1 classes of words at most, so one
-class is the same in both lines. Lines that share a class are paired, and their edit distance is taken.
+Longer lines may differ by k words, so they would have far too many variants. But such lines have all but k of
+their different words in common, and so one of their k + 1 rarest. Each long line lists only these. Lines
+that list the same word are paired if small sketches of all their words allow it, and their edit distance is
+taken. Of the lines with one rare word, all are first paired with the earliest. Only lines that are no copies
+of it are paired with the others.
+
+A line also goes if it is close to an earlier line that was itself dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuewise.llm.common import bind, stored
@@ -22,8 +29,8 @@ LEAST_WORDS = 3
 LEAST_WORDS_NEAR = 10
 #: Lines from this length on may differ by two words or more.
 LEAST_WORDS_LONG = 20
-#: Ways to deal words to classes, tried in turn while a class has no two different words.
-DEALS = 8
+#: Words are counted by so many bits of their hashes, to tell rare from frequent ones.
+COUNTED_BITS = 18
 
 
 def _words(line: Column) -> Column:
@@ -48,121 +55,119 @@ def line_keys(docs: DataFrame) -> DataFrame:
         F.when(size.between(LEAST_WORDS_NEAR, LEAST_WORDS_LONG - 1), F.array(*half(size), *half(size + 1))).alias("halves"))
 
 
+def _agreeing(one: Column, other: Column) -> Column:
+    """How many words two lists have in common at their start."""
+    first = F.array_position(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+    return F.when(first == 0, F.greatest(F.size(one), F.size(other))).otherwise(first - 1)
+
+
 def one_word_apart(one: Column, other: Column) -> Column:
     """Whether two word lists differ by at most one word added, removed or replaced."""
-    longer = F.greatest(F.size(one), F.size(other))
+    return _agreeing(one, other) + _agreeing(F.reverse(one), F.reverse(other)) >= F.greatest(F.size(one), F.size(other)) - 1
 
-    def agreeing(a: Column, b: Column) -> Column:
-        first = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-        return F.when(first == 0, longer).otherwise(first - 1)
 
-    return agreeing(one, other) + agreeing(F.reverse(one), F.reverse(other)) >= longer - 1
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """One row: an array with how often the words of each hash value occur."""
+    values = docs.select(F.explode(F.transform(_words(F.col("text")), lambda word: F.shiftrightunsigned(
+        F.xxhash64(word), 64 - COUNTED_BITS).cast("int"))).alias("value"))
+    counts = values.groupBy("value").agg(F.least(F.count("*"), F.lit((1 << 23) - 1)).cast("int").alias("n"))
+    every = docs.sparkSession.range(1 << COUNTED_BITS).select(F.col("id").cast("int").alias("value"))
+    filled = every.join(counts, "value", "left").select(F.struct("value", F.coalesce("n", F.lit(0)).alias("n")).alias("count"))
+    return filled.agg(F.sort_array(F.collect_list("count")).alias("counts")).select(F.col("counts.n").alias("counts"))
 
 
-def class_keys(words: Column) -> Column:
-    """Hashes of a long line's classes of words: lines up to a tenth of their words apart share one at least.
+def _long_lines(docs: DataFrame) -> DataFrame:
+    """at, mark and the rarest words of every long line.
 
-    Classes without two different words are too common to pair lines by. A line that has one deals its words
-    anew. Its partner does so too if that class is the one they share. The last deal lists all its classes.
+    ``mark`` has the number of words and 256 bits, of which each changed word flips two at most.
     """
-    size = F.size(words)
-
-    def dealt(changes: Column, deal: Column) -> Column:
-        count = 2 * changes + 1
-        class_of = lambda value: F.shiftright(F.shiftright(value, 32) * count, 31)
-        hashes = F.sort_array(F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(deal, word), 1)))
-        groups = lambda ordered: bind(
-            F.filter(F.sequence(F.lit(0), size - 1), lambda i: (i == 0) | (
-                class_of(F.get(ordered, i)) != class_of(F.get(ordered, i - 1)))),
-            lambda starts: F.transform(starts, lambda start, i: F.slice(
-                ordered, start + 1, F.coalesce(F.get(starts, i + 1), size) - start)))
-        last = deal == DEALS - 1
-        return bind(bind(hashes, groups), lambda found: bind(
-            F.filter(found, lambda group: last | (F.get(group, F.lit(0)) != F.element_at(group, -1))),
-            lambda used: F.struct(
-                F.concat(F.transform(used, lambda group: F.xxhash64(changes, group)),
-                         F.when(last & (F.size(used) < count), F.array(F.xxhash64(changes))).otherwise(
-                             F.array().cast("array<bigint>"))).alias("keys"),
-                (F.size(used) < count).alias("more"))))
-
-    def keys(changes: Column) -> Column:
-        start = F.struct(F.array().cast("array<bigint>").alias("keys"), F.lit(True).alias("more"))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(DEALS - 1)), start, lambda known, deal: F.when(
-            known["more"], bind(dealt(changes, deal), lambda new: F.struct(
-                F.concat(known["keys"], new["keys"]).alias("keys"), new["more"].alias("more")))).otherwise(known))["keys"]
-
-    # The longer line of a pair sets the number of changes.
-    return F.flatten(F.transform(F.sequence(
-        F.greatest(F.lit(2), F.floor(size / 10).cast("int")), F.floor(size / 9).cast("int")), keys))
-
-
-def _sharing_a_class(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(key, doc_id, line) of the distinct long lines that share a class of words with another."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("value")).select(_words(F.col("value")).alias("words"))
-    rows = (lines.where(F.size("words") >= LEAST_WORDS_LONG - 2)
-            .select(F.xxhash64("words").alias("h1"), F.explode(class_keys(F.col("words"))).alias("key")))
-    same = Window.partitionBy("key")
-    shared = (rows.select("key", "h1", F.min("h1").over(same).alias("low"), F.max("h1").over(same).alias("high"))
-              .where("low != high").select("key", "h1").distinct())
-    return stored(shared.join(firsts.select("h1", "doc_id", "line"), "h1").select("key", "doc_id", "line"), "shared-classes")
+    counts = stored(_word_counts(docs), "word-counts").select("counts").scalar()
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
+        F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words")).where(F.size("words") >= LEAST_WORDS_LONG - 2)
+    # A number for each word, the smaller the rarer it is.
+    ranked = lines.select("at", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), counts.alias("counts")).select(
+        "at", F.transform("hashes", lambda value: F.shiftleft(F.get("counts", F.shiftrightunsigned(value, 64 - COUNTED_BITS).cast("int")).cast(
+            "long"), 40).bitwiseOR(value.bitwiseAND((1 << 40) - 1))).alias("ranks"))
+
+    def bits(part: int) -> Column:
+        return F.aggregate("ranks", F.lit(0).cast("long"), lambda total, rank: F.when(
+            rank.bitwiseAND(F.lit(3)) == part, total.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.shiftright(rank, 2).bitwiseAND(F.lit(63)).cast("int")))).otherwise(total))
+
+    size = F.size("ranks")
+    return ranked.select("at", F.struct(size.alias("n"), *[bits(i).alias(f"b{i}") for i in range(4)]).alias("mark"),
+                         F.slice(F.array_distinct(F.sort_array("ranks")), 1, F.floor(size / 9).cast("int") + 1).alias("rare"))
 
 
 def few_words_apart(one: Column, other: Column) -> Column:
     """Whether the edit distance of two word lists is a tenth of the longer one's words at most."""
     most = F.floor(F.greatest(F.size(one), F.size(other)) / 10).cast("int")
-    # Each different word becomes one character, for the built-in edit distance of strings.
-    spelled = lambda words, known: F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(
-        F.hex(F.array_position(known, word) + 0xFFFF), 8, "0")), "")), "UTF-32")
-    close = bind(F.array_distinct(F.concat(one, other)), lambda known: F.call_function(
-        "levenshtein", spelled(one, known), spelled(other, known), most) >= 0)
-    return F.when((F.size(F.array_except(one, other)) <= most) & (F.size(F.array_except(other, one)) <= most),
-                  close).otherwise(False)
-
-
-def _long_repeats(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """(doc_id, line) of the long lines that are up to a tenth of their words apart from an earlier one."""
-    # Each changed word flips two of 256 bits at most, which rules out most pairs without their words.
-    def bits(part: int) -> Column:
-        return F.aggregate("words", F.lit(0).cast("long"), lambda total, word: bind(
-            F.xxhash64(word), lambda value: F.when(value.bitwiseAND(F.lit(3)) == part, total.bitwiseXOR(F.call_function(
-                "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 58).cast("int")))).otherwise(total)))
+    # Words become characters for the built-in edit distance of strings. A second spelling settles the rare
+    # case that two words get the same one.
+    spelled = lambda words, turn: F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(F.hex(
+        F.xxhash64(F.lit(turn), word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")), "")), "UTF-32")
+    # Few changes are found much faster than many, so they are looked for first.
+    few = F.least(most, F.lit(20))
+    within = lambda a, b: F.when(F.call_function("levenshtein", a, b, few) >= 0, True).otherwise(
+        F.when(most > few, F.call_function("levenshtein", a, b, most) >= 0).otherwise(False))
+    both = lambda a, b, turn: bind(F.struct(spelled(a, turn).alias("a"), spelled(b, turn).alias("b")), lambda s: within(s["a"], s["b"]))
+    close = lambda a, b: F.when(both(a, b, 0), both(a, b, 1)).otherwise(False)
+    # What both have in common at their start and end doesn't count.
+    shorter = F.least(F.size(one), F.size(other))
+    inner = bind(F.least(_agreeing(one, other), shorter), lambda start: bind(
+        F.least(_agreeing(F.reverse(one), F.reverse(other)), shorter - start), lambda end: bind(
+            F.struct(*[F.slice(words, start + 1, F.size(words) - start - end).alias(name) for name, words in (("a", one), ("b", other))]),
+            lambda rest: close(rest["a"], rest["b"]))))
+    return F.when((F.size(F.array_except(one, other)) <= most) & (F.size(F.array_except(other, one)) <= most), inner).otherwise(False)
+
+
+def _fetched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """at and words of the lines whose doc_id and line are in ``wanted``."""
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    return stored(
+        docs.select("doc_id", "text").join(wanted, "doc_id")
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"), "wanted")
+        .where(F.array_contains("wanted", F.col("line")))
+        .select(F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words"))
+        .dropDuplicates(["at"]), "near-lines")
 
-    marks = lines.select("at", F.struct(F.size("words").alias("n"), *[bits(i).alias(f"b{i}") for i in range(4)]).alias("mark"))
-    members = stored(members.select("key", F.struct("doc_id", "line").alias("at")).join(marks, "at"), "long-lines")
 
-    def repeats(pairs: DataFrame) -> DataFrame:
-        return (pairs.select("earlier", "later").distinct()
-                .join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
-                .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
-                .where(few_words_apart(F.col("one"), F.col("other"))).select("later").distinct())
+def _places(pairs: DataFrame) -> DataFrame:
+    return pairs.select("earlier.*").union(pairs.select("later.*"))
 
-    most = F.floor(F.greatest("one.n", "other.n") / 10)
-    flipped = sum((F.bit_count(F.col(f"one.b{i}").bitwiseXOR(F.col(f"other.b{i}"))) for i in range(4)), F.lit(0))
-    alike = (F.col("earlier") < F.col("later")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped <= 2 * most)
-    later = members.select("key", F.col("at").alias("later"), F.col("mark").alias("other"))
-    # Most copies are close to the first line of a class; only the others are compared with all earlier ones.
-    first = members.groupBy("key").agg(F.min(F.struct("at", "mark")).alias("first")).select(
-        "key", F.col("first.at").alias("earlier"), F.col("first.mark").alias("one"))
-    found = stored(repeats(later.join(first, "key").where(alike)), "long-repeats")
-    earlier = members.select("key", F.col("at").alias("earlier"), F.col("mark").alias("one"))
-    rest = later.join(found, "later", "left_anti")
-    return found.union(repeats(rest.join(earlier, "key").where(alike))).select("later.*")
+
+def _verified(pairs: DataFrame, lines: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
+    """The later lines of the pairs that are close."""
+    return (pairs.join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
+            .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
+            .where(close(F.col("one"), F.col("other"))).select("later").distinct())
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
-    members = _sharing_a_class(docs, firsts)
+    places = firsts.select(F.struct("doc_id", "line").alias("at"))
+    long = stored(_long_lines(docs).join(places, "at", "left_semi"), "long-lines")
+    listed = long.select(F.explode("rare").alias("word"), F.col("at").alias("later"), F.col("mark").alias("other"))
+    most = F.floor(F.greatest("one.n", "other.n") / 10)
+    flipped = sum((F.bit_count(F.col(f"one.b{i}").bitwiseXOR(F.col(f"other.b{i}"))) for i in range(4)), F.lit(0))
+    alike = (F.col("earlier") < F.col("later")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped <= 2 * most)
+    first = listed.groupBy("word").agg(F.min(F.struct("later", "other")).alias("first"), F.count("*").alias("lines")).where(
+        "lines > 1").select("word", F.col("first.later").alias("earlier"), F.col("first.other").alias("one"))
+    copies = stored(listed.join(first, "word").where(alike).select("earlier", "later").distinct(), "line-pairs")
+
     halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    wanted = (halves.join(shared, "half", "left_semi").select("doc_id", "line").union(members.select("doc_id", "line")).groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
-    fetched = stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"), "wanted")
-        .where(F.array_contains("wanted", F.col("line")))
-        .select(F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words"))
-        .dropDuplicates(["at"]), "near-lines")
-    lines = fetched.where(F.size("words") < LEAST_WORDS_LONG)
+    fetched = _fetched(docs, halves.join(shared, "half", "left_semi").select("doc_id", "line").union(_places(copies)))
+    found = stored(_verified(copies, fetched, few_words_apart).union(_short_repeats(fetched.where(F.size("words") < LEAST_WORDS_LONG))),
+                   "near-repeats")
+    earlier = listed.select("word", F.col("later").alias("earlier"), F.col("other").alias("one"))
+    rest = listed.join(found, "later", "left_anti").join(earlier, "word").where(alike).select("earlier", "later").distinct()
+    rest = stored(rest.join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
+    return found.union(_verified(rest, _fetched(docs, _places(rest)), few_words_apart)).select("later.*")
+
 
+def _short_repeats(lines: DataFrame) -> DataFrame:
+    """The lines that are one word apart from an earlier one."""
     xor = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
     placed = F.transform("words", lambda word, i: F.xxhash64(i, word))
     loose = F.transform("words", lambda word: F.xxhash64(word))
@@ -181,10 +186,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     extended = longer.join(shorter, ["left", "variant"]).select(
         F.least("at", "short").alias("earlier"), F.greatest("at", "short").alias("later"))
     candidates = pairs.union(extended).distinct()
-    return (candidates.join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
-            .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
-            .where(one_word_apart(F.col("one"), F.col("other"))).select("later.*").distinct()
-            .union(_long_repeats(members, fetched)))
+    return _verified(candidates, lines, one_word_apart)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -100,6 +100,31 @@ def test_long_lines_may_differ_by_a_tenth(documents):
     assert {row["doc_id"] for row in rows if row["dropped_lines"]} == expected
 
 
+def test_short_lines_may_differ_by_a_word(documents):
+    # Made-up lines of 1 to 19 words.
+    draw = random.Random(8)
+    lines = []
+    for size in [*range(1, 20)] * 2:
+        first = draw.choices("a b c d e f g h i j".split(), k=size)
+        for changes in (0, 0, 1, 1, 2):
+            words = list(first)
+            for _ in range(changes):
+                at = draw.randrange(size)
+                words[at : at + draw.choice([0, 1])] = [draw.choice("xyz")]
+            lines.append(words)
+    near = lambda one, other: one == other or max(len(one), len(other)) >= 10 and min(len(one), len(other)) >= 10 and words_apart(one, other) <= 1
+    expected = {i for i, one in enumerate(lines) if len(one) >= 3 and len(one) < 19 and any(near(one, other) for other in lines[:i])}
+    rows = drop_repeated_lines(documents({i: " ".join(words) for i, words in enumerate(lines)})).collect()
+    assert {row["doc_id"] for row in rows if row["dropped_lines"] and len(lines[row["doc_id"]]) < 19} == expected
+
+
+def test_very_long_and_repetitive_lines(documents):
+    long = " ".join(f"w{i % 70000}" for i in range(100000))
+    texts = {1: long, 2: long.replace("w5 ", "x "), 3: "a " * 3000, 4: "b " * 3000, 5: "a " * 2900 + "c " * 100}
+    rows = drop_repeated_lines(documents(texts)).collect()
+    assert {row["doc_id"] for row in rows if row["dropped_lines"]} == {2, 5}
+
+
 def test_fingerprints(documents):
     long = " ".join(f"w{i}" for i in range(400))
     texts = {1: long, 5000: long, 9000: None, 20000: "a", 3_000_000: long + " more"}
