@@ -17,6 +17,7 @@ A line also goes if it is close to an earlier line that was itself dropped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ LEAST_WORDS = 3
 LEAST_WORDS_NEAR = 10
 #: Lines from this length on may differ by two words or more.
 LEAST_WORDS_LONG = 20
+#: Rare words are joined in so many turns, to shuffle less at a time.
+TURNS = 4
 #: Words are counted by so many bits of their hashes, to tell rare from frequent ones.
 COUNTED_BITS = 18
 
@@ -147,22 +150,33 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
     places = firsts.select(F.struct("doc_id", "line").alias("at"))
     long = stored(_long_lines(docs).join(places, "at", "left_semi"), "long-lines")
-    listed = long.select(F.explode("rare").alias("word"), F.col("at").alias("later"), F.col("mark").alias("other"))
+    every = long.select(F.explode("rare").alias("word"), F.col("at").alias("later"), F.col("mark").alias("other"))
+
+    def in_turns(pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        turns = [stored(pairs(every.where(F.pmod("word", F.lit(TURNS)) == turn)).distinct(), "line-pairs") for turn in range(TURNS)]
+        return reduce(DataFrame.union, turns).distinct()
+
     most = F.floor(F.greatest("one.n", "other.n") / 10)
     flipped = sum((F.bit_count(F.col(f"one.b{i}").bitwiseXOR(F.col(f"other.b{i}"))) for i in range(4)), F.lit(0))
     alike = (F.col("earlier") < F.col("later")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped <= 2 * most)
-    first = listed.groupBy("word").agg(F.min(F.struct("later", "other")).alias("first"), F.count("*").alias("lines")).where(
-        "lines > 1").select("word", F.col("first.later").alias("earlier"), F.col("first.other").alias("one"))
-    copies = stored(listed.join(first, "word").where(alike).select("earlier", "later").distinct(), "line-pairs")
 
+    def with_earliest(listed: DataFrame) -> DataFrame:
+        first = listed.groupBy("word").agg(F.min(F.struct("later", "other")).alias("first"), F.count("*").alias("lines")).where(
+            "lines > 1").select("word", F.col("first.later").alias("earlier"), F.col("first.other").alias("one"))
+        return listed.join(first, "word").where(alike).select("earlier", "later")
+
+    copies = in_turns(with_earliest)
     halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     fetched = _fetched(docs, halves.join(shared, "half", "left_semi").select("doc_id", "line").union(_places(copies)))
     found = stored(_verified(copies, fetched, few_words_apart).union(_short_repeats(fetched.where(F.size("words") < LEAST_WORDS_LONG))),
                    "near-repeats")
-    earlier = listed.select("word", F.col("later").alias("earlier"), F.col("other").alias("one"))
-    rest = listed.join(found, "later", "left_anti").join(earlier, "word").where(alike).select("earlier", "later").distinct()
-    rest = stored(rest.join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
+
+    def with_all(listed: DataFrame) -> DataFrame:
+        earlier = listed.select("word", F.col("later").alias("earlier"), F.col("other").alias("one"))
+        return listed.join(found, "later", "left_anti").join(earlier, "word").where(alike).select("earlier", "later")
+
+    rest = stored(in_turns(with_all).join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
     return found.union(_verified(rest, _fetched(docs, _places(rest)), few_words_apart)).select("later.*")
 
 
