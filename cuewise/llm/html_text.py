@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -24,14 +25,26 @@ from cuewise.llm.common import CHUNK_BYTES, chunks
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section
     summary table tbody td tfoot th thead tr ul""".split())
-LEFT_OUT = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select
+LEFT_OUT = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object script select
     style svg template textarea title""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Parts of class names, ids and roles that mark what isn't the article.
-NOT_ARTICLE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscri\w*|popup|modal|"
-    r"nav\w*|menu|breadcrumbs?|side-?bar|footer|site-?header|masthead|comments?|replies|disqus|share|social|related|"
-    r"complementary|contentinfo|search|login)($|[\s_-])", re.I)
+#: Elements whose end tag may be left out: which ones a start tag closes, and how far up they are looked for.
+_CELLS = frozenset(("td", "th")), frozenset(("table",))
+_PARTS = frozenset("td th tr thead tbody tfoot".split()), frozenset(("table",))
+CLOSED_BY = {
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))),
+    **dict.fromkeys(("td", "th"), _CELLS), "tr": (_CELLS[0] | {"tr"}, _CELLS[1]), **dict.fromkeys(("thead", "tbody", "tfoot"), _PARTS),
+    "option": (frozenset(("option",)), frozenset(("select", "datalist"))),
+    **dict.fromkeys("""address article aside blockquote center details dir div dl fieldset figure footer form h1 h2 h3 h4 h5 h6
+        header hr main menu nav ol p pre section table ul""".split(), (frozenset(("p",)), BLOCKS - {"p"})),
+}
+_NAMES = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscri\w*|popup|modal|"
+          r"nav\w*|menu|breadcrumbs?|side-?bar|footer|site-?header|masthead|comments?|replies|disqus|share|social|related|"
+          r"complementary|contentinfo|search|login")
+#: Parts of class names, ids and roles that mark what isn't the article; inside an article, only whole names do.
+NOT_ARTICLE = re.compile(rf"(^|[\s_-])({_NAMES})($|[\s_-])", re.I)
+NOT_IN_ARTICLE = re.compile(rf"(^|\s)({_NAMES})($|\s)", re.I)
 #: Pages in a URL range on average at least, so that few pages stand at its ends.
 LEAST_PAGES = 500
 #: What a page takes in an output batch besides its text, roughly.
@@ -40,58 +53,85 @@ ROW_BYTES = 200
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 
 
+@dataclass(frozen=True)
+class _Element:
+    name: str = ""
+    out: bool = False  # left out, as something above it is
+    article: bool = False  # in an article
+    form: bool = False  # in a form that no article is in
+
+
 class _Page(HTMLParser):
-    """Collects (line, whether it is inside an article) for each block of a page."""
+    """Collects (line, whether it is inside an article) for each block of a page; lines of forms stand apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool]] = []
+        self.form_lines: list[tuple[str, bool]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, left out, in an article
+        self.open: list[_Element] = []
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, bool(self.open) and self.open[-1][2]))
+            above = self.open[-1] if self.open else _Element()
+            (self.form_lines if above.form else self.lines).append((line, above.article))
         self.text = []
 
+    def close_before(self, tag: str) -> None:
+        """End what the start of ``tag`` ends without an end tag."""
+        closed, limits = CLOSED_BY.get(tag, ((), ()))
+        last = None
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at].name in closed:
+                last = at
+            elif self.open[at].name in limits:
+                break
+        if last is not None:
+            del self.open[last:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
             self.text.append(" ")
+        self.close_before(tag)
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()
-        _, out, article = self.open[-1] if self.open else ("", False, False)
+        above = self.open[-1] if self.open else _Element()
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        outside = tag == "header" and not article  # an article's own header holds its headline
-        marked = tag not in ("html", "body", "article", "main") and bool(names) and bool(NOT_ARTICLE.search(names))
-        self.open.append((tag, out or outside or tag in LEFT_OUT or marked, article or tag in ("article", "main")))
+        outside = tag == "header" and not above.article  # an article's own header holds its headline
+        marked = tag not in ("html", "body", "article", "main") and bool(names) and bool(
+            (NOT_IN_ARTICLE if above.article else NOT_ARTICLE).search(names))
+        starts = tag in ("article", "main")
+        self.open.append(_Element(tag, above.out or outside or tag in LEFT_OUT or marked, above.article or starts,
+                                  (above.form or tag == "form") and not starts))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].name == tag:
                 del self.open[at:]
                 return
-            if self.open[at][0] in BLOCKS and tag not in BLOCKS:
+            if self.open[at].name in BLOCKS and tag not in BLOCKS:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.open[-1].out):
             self.text.append(data)
 
 
 def page_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The page's lines, each with whether an article or main element holds it."""
+    """The page's lines, each with whether an article or main element holds it.
+
+    Forms are left out, unless the whole text is in one.
+    """
     page = _Page()
     page.feed(CUT_TAG.sub("", html or ""))
     page.close()
     page.end_line()
-    return page.lines
+    return page.lines or page.form_lines
 
 
 def _common_lengths(lines: list[str], other: list[str]) -> list[int]:

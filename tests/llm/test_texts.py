@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cuewise.llm.decontamination import benchmark_matches, remove_contaminated
-from cuewise.llm.html_text import extract_main_text, shared_lines
+from cuewise.llm.html_text import extract_main_text, page_lines, shared_lines
 from cuewise.llm.language_id import identify_language, train_language_models
 from cuewise.llm.licenses import license_report, scan_licenses
 from cuewise.llm.toxicity import score_toxicity, train_toxicity
@@ -44,6 +46,19 @@ def test_page_text(spark):
         1: "First & only text\nNext", 2: "Second", 3: "Title\nSame", 4: "Title\nSame", 5: "", 6: "unclosed"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<ul><li class="share">Share<li>Real point</ul>', "Real point"),
+    ('<table><tr><td class="ad">Buy<td>42<tr><td>43</table>', "42\n43"),
+    ('<p class="notice">Cookies<h2>Heading</h2>', "Heading"),
+    ("<dl><dt class=ad>Offer<dd>Meaning</dl>", "Meaning"),
+    ('<article><section id="related-work">Earlier work</section><div class="share x">Share</div></article>', "Earlier work"),
+    ("<body><form><input><p>Text</p><button>Send</button></form></body>", "Text"),
+    ("<form><main>Text</main>Name</form>", "Text"), ("<p>Text</p><form>Name</form>", "Text"),
+    ('<ul><li class="menu"><ul><li>One<li>Two</ul><li>Three</ul>', "Three")])
+def test_text_after_open_elements_and_in_forms(html, text):
+    assert "\n".join(line for line, _ in page_lines(html)) == text
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     frame = "<div>Site of us</div><p>{}</p><div>Call now</div>"
     pages = [
