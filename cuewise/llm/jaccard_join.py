@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import WHITE_SPACE, chunks, distinct, shingles, stored, word_hashes
+from cuewise.llm.common import WHITE_SPACE, chunks, discard, distinct, shingles, stored, word_hashes
 from cuewise.llm.components import component_labels
 
 #: Sets up to this size may be joined by subsets; beyond it they are too many to consider.
@@ -101,14 +101,17 @@ def _frequent_shingles(docs: DataFrame, slice_bits: int) -> tuple[np.ndarray, np
         return pa.table({"key": (key[0].as_py() << COUNTED_BITS) + found, "n": total[found]})
 
     found = (docs.select("text").mapInArrow(count, "slice int, steps binary, times binary")
-             .groupBy("slice").applyInArrow(add, "key long, n long").orderBy(F.desc("n"), "key").limit(KNOWN_FREQUENT).toPandas())
+             .groupBy("slice").applyInArrow(add, "key long, n long").orderBy(F.desc("n"), "key").limit(KNOWN_FREQUENT))
+    found = stored(found, "frequent-shingles").toPandas()
     order = np.argsort(found["key"].to_numpy(np.int64))
     return found["key"].to_numpy(np.int64)[order].astype(np.uint64), (len(found) - order).astype(np.uint64)
 
 
-def _postings(docs: DataFrame, slice_bits: int) -> DataFrame:
+def _postings(docs: DataFrame, slice_bits: int) -> tuple[DataFrame, DataFrame]:
     """(shingle, doc_id, place) of each set's first shingles, if another document lists the same one.
 
+    The second table is the stored one that the first is read from.
+
     Rare shingles travel packed by slices of their hashes. Frequent ones are rows from the start, so that no
     task gathers all documents of one.
     """
@@ -163,7 +166,7 @@ def _postings(docs: DataFrame, slice_bits: int) -> DataFrame:
     packed = docs.select("doc_id", "text").mapInArrow(list_first, "slice int, hashes binary, docs binary, places binary")
     packed = stored(packed, "packed-postings")
     rare = packed.where("slice >= 0").groupBy("slice").applyInArrow(keep_shared, schema)
-    return rare.unionByName(packed.where("slice < 0").mapInArrow(unpack, schema))
+    return rare.unionByName(packed.where("slice < 0").mapInArrow(unpack, schema)), packed
 
 
 def _boundary(sizes: DataFrame, lists: DataFrame) -> int:
@@ -202,8 +205,8 @@ def _subset_links(sizes: DataFrame, boundary: int) -> DataFrame:
     return listed.join(both, key).where(F.col("doc_id") != F.col("b")).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs that do link, by comparing their whole sets."""
+def _linked(docs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Those of the (a, b) pairs that do link, by comparing their whole sets, and the stored sets."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +230,7 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                   .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
     return (pairs.join(kept.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
             .join(kept.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")), kept
 
 
 def _possible(n: Column, place: Column, m: Column, other_place: Column) -> Column:
@@ -250,7 +253,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = stored(sizes.where("n > 0").select("doc_id", *equal).join(first, equal)
                     .select("doc_id", "first", "n").dropDuplicates(["doc_id"]), "equal-sets")
     originals = copies.where(F.col("doc_id") == F.col("first")).select("doc_id", "n")
-    lists = stored(_postings(docs, slice_bits).join(originals, "doc_id"), "inverted-lists")
+    postings, packed = _postings(docs, slice_bits)
+    lists = stored(postings.join(originals, "doc_id"), "inverted-lists")
+    discard(packed)
 
     boundary = _boundary(originals, lists)
     small = _subset_links(sizes.join(originals.select("doc_id"), "doc_id", "left_semi"), boundary)
@@ -260,7 +265,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         large.join(typical, "shingle").where(F.col("doc_id") != F.col("hub.doc_id"))
         .where(_possible(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
         .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct(), "pairs")
-    links = stored(_linked(docs, compared).unionByName(small), "links")
+    linked, sets = _linked(docs, compared)
+    links = stored(linked.unionByName(small), "links")
+    discard(sets)
     labels = component_labels(links)
 
     grouped = large.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -269,13 +276,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .groupBy("shingle").agg(F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("groups"))
                .where("groups > 1").select("shingle", F.col("most.label").alias("largest")))
     mixed = stored(grouped.join(largest, "shingle"), "mixed-lists")
+    discard(lists)
     rest = mixed.where(F.col("label") != F.col("largest")).alias("x").join(mixed.alias("y"), "shingle").where(
         (F.col("x.label") != F.col("y.label"))
         & _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place")))
     pairs = stored(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
                    .distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
+    discard(mixed)
     if not pairs.isEmpty():
-        more = stored(_linked(docs, pairs), "links")
+        linked, sets = _linked(docs, pairs)
+        more = stored(linked, "links")
+        discard(sets)
         if not more.isEmpty():
             labels = component_labels(links.unionByName(more))
     groups = copies.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
