@@ -1,223 +1,257 @@
 """Drop lines that repeat an earlier line of the corpus exactly or with up to a tenth of the words changed.
 
-Equal lines meet by a hash. Lines of 10 to 19 words may differ by one word and are found by their deletion
-neighbourhoods: each line lists itself and every variant with one word deleted as hashed keys, lines with
-an equal variant are paired, and the words of each pair are compared. Two lines that are one word apart
-have their first or last half in common, so only lines that share a half list variants.
+Equal lines meet by a hash. Lines that are close but not equal meet by hashed keys:
 
-Longer lines may differ by k words, so they would have far too many variants. But such lines have all but k of
-their different words in common, and so one of their k + 1 rarest. Each long line lists only these. Lines
-that list the same word are paired if small sketches of all their words allow it, and their edit distance is
-taken. Of the lines with one rare word, all are first paired with the earliest. Only lines that are no copies
-of it are paired with the others.
+* Lines of 10 to 18 words may differ by one word. Each lists its deletion neighbourhood: itself and every
+  variant with one word deleted. Any two lines one word apart have one of these in common.
+* Longer lines may differ by k words, so they would have far too many variants. But k changes break 2k word
+  pairs at most, so two such lines share one of the 2k + 1 rarest of each. Only these are listed.
+
+Of the lines with one key, all are first compared with the earliest. Only lines that are no copies of it are
+compared with the others, so a group of copies takes as many comparisons as it has members. Small sketches
+rule out most chance pairs, and the edit distance of the whole lines decides about the rest.
 
 A line also goes if it is close to an earlier line that was itself dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import bind, stored
+from cuewise.llm.common import WHITE_SPACE, chunks, discard, mix, stored, word_hashes
 
 #: Shorter lines are left alone: prose repeats them by chance.
 LEAST_WORDS = 3
 #: Lines from this length on may differ by a word, a tenth of them at most.
 LEAST_WORDS_NEAR = 10
-#: Lines from this length on may differ by two words or more.
-LEAST_WORDS_LONG = 20
-#: Rare words are joined in so many turns, to shuffle less at a time.
+#: Lines up to this length list their deletion neighbourhood, and lines from it on their rarest word pairs.
+MOST_WORDS_DELETED = 18
+#: Keys are joined in so many turns, to shuffle less at a time.
 TURNS = 4
 #: Words are counted by so many bits of their hashes, to tell rare from frequent ones.
 COUNTED_BITS = 18
-
-
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
-
-
-def line_keys(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, n, h1, h2, halves) of every line; ``line`` counts from 0 and ``n`` is its number of words.
-
-    ``halves`` are hashes of the line's first and last words that a line one word apart may share.
-    """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    words, size = F.col("words"), F.size("words")
-
-    def half(longer: Column) -> list[Column]:
-        count = F.floor(longer / 2).cast("int")
-        return [F.xxhash64(F.lit("start"), longer, F.slice(words, 1, count)),
-                F.xxhash64(F.lit("end"), longer, F.slice(words, size - count + 1, count))]
-
-    return lines.select("doc_id", "line", _words(F.col("value")).alias("words")).select(
-        "doc_id", "line", size.alias("n"), F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(1), words).alias("h2"),
-        F.when(size.between(LEAST_WORDS_NEAR, LEAST_WORDS_LONG - 1), F.array(*half(size), *half(size + 1))).alias("halves"))
-
-
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many words two lists have in common at their start."""
-    first = F.array_position(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False).cast("int")
-    return F.when(first == 0, F.greatest(F.size(one), F.size(other))).otherwise(first - 1)
-
-
-def one_word_apart(one: Column, other: Column) -> Column:
-    """Whether two word lists differ by at most one word added, removed or replaced."""
-    return _agreeing(one, other) + _agreeing(F.reverse(one), F.reverse(other)) >= F.greatest(F.size(one), F.size(other)) - 1
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """One row: an array with how often the words of each hash value occur."""
-    values = docs.select(F.explode(F.transform(_words(F.col("text")), lambda word: F.shiftrightunsigned(
-        F.xxhash64(word), 64 - COUNTED_BITS).cast("int"))).alias("value"))
-    counts = values.groupBy("value").agg(F.least(F.count("*"), F.lit((1 << 23) - 1)).cast("int").alias("n"))
-    every = docs.sparkSession.range(1 << COUNTED_BITS).select(F.col("id").cast("int").alias("value"))
-    filled = every.join(counts, "value", "left").select(F.struct("value", F.coalesce("n", F.lit(0)).alias("n")).alias("count"))
-    return filled.agg(F.sort_array(F.collect_list("count")).alias("counts")).select(F.col("counts.n").alias("counts"))
-
-
-def _long_lines(docs: DataFrame) -> DataFrame:
-    """at, mark and the rarest words of every long line.
-
-    ``mark`` has the number of words and 256 bits, of which each changed word flips two at most.
+COUNT_SLICES = 64
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of every word; lower-case and upper-case letters are equal."""
+    return word_hashes(pc.utf8_lower(lines), WHITE_SPACE)
+
+
+def _word_weights(docs: DataFrame) -> np.ndarray:
+    """For each value of a word hash's first bits, the logarithm of how often such words occur."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in chunks(batches):
+            _, hashes = _words(batch["text"])
+            total += np.bincount((hashes >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), minlength=len(total))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(COUNT_SLICES), pa.int32()), pa.array([part.tobytes() for part in np.split(total, COUNT_SLICES)])],
+            names=["slice", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(one, np.int64) for one in table["counts"].to_pylist())
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([total.tobytes()])})
+
+    schema = "slice int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect()
+    total = b"".join(bytes(row["counts"]) for row in sorted(rows, key=lambda row: row["slice"]))
+    return np.log2(1.0 + (np.frombuffer(total, np.int64) if total else np.zeros(1 << COUNTED_BITS)))
+
+
+def _deletion_keys(row: np.ndarray, words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of each line and of its variants with one word deleted, for lines of the lengths that list them."""
+    place = np.arange(len(row)) - np.repeat(begins, sizes)
+    powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(MOST_WORDS_DELETED, _BASE)]))
+    listed = np.flatnonzero((sizes >= LEAST_WORDS_NEAR) & (sizes <= MOST_WORDS_DELETED))
+    at = np.clip(place, 0, MOST_WORDS_DELETED)
+    # Sums of the words before a deleted one, and of those after it moved one place ahead.
+    before = np.concatenate([[np.uint64(0)], np.cumsum(words * powers[at], dtype=np.uint64)])
+    after = np.concatenate([[np.uint64(0)], np.cumsum(words * powers[np.maximum(at - 1, 0)], dtype=np.uint64)])
+    own = mix((before[begins + sizes] - before[begins])[listed] ^ mix(sizes[listed].astype(np.uint64)))
+    deleted = np.flatnonzero(np.isin(sizes, sizes[listed])[row])
+    line = row[deleted]
+    variants = (before[deleted] - before[begins[line]]) + (after[(begins + sizes)[line]] - after[deleted + 1])
+    return np.concatenate([listed, line]), np.concatenate([own, mix(variants ^ mix(sizes[line].astype(np.uint64) - np.uint64(1)))])
+
+
+def _rare_keys(row: np.ndarray, words: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of the rarest different word pairs of each long line."""
+    pair = np.flatnonzero((row[1:] == row[:-1]) & (sizes[row[1:]] >= MOST_WORDS_DELETED))
+    weight = weights[(words >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)]
+    rank = (8 * (weight[pair] + weight[pair + 1])).astype(np.uint64)
+    keys = (rank << np.uint64(53)) | (mix(words[pair] ^ mix(words[pair + 1])) >> np.uint64(11))
+    line = row[pair]
+    order = np.lexsort((keys, line))
+    line, keys = line[order], keys[order]
+    new = np.concatenate([[True], (line[1:] != line[:-1]) | (keys[1:] != keys[:-1])])[: len(line)]
+    line, keys = line[new], keys[new]
+    first = np.arange(len(line)) - np.searchsorted(line, line) <= 2 * (sizes[line] // 9)
+    return line[first], keys[first]
+
+
+def line_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """doc_id, line, n, h1, h2, mark and keys of every line that may be dropped.
+
+    ``line`` counts from 0 and ``n`` is its number of words. Equal lines have equal ``h1`` and ``h2``. A changed word
+    flips two bits of ``mark`` at most.
     """
-    counts = stored(_word_counts(docs), "word-counts").select("counts").scalar()
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words")).where(F.size("words") >= LEAST_WORDS_LONG - 2)
-    # A number for each word, the smaller the rarer it is.
-    ranked = lines.select("at", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"), counts.alias("counts")).select(
-        "at", F.transform("hashes", lambda value: F.shiftleft(F.get("counts", F.shiftrightunsigned(value, 64 - COUNTED_BITS).cast("int")).cast(
-            "long"), 40).bitwiseOR(value.bitwiseAND((1 << 40) - 1))).alias("ranks"))
-
-    def bits(part: int) -> Column:
-        return F.aggregate("ranks", F.lit(0).cast("long"), lambda total, rank: F.when(
-            rank.bitwiseAND(F.lit(3)) == part, total.bitwiseXOR(F.call_function(
-                "shiftleft", F.lit(1).cast("long"), F.shiftright(rank, 2).bitwiseAND(F.lit(63)).cast("int")))).otherwise(total))
-
-    size = F.size("ranks")
-    return ranked.select("at", F.struct(size.alias("n"), *[bits(i).alias(f"b{i}") for i in range(4)]).alias("mark"),
-                         F.slice(F.array_distinct(F.sort_array("ranks")), 1, F.floor(size / 9).cast("int") + 1).alias("rare"))
-
-
-def few_words_apart(one: Column, other: Column) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            split = pc.split_pattern(batch["text"], "\n")
+            doc, lines = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
+            row, words = _words(lines)
+            if not len(row):
+                continue
+            sizes = np.bincount(row, minlength=len(lines))
+            begins = np.cumsum(sizes) - sizes
+            filled = np.flatnonzero(sizes)
+            sums = lambda values, how=np.add: how.reduceat(values, begins[filled])
+            place = (np.arange(len(row)) - begins[row]).astype(np.uint64)
+            line, keys = map(np.concatenate, zip(_deletion_keys(row, words, begins, sizes), _rare_keys(row, words, sizes, shared.value), strict=True))
+            by = np.argsort(line, kind="stable")
+            kept = sizes[filled] >= LEAST_WORDS
+            at = filled[kept]
+            ends = np.cumsum(np.bincount(line, minlength=len(lines))[at])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(doc[at])), pa.array((at - np.searchsorted(doc, doc[at])).astype(np.int32)),
+                 pa.array(sizes[at].astype(np.int32)),
+                 pa.array(sums(mix(words + place * _BASE))[kept].view(np.int64)),
+                 pa.array(sums(mix(words ^ mix(place + np.uint64(1))))[kept].view(np.int64)),
+                 pa.array(sums(np.uint64(1) << (words & np.uint64(63)), np.bitwise_xor)[kept].view(np.int64)),
+                 pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(keys[by].view(np.int64)))],
+                names=["doc_id", "line", "n", "h1", "h2", "mark", "keys"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        list_keys, "doc_id long, line int, n int, h1 long, h2 long, mark long, keys array<long>")
+
+
+def few_words_apart(one: np.ndarray, other: np.ndarray) -> bool:
     """Whether the edit distance of two word lists is a tenth of the longer one's words at most."""
-    most = F.floor(F.greatest(F.size(one), F.size(other)) / 10).cast("int")
-    # Words become characters for the built-in edit distance of strings. A second spelling settles the rare
-    # case that two words get the same one.
-    spelled = lambda words, turn: F.decode(F.unhex(F.array_join(F.transform(words, lambda word: F.lpad(F.hex(
-        F.xxhash64(F.lit(turn), word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")), "")), "UTF-32")
-    # Few changes are found much faster than many, so they are looked for first.
-    few = F.least(most, F.lit(20))
-    within = lambda a, b: F.when(F.call_function("levenshtein", a, b, few) >= 0, True).otherwise(
-        F.when(most > few, F.call_function("levenshtein", a, b, most) >= 0).otherwise(False))
-    both = lambda a, b, turn: bind(F.struct(spelled(a, turn).alias("a"), spelled(b, turn).alias("b")), lambda s: within(s["a"], s["b"]))
-    close = lambda a, b: F.when(both(a, b, 0), both(a, b, 1)).otherwise(False)
-    # What both have in common at their start and end doesn't count.
-    shorter = F.least(F.size(one), F.size(other))
-    inner = bind(F.least(_agreeing(one, other), shorter), lambda start: bind(
-        F.least(_agreeing(F.reverse(one), F.reverse(other)), shorter - start), lambda end: bind(
-            F.struct(*[F.slice(words, start + 1, F.size(words) - start - end).alias(name) for name, words in (("a", one), ("b", other))]),
-            lambda rest: close(rest["a"], rest["b"]))))
-    return F.when((F.size(F.array_except(one, other)) <= most) & (F.size(F.array_except(other, one)) <= most), inner).otherwise(False)
-
-
-def _fetched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """at and words of the lines whose doc_id and line are in ``wanted``."""
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    return stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"), "wanted")
-        .where(F.array_contains("wanted", F.col("line")))
-        .select(F.struct("doc_id", "line").alias("at"), _words(F.col("value")).alias("words"))
-        .dropDuplicates(["at"]), "near-lines")
-
-
-def _places(pairs: DataFrame) -> DataFrame:
-    return pairs.select("earlier.*").union(pairs.select("later.*"))
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
-    """The later lines of the pairs that are close."""
-    return (pairs.join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("one")), "earlier")
-            .join(lines.select(F.col("at").alias("later"), F.col("words").alias("other")), "later")
-            .where(close(F.col("one"), F.col("other"))).select("later").distinct())
+    most, apart = max(len(one), len(other)) // 10, len(other) - len(one)
+    if abs(apart) > most:
+        return False
+    _, codes = np.unique(np.concatenate([one, other]), return_inverse=True)
+    surplus = np.bincount(codes[: len(one)], minlength=len(codes)) - np.bincount(codes[len(one) :], minlength=len(codes))
+    if max(surplus.clip(0).sum(), (-surplus).clip(0).sum()) > most:
+        return False
+
+    def follow(i: int, j: int) -> int:
+        """The place in ``one`` up to which both agree from i and j on."""
+        step = 32
+        while i < len(one) and j < len(other):
+            size = min(step, len(one) - i, len(other) - j)
+            differs = one[i : i + size] != other[j : j + size]
+            first = int(differs.argmax())
+            if differs[first]:
+                return i + first
+            i, j, step = i + size, j + size, 4 * step
+        return i
+
+    # How far in ``one`` each shift between the lists gets with so many changes.
+    reached = {0: follow(0, 0)}
+    for changes in range(1, most + 1):
+        if reached.get(apart, -1) >= len(one):
+            return True
+        before, reached = reached, {}
+        for shift in range(max(-changes, apart - most + changes), min(changes, apart + most - changes) + 1):
+            i = max(before.get(shift, -2) + 1, before.get(shift - 1, -2), before.get(shift + 1, -2) + 1)
+            i = min(i, len(one), len(other) - shift)
+            if i >= 0 and i + shift >= 0:
+                reached[shift] = follow(i, i + shift)
+    return reached.get(apart, -1) >= len(one)
+
+
+def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ids of the later lines of those (earlier, later) pairs that are close."""
+
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            split = pc.split_pattern(batch["text"], "\n")
+            begins = split.offsets.to_numpy()
+            wanted = batch["wanted"].to_pylist()
+            chosen = [(one["id"], begins[i] + one["line"]) for i, ones in enumerate(wanted) for one in ones
+                      if begins[i] + one["line"] < begins[i + 1]]
+            ids, at = zip(*chosen, strict=True) if chosen else ((), ())
+            row, words = _words(split.values.take(pa.array(at, pa.int64())))
+            ends = np.searchsorted(row, np.arange(len(at) + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(
+                [words[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary())], names=["id", "words"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = [few_words_apart(*(np.frombuffer(words.as_buffer(), "<u8") for words in both))
+                     for both in zip(batch["one"], batch["other"], strict=True)]
+            yield batch.select(["later"]).filter(pa.array(close, pa.bool_()))
+
+    ids = pairs.select(F.col("earlier").alias("id")).union(pairs.select("later")).distinct()
+    wanted = stored(firsts.select("id", "doc_id", "line").join(ids, "id").groupBy("doc_id").agg(
+        F.collect_list(F.struct("id", "line")).alias("wanted")), "wanted-lines")
+    lines = stored(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
+        hashes, "id long, words binary").dropDuplicates(["id"]), "near-lines")
+    # The later lines come first, as many pairs may have the same earlier one.
+    found = stored(pairs.join(lines.select(F.col("id").alias("later"), F.col("words").alias("other")), "later")
+                   .join(lines.select(F.col("id").alias("earlier"), F.col("words").alias("one")), "earlier")
+                   .select("later", "one", "other").mapInArrow(compare, "later long").distinct(), "near-repeats")
+    discard(wanted, lines)
+    return found
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
-    places = firsts.select(F.struct("doc_id", "line").alias("at"))
-    long = stored(_long_lines(docs).join(places, "at", "left_semi"), "long-lines")
-    every = long.select(F.explode("rare").alias("word"), F.col("at").alias("later"), F.col("mark").alias("other"))
+    every = firsts.select(F.explode("keys").alias("key"), "id", "n", "mark")
 
-    def in_turns(pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        turns = [stored(pairs(every.where(F.pmod("word", F.lit(TURNS)) == turn)).distinct(), "line-pairs") for turn in range(TURNS)]
-        return reduce(DataFrame.union, turns).distinct()
+    def shared_keys(turn: int) -> DataFrame:
+        listed = every.where(F.pmod("key", F.lit(TURNS)) == turn)
+        first = listed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+        return stored(listed.join(first.drop("lines"), "key"), "shared-keys")
 
+    turns = [shared_keys(turn) for turn in range(TURNS)]
     most = F.floor(F.greatest("one.n", "other.n") / 10)
-    flipped = sum((F.bit_count(F.col(f"one.b{i}").bitwiseXOR(F.col(f"other.b{i}"))) for i in range(4)), F.lit(0))
-    alike = (F.col("earlier") < F.col("later")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped <= 2 * most)
-
-    def with_earliest(listed: DataFrame) -> DataFrame:
-        first = listed.groupBy("word").agg(F.min(F.struct("later", "other")).alias("first"), F.count("*").alias("lines")).where(
-            "lines > 1").select("word", F.col("first.later").alias("earlier"), F.col("first.other").alias("one"))
-        return listed.join(first, "word").where(alike).select("earlier", "later")
-
-    copies = in_turns(with_earliest)
-    halves = firsts.select("doc_id", "line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    fetched = _fetched(docs, halves.join(shared, "half", "left_semi").select("doc_id", "line").union(_places(copies)))
-    found = stored(_verified(copies, fetched, few_words_apart).union(_short_repeats(fetched.where(F.size("words") < LEAST_WORDS_LONG))),
-                   "near-repeats")
-
-    def with_all(listed: DataFrame) -> DataFrame:
-        earlier = listed.select("word", F.col("later").alias("earlier"), F.col("other").alias("one"))
-        return listed.join(found, "later", "left_anti").join(earlier, "word").where(alike).select("earlier", "later")
-
-    rest = stored(in_turns(with_all).join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
-    return found.union(_verified(rest, _fetched(docs, _places(rest)), few_words_apart)).select("later.*")
-
-
-def _short_repeats(lines: DataFrame) -> DataFrame:
-    """The lines that are one word apart from an earlier one."""
-    xor = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
-    placed = F.transform("words", lambda word, i: F.xxhash64(i, word))
-    loose = F.transform("words", lambda word: F.xxhash64(word))
-    keyed = lines.select("at", F.size("words").alias("n"), placed.alias("placed"), loose.alias("loose")).select(
-        "at", "n", "placed", "loose", xor(F.col("placed")).alias("all_placed"), xor(F.col("loose")).alias("all_loose"))
-    # The same word replaced: all lines with such a variant are one word apart, so each needs only the first.
-    replaced = keyed.select("at", "n", F.posexplode("placed").alias("i", "word"), "all_placed").select(
-        "at", "n", "i", F.col("all_placed").bitwiseXOR(F.col("word")).alias("variant"))
-    variant = ["n", "i", "variant"]
-    earliest = replaced.groupBy(*variant).agg(F.min("at").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
-    pairs = replaced.join(earliest, variant).where(F.col("earlier") < F.col("at")).select("earlier", F.col("at").alias("later"))
-    # A word more: the longer line's variant is the shorter line.
-    shorter = keyed.select(F.col("at").alias("short"), F.col("n").alias("left"), F.col("all_loose").alias("variant"))
-    longer = keyed.select("at", (F.col("n") - 1).alias("left"), F.explode("loose").alias("word"), "all_loose").select(
-        "at", "left", F.col("all_loose").bitwiseXOR(F.col("word")).alias("variant"))
-    extended = longer.join(shorter, ["left", "variant"]).select(
-        F.least("at", "short").alias("earlier"), F.greatest("at", "short").alias("later"))
-    candidates = pairs.union(extended).distinct()
-    return _verified(candidates, lines, one_word_apart)
+    alike = ((F.col("one.id") < F.col("other.id")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most)
+             & (F.bit_count(F.col("one.mark").bitwiseXOR(F.col("other.mark"))) <= 2 * most))
+
+    def pairs_of(earlier: Callable[[DataFrame], DataFrame], later: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        pairs = [earlier(keys).alias("one").join(later(keys).alias("other"), "key").where(alike).select(
+            F.col("one.id").alias("earlier"), F.col("other.id").alias("later")).distinct() for keys in turns]
+        return reduce(DataFrame.union, pairs).distinct()
+
+    copies = stored(pairs_of(lambda keys: keys.where("id = first"), lambda keys: keys), "line-pairs")
+    found = _verified(docs, firsts, copies)
+    rest = stored(pairs_of(lambda keys: keys, lambda keys: keys.join(found.withColumnRenamed("later", "id"), "id", "left_anti"))
+                  .join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
+    discard(*turns)
+    near = found.union(_verified(docs, firsts, rest)).withColumnRenamed("later", "id")
+    return firsts.select("id", "doc_id", "line").join(near, "id", "left_semi").select("doc_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents and columns, with repeated lines taken out of ``text``.
 
     ``dropped_lines`` counts them (it replaces a column of that name) and ``n_chars``, if there is one, is
-    counted anew. A document that only has repeated lines keeps its row and gets an empty text. Null and
-    empty texts stay as they are. Rows that share a doc_id count as one document and lose the same lines.
+    counted anew. Lines of one or two words always stay. A document that only has repeated lines keeps its row and
+    gets an empty text. Null and empty texts stay as they are. Rows that share a doc_id count as one document and
+    lose the same lines.
     """
-    # Short lines are left out after storing: a filter before it would split every line twice.
-    lines = stored(line_keys(docs), "line-keys").where(F.col("n") >= LEAST_WORDS)
-    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
-                    .select("h1", "h2", "first.*"), "first-lines")
-    known = firsts.select("h1", "h2", F.struct("doc_id", "line").alias("first"))
-    repeats = lines.join(known, ["h1", "h2"]).where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    lines = stored(line_keys(docs, _word_weights(docs)), "line-keys")
+    # Ids ascend in the order of documents and lines.
+    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line", "n", "mark", "keys")).alias("first"))
+                    .select("h1", "h2", "first.*").orderBy("doc_id", "line").withColumn("id", F.monotonically_increasing_id()), "first-lines")
+    repeats = lines.select("doc_id", "line").join(firsts.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     dropped = stored(repeats.union(_near_repeats(docs, firsts)).groupBy("doc_id")
                      .agg(F.collect_set("line").alias("_dropped")), "repeated-lines")
+    discard(lines, firsts)
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)
     result = (docs.drop("dropped_lines", "_dropped").join(dropped, "doc_id", "left")
