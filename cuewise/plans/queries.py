@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cuewise.functions import contains_phrase
 from cuewise.operators import corpus as ops
-from cuewise.operators import ingest, leakage, overlaps, profiles, quality, replies, summaries
+from cuewise.operators import ingest, leakage, overlaps, phrase_signals, profiles, quality, replies, summaries
 from cuewise.operators.learning import top_unigrams as top_words
 from cuewise.operators.learning import unigram_features as word_features
 from cuewise.operators.learning import (
@@ -328,6 +328,14 @@ def declaration_replies(spark, folder):
     return replies.declaration_replies(c.utterances, c.dialogues, c.speakers)
 
 
+def time_to_phrase(spark, folder):
+    return phrase_signals.time_to_phrase(first_trigger(spark, folder))
+
+
+def telling_words(spark, folder):
+    return phrase_signals.telling_words(_examples(spark, folder))
+
+
 def approx_top_unigrams(spark, folder):
     return summaries.frequent_words(read_table(spark, folder, "utterances"))
 

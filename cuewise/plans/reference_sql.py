@@ -680,7 +680,28 @@ FROM ids JOIN per_line USING (line_id)
 GROUP BY pair_key, split
 HAVING count(*) FILTER (WHERE n_pairs >= 2) > 0""")
 
+TIME_TO_PHRASE_SQL = _q("""SELECT pos, n_said, n_at_risk,
+  product(1 - n_said::DOUBLE / n_at_risk) OVER (ORDER BY pos) AS share_silent
+  FROM (SELECT f.first_pos AS pos, count(*)::BIGINT AS n_said,
+          (SELECT count(*) FROM fp p WHERE coalesce(p.first_pos, p.n_lines) >= f.first_pos)::BIGINT AS n_at_risk
+        FROM fp f WHERE f.first_pos IS NOT NULL GROUP BY f.first_pos)""")
+TELLING_WORDS_SQL = _q(f"""SELECT term, n_pre, n_neutral, log_odds, z,
+  row_number() OVER (ORDER BY z DESC, term)::BIGINT AS rank
+  FROM (SELECT term, n_pre, n_neutral, round(d, 6) + 0.0 AS log_odds,
+          round(d / sqrt(1 / (n_pre + a) + 1 / (n_neutral + a)), 6) + 0.0 AS z
+        FROM (SELECT *, CASE WHEN a < t THEN ln((n_pre + a) / (t_pre + t - n_pre - a))
+                - ln((n_neutral + a) / (t_neutral + t - n_neutral - a)) END AS d
+              FROM (SELECT *, n_pre + n_neutral AS a, sum(n_pre) OVER ()::DOUBLE AS t_pre,
+                      sum(n_neutral) OVER ()::DOUBLE AS t_neutral, sum(n_pre + n_neutral) OVER ()::DOUBLE AS t
+                    FROM (SELECT term, count(*) FILTER (WHERE label)::BIGINT AS n_pre,
+                            count(*) FILTER (WHERE NOT label)::BIGINT AS n_neutral
+                          FROM (SELECT label, unnest({_tokens('context_text')}) AS term FROM examples)
+                          GROUP BY term))))""")
+
+
 ORACLE_SQL: dict[str, str] = {
+    "time_to_phrase": TIME_TO_PHRASE_SQL,
+    "telling_words": TELLING_WORDS_SQL,
     "predict_next_trigger": PREDICT_NEXT_TRIGGER_SQL,
     "replay_predictions": REPLAY_PREDICTIONS_SQL,
     "compare_refreshed_model": COMPARE_REFRESHED_MODEL_SQL,
