@@ -52,7 +52,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -63,7 +63,7 @@ class TextEncoder:
         """The ids of one text; null counts as empty."""
         if not text:
             return b""
-        if not self.by_word or SPACE_RUN.search(text):
+        if not self.by_word or SPACE_RUN.search(text) or any(token in text for token in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *later = text.split(" ")
         if len(self.later) + len(self.first) > REMEMBERED:

@@ -17,7 +17,7 @@ def expected_ids(tokenizer, text):
 
 def test_words_are_encoded_as_in_whole_texts(tokenizer):
     encoder = TextEncoder(tokenizer)
-    for text in ["a b c", " a", "a ", "it's 's", "a,b ?! c_1 22x", "a\nb c\n", "a   b", "\x1c a", *TEXTS.values()]:
+    for text in ["a b c", " a", "a ", "it's 's", "a,b ?! c_1 22x", "a\nb c\n", "a   b", "\x1c a", "x <|endoftext|> y", "<|endoftext|>", "a<|endoftext|", *TEXTS.values()]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() + [0] == expected_ids(tokenizer, text)
 
 
@@ -50,6 +50,14 @@ def test_packing_keeps_every_id(documents, tokenizer):
             assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes())
 
 
+def test_sequences_have_no_gaps_and_no_overlaps(documents, tokenizer):
+    texts = {i: "word " * (i * 37 % 900) for i in range(120)} | TEXTS
+    rows = pack(documents(texts).union(documents({3: TEXTS[3]})), tokenizer).toPandas()
+    for _, own in rows.sort_values("offset").groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 2048
+    assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 2048) + 1
+
+
 def test_packing_nothing(documents, tokenizer):
     assert pack(documents({}), tokenizer).count() == 0
 
