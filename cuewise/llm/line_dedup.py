@@ -8,16 +8,15 @@ Equal lines meet by a hash. Lines that are close but not equal meet by hashed ke
   pairs at most, so two such lines share one of the 2k + 1 rarest of each. Only these are listed.
 
 Of the lines with one key, all are first compared with the earliest. Only lines that are no copies of it are
-compared with the others, so a group of copies takes as many comparisons as it has members. Small sketches
-rule out most chance pairs, and the edit distance of the whole lines decides about the rest.
+compared with the others, so a group of copies takes as many comparisons as it has members. Sketches, larger
+ones for long lines, rule out most chance pairs, and the edit distance of the whole lines decides about the rest.
 
 A line also goes if it is close to an earlier line that was itself dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import WHITE_SPACE, chunks, discard, mix, stored, word_hashes
+from cuewise.llm.common import WHITE_SPACE, chunks, discard, mix, skip_unmatched, stored, word_hashes
 
 #: Shorter lines are left alone: prose repeats them by chance.
 LEAST_WORDS = 3
@@ -33,8 +32,9 @@ LEAST_WORDS = 3
 LEAST_WORDS_NEAR = 10
 #: Lines up to this length list their deletion neighbourhood, and lines from it on their rarest word pairs.
 MOST_WORDS_DELETED = 18
-#: Keys are joined in so many turns, to shuffle less at a time.
-TURNS = 4
+#: Lines from this length on also have the larger sketch: with so many changes allowed, 64 bits tell little.
+LEAST_WORDS_WIDE = 80
+WIDE_MARKS = ["wide1", "wide2", "wide3"]
 #: Words are counted by so many bits of their hashes, to tell rare from frequent ones.
 COUNTED_BITS = 18
 COUNT_SLICES = 64
@@ -100,10 +100,10 @@ def _rare_keys(row: np.ndarray, words: np.ndarray, sizes: np.ndarray, weights: n
 
 
 def line_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id, line, n, h1, h2, mark and keys of every line that may be dropped.
+    """doc_id, line, n, h1, h2, sketches and keys of every line that may be dropped.
 
     ``line`` counts from 0 and ``n`` is its number of words. Equal lines have equal ``h1`` and ``h2``. A changed word
-    flips two bits of ``mark`` at most.
+    flips two bits of ``mark`` at most, and two of all wide marks, which only long lines have.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -124,17 +124,20 @@ def line_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             kept = sizes[filled] >= LEAST_WORDS
             at = filled[kept]
             ends = np.cumsum(np.bincount(line, minlength=len(lines))[at])
+            bits, part = np.uint64(1) << (words & np.uint64(63)), (words >> np.uint64(6)) & np.uint64(3)
+            wide = [pa.array(sums(np.where(part == i, bits, np.uint64(0)), np.bitwise_xor)[kept].view(np.int64),
+                             mask=sizes[at] < LEAST_WORDS_WIDE) for i in range(1, 4)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(doc[at])), pa.array((at - np.searchsorted(doc, doc[at])).astype(np.int32)),
                  pa.array(sizes[at].astype(np.int32)),
                  pa.array(sums(mix(words + place * _BASE))[kept].view(np.int64)),
                  pa.array(sums(mix(words ^ mix(place + np.uint64(1))))[kept].view(np.int64)),
-                 pa.array(sums(np.uint64(1) << (words & np.uint64(63)), np.bitwise_xor)[kept].view(np.int64)),
+                 pa.array(sums(bits, np.bitwise_xor)[kept].view(np.int64)), *wide,
                  pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(keys[by].view(np.int64)))],
-                names=["doc_id", "line", "n", "h1", "h2", "mark", "keys"])
+                names=["doc_id", "line", "n", "h1", "h2", "mark", *WIDE_MARKS, "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        list_keys, "doc_id long, line int, n int, h1 long, h2 long, mark long, keys array<long>")
+        list_keys, "doc_id long, line int, n int, h1 long, h2 long, mark long, wide1 long, wide2 long, wide3 long, keys array<long>")
 
 
 def few_words_apart(one: np.ndarray, other: np.ndarray) -> bool:
@@ -198,8 +201,9 @@ def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame
     ids = pairs.select(F.col("earlier").alias("id")).union(pairs.select("later")).distinct()
     wanted = stored(firsts.select("id", "doc_id", "line").join(ids, "id").groupBy("doc_id").agg(
         F.collect_list(F.struct("id", "line")).alias("wanted")), "wanted-lines")
-    lines = stored(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        hashes, "id long, words binary").dropDuplicates(["id"]), "near-lines")
+    with skip_unmatched(docs.sparkSession):
+        lines = stored(docs.select("doc_id", "text").join(wanted.where("size(wanted) > 0"), "doc_id").select("text", "wanted")
+                       .mapInArrow(hashes, "id long, words binary").dropDuplicates(["id"]), "near-lines")
     # The later lines come first, as many pairs may have the same earlier one.
     found = stored(pairs.join(lines.select(F.col("id").alias("later"), F.col("words").alias("other")), "later")
                    .join(lines.select(F.col("id").alias("earlier"), F.col("words").alias("one")), "earlier")
@@ -208,30 +212,30 @@ def _verified(docs: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame
     return found
 
 
-def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_repeats(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
-    every = firsts.select(F.explode("keys").alias("key"), "id", "n", "mark")
-
-    def shared_keys(turn: int) -> DataFrame:
-        listed = every.where(F.pmod("key", F.lit(TURNS)) == turn)
-        first = listed.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("lines")).where("lines > 1")
-        return stored(listed.join(first.drop("lines"), "key"), "shared-keys")
-
-    turns = [shared_keys(turn) for turn in range(TURNS)]
+    place = ["doc_id", "line", "h1", "h2"]
+    # Most keys belong to a single line. So keys travel with an id only, once for both the counts and the join.
+    listed = lines.select(*place, "keys").join(firsts, place).select(F.explode("keys").alias("key"), "id").repartition("key")
+    first = listed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    keyed = stored(listed.join(first.hint("shuffle_hash"), "key"), "shared-keys")
+    sketches = lines.select(*place, "n", "mark", *WIDE_MARKS).join(firsts, place).drop(*place)
+    shared = stored(keyed.join(sketches, "id"), "shared-keys")
+    discard(keyed)
     most = F.floor(F.greatest("one.n", "other.n") / 10)
-    alike = ((F.col("one.id") < F.col("other.id")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most)
-             & (F.bit_count(F.col("one.mark").bitwiseXOR(F.col("other.mark"))) <= 2 * most))
+    flipped = lambda name: F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")))
+    alike = ((F.col("one.id") < F.col("other.id")) & (F.abs(F.col("one.n") - F.col("other.n")) <= most) & (flipped("mark") <= 2 * most)
+             & (F.coalesce(flipped("wide1") + flipped("wide2") + flipped("wide3"), F.lit(0)) <= 2 * most))
 
-    def pairs_of(earlier: Callable[[DataFrame], DataFrame], later: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        pairs = [earlier(keys).alias("one").join(later(keys).alias("other"), "key").where(alike).select(
-            F.col("one.id").alias("earlier"), F.col("other.id").alias("later")).distinct() for keys in turns]
-        return reduce(DataFrame.union, pairs).distinct()
+    def pairs_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        return earlier.alias("one").join(later.alias("other"), "key").where(alike).select(
+            F.col("one.id").alias("earlier"), F.col("other.id").alias("later")).distinct()
 
-    copies = stored(pairs_of(lambda keys: keys.where("id = first"), lambda keys: keys), "line-pairs")
+    copies = stored(pairs_of(shared.where("id = first"), shared.where("id > first")), "line-pairs")
     found = _verified(docs, firsts, copies)
-    rest = stored(pairs_of(lambda keys: keys, lambda keys: keys.join(found.withColumnRenamed("later", "id"), "id", "left_anti"))
-                  .join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
-    discard(*turns)
+    open_lines = shared.where("id > first").join(found.withColumnRenamed("later", "id"), "id", "left_anti")
+    rest = stored(pairs_of(shared, open_lines).join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
+    discard(shared)
     near = found.union(_verified(docs, firsts, rest)).withColumnRenamed("later", "id")
     return firsts.select("id", "doc_id", "line").join(near, "id", "left_semi").select("doc_id", "line")
 
@@ -246,10 +250,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stored(line_keys(docs, _word_weights(docs)), "line-keys")
     # Ids ascend in the order of documents and lines.
-    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line", "n", "mark", "keys")).alias("first"))
+    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line")).alias("first"))
                     .select("h1", "h2", "first.*").orderBy("doc_id", "line").withColumn("id", F.monotonically_increasing_id()), "first-lines")
     repeats = lines.select("doc_id", "line").join(firsts.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
-    dropped = stored(repeats.union(_near_repeats(docs, firsts)).groupBy("doc_id")
+    dropped = stored(repeats.union(_near_repeats(docs, lines, firsts)).groupBy("doc_id")
                      .agg(F.collect_set("line").alias("_dropped")), "repeated-lines")
     discard(lines, firsts)
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
+
 from cuewise.llm.components import component_labels
 from cuewise.llm.fingerprints import fingerprint_report
 from cuewise.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
-from cuewise.llm.line_dedup import drop_repeated_lines
+from cuewise.llm.line_dedup import COUNTED_BITS, WIDE_MARKS, drop_repeated_lines, line_keys
 
 
 def shingle_set(text):
@@ -118,6 +120,18 @@ def test_short_lines_may_differ_by_a_word(documents):
     assert {row["doc_id"] for row in rows if row["dropped_lines"] and len(lines[row["doc_id"]]) < 19} == expected
 
 
+def test_sketches_tell_long_lines_apart(documents):
+    # Made-up lines of 300 words: a first one, one with three words replaced, and unrelated ones.
+    first = [f"a{i}" for i in range(300)]
+    texts = [first, [*first[:100], "x", "y", "z", *first[103:]], *([f"{c}{i}" for i in range(300)] for c in "bcdef"), first[:20]]
+    rows = line_keys(documents({i: " ".join(words) for i, words in enumerate(texts)}), np.zeros(1 << COUNTED_BITS)).collect()
+    marks = {row["doc_id"]: [row[name] for name in WIDE_MARKS] for row in rows}
+    apart = lambda i: sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(marks[0], marks[i], strict=True))
+    assert apart(1) <= 2 * 3
+    assert all(apart(i) > 2 * 30 for i in range(2, 7))
+    assert marks[7] == [None] * 3
+
+
 def test_very_long_and_repetitive_lines(documents):
     long = " ".join(f"w{i % 70000}" for i in range(100000))
     texts = {1: long, 2: long.replace("w5 ", "x "), 3: "a " * 3000, 4: "b " * 3000, 5: "a " * 2900 + "c " * 100}
