@@ -81,6 +81,13 @@ def test_example_stream_compaction_keeps_current_set(spark, tmp_path):
     assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
 
 
+def test_folders_do_not_grow_with_lines_or_tasks(spark, tmp_path):
+    lines = spark.range(0, 3000, numPartitions=6).selectExpr("concat('L', id) AS line_id", "'x' AS text")
+    stored = write_lines_by_block(lines, str(tmp_path / "lines"), span=3)
+    assert stored.count() == 3000
+    assert len(list((tmp_path / "lines").glob("*/*.parquet"))) <= 128
+
+
 def test_line_ingest_keeps_newest_version_and_late_files(spark, tmp_path):
     t = dt.datetime(2026, 3, 1)
     files = [
