@@ -33,6 +33,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
     T.StructField("value", T.StringType()),
 ])
+#: Bytes of delivered files that one batch takes.
+BATCH_BYTES = 256 << 20
 CURRENT_COLUMNS = ["line_id", "speaker_id", "movie_id", "speaker_name", "text", "arrived_at"]
 
 
@@ -43,8 +45,12 @@ def _newest_per_line(lines: DataFrame) -> DataFrame:
 
 
 def start_line_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                      *, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream. With ``available_now`` it processes what has landed and stops."""
+                      *, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream. With ``available_now`` it processes what has landed and stops.
+
+    A batch takes files up to ``BATCH_BYTES``, so many small files don't cost a batch each, or
+    ``files_per_batch`` files if that is given.
+    """
     state = state_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +60,7 @@ def start_line_ingest(spark: SparkSession, landing_dir: str, state_dir: str, che
             f"{state}/versions/batch_id={batch_id}")
 
     stream = (spark.readStream.schema(RECORD_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
+              .option(*(("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)))
               .parquet(landing_dir))
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

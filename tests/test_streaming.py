@@ -81,6 +81,16 @@ def test_example_stream_compaction_keeps_current_set(spark, tmp_path):
     assert rows(current_examples(spark, state)) == rows(build_examples(Corpus(u, d, s)))
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for i in range(4):
+        spark.createDataFrame([(f"f{i}", dt.datetime(2026, 3, 1), f"L{i}@u1@m1@A@text")],
+                              "file_path string, arrived_at timestamp, value string").coalesce(1).write.parquet(f"{landing}/{i}")
+    start_line_ingest(spark, f"{landing}/*", state, str(tmp_path / "ckpt")).awaitTermination()
+    assert current_lines(spark, state).count() == 4
+    assert len(list((tmp_path / "state" / "versions").glob("batch_id=*"))) == 1
+
+
 def test_folders_do_not_grow_with_lines_or_tasks(spark, tmp_path):
     lines = spark.range(0, 3000, numPartitions=6).selectExpr("concat('L', id) AS line_id", "'x' AS text")
     stored = write_lines_by_block(lines, str(tmp_path / "lines"), span=3)
