@@ -35,9 +35,12 @@ MOST_WORDS_DELETED = 18
 #: Lines from this length on also have the larger sketch: with so many changes allowed, 64 bits tell little.
 LEAST_WORDS_WIDE = 80
 WIDE_MARKS = ["wide1", "wide2", "wide3"]
+SKETCH = ["n", "mark", *WIDE_MARKS]
 #: Words are counted by so many bits of their hashes, to tell rare from frequent ones.
 COUNTED_BITS = 18
 COUNT_SLICES = 64
+#: Text bytes whose words and keys are in memory at once: they take many times the room of the text.
+KEYED_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,7 +111,7 @@ def line_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=KEYED_BYTES):
             split = pc.split_pattern(batch["text"], "\n")
             doc, lines = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
             row, words = _words(lines)
@@ -216,11 +219,11 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataF
     """(doc_id, line) of the distinct lines that are up to a tenth of their words apart from an earlier one."""
     place = ["doc_id", "line", "h1", "h2"]
     # Most keys belong to a single line. So keys travel with an id only, once for both the counts and the join.
-    listed = lines.select(*place, "keys").join(firsts, place).select(F.explode("keys").alias("key"), "id").repartition("key")
-    first = listed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    listed = lines.select(*place, "keys").join(firsts.select(*place, "id"), place).select(F.explode("keys").alias("key"), "id").repartition("key")
+    first = listed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("members")).where(
+        "first < last").drop("last")
     keyed = stored(listed.join(first.hint("shuffle_hash"), "key"), "shared-keys")
-    sketches = lines.select(*place, "n", "mark", *WIDE_MARKS).join(firsts, place).drop(*place)
-    shared = stored(keyed.join(sketches, "id"), "shared-keys")
+    shared = stored(keyed.join(firsts.select("id", *SKETCH), "id"), "shared-keys")
     discard(keyed)
     most = F.floor(F.greatest("one.n", "other.n") / 10)
     flipped = lambda name: F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}")))
@@ -233,8 +236,10 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataF
 
     copies = stored(pairs_of(shared.where("id = first"), shared.where("id > first")), "line-pairs")
     found = _verified(docs, firsts, copies)
-    open_lines = shared.where("id > first").join(found.withColumnRenamed("later", "id"), "id", "left_anti")
-    rest = stored(pairs_of(shared, open_lines).join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
+    # Two lines with a key of their own have been compared by now.
+    shared_by_more = shared.where("members > 2")
+    open_lines = shared_by_more.where("id > first").join(found.withColumnRenamed("later", "id"), "id", "left_anti")
+    rest = stored(pairs_of(shared_by_more, open_lines).join(copies, ["earlier", "later"], "left_anti"), "line-pairs")
     discard(shared)
     near = found.union(_verified(docs, firsts, rest)).withColumnRenamed("later", "id")
     return firsts.select("id", "doc_id", "line").join(near, "id", "left_semi").select("doc_id", "line")
@@ -250,7 +255,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stored(line_keys(docs, _word_weights(docs)), "line-keys")
     # Ids ascend in the order of documents and lines.
-    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    firsts = stored(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line", *SKETCH)).alias("first"))
                     .select("h1", "h2", "first.*").orderBy("doc_id", "line").withColumn("id", F.monotonically_increasing_id()), "first-lines")
     repeats = lines.select("doc_id", "line").join(firsts.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     dropped = stored(repeats.union(_near_repeats(docs, lines, firsts)).groupBy("doc_id")
