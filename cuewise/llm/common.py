@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -53,24 +52,6 @@ def discard(*tables: DataFrame) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-@contextmanager
-def skip_unmatched(spark: SparkSession) -> Iterator[None]:
-    """Let joins filter large rows by a Bloom filter of the other side's keys before they are shuffled.
-
-    Spark does so by itself for inputs of 10 GB or more. It needs a condition on the other side.
-    """
-    names = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-             "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g"}
-    before = {name: spark.conf.get(name) for name in names}
-    try:
-        for name, value in names.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

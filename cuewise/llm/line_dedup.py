@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuewise.llm.common import WHITE_SPACE, chunks, discard, mix, skip_unmatched, stored, word_hashes
+from cuewise.llm.common import WHITE_SPACE, chunks, discard, mix, stored, word_hashes
+from cuewise.sources.storage import skip_unmatched
 
 #: Shorter lines are left alone: prose repeats them by chance.
 LEAST_WORDS = 3

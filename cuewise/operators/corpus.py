@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuewise.functions import contains_phrase, line_ordinal
+from cuewise.sources.storage import kept, skip_unmatched
 
 DEFAULT_PHRASE = "i love you"
 DEFAULT_GENDER_CODE = "fm"
 UNKNOWN_GENDER = "?"
+#: Size of the filter that keeps the text of unneeded lines out of shuffles.
+FILTER_BITS = 1 << 25
 
 PAIR_TURN_COLUMNS = [
     "pair_key", "movie_id", "speaker1_id", "speaker2_id", "line_ids", "line_no", "text",
@@ -140,7 +143,8 @@ def flag_lines(dialogues: DataFrame, utterances: DataFrame, phrase: str = DEFAUL
     single = counted.where(F.col("_members") == 1).select(
         "line_no", "movie_id", "speaker1_id", "speaker2_id", F.col("line_id").alias("line_ids"),
         F.lit(None).cast("string").alias("merged_text"), "is_trigger")
-    repeated = counted.where(F.col("_members") > 1).select("line_id")
+    # Few lines repeat an ordinal. Once they are known, the text of all others can stay where it is.
+    repeated = kept(counted.where(F.col("_members") > 1).select("line_id", "_members"), "repeated-lines").where("_members > 1")
     texts = utterances.select("line_id", "text").join(repeated, "line_id", "left_semi")
     merged = _merge_members(join_line_text(dialogues, texts, on_malformed))
     return single.unionByName(merged.select(
@@ -151,12 +155,15 @@ def flag_lines(dialogues: DataFrame, utterances: DataFrame, phrase: str = DEFAUL
 def add_line_text(rows: DataFrame, utterances: DataFrame) -> DataFrame:
     """Rows that come from :func:`flag_lines` with their ``text``.
 
-    A line that was not merged has exactly one utterance, so no row is repeated.
+    A line that was not merged has exactly one utterance, so no row is repeated. The rows are stored first, so
+    that only the utterances they need are shuffled.
     """
+    rows = kept(rows, "lines-without-text").where(F.length("line_ids") >= 0)
     texts = utterances.select("line_id", "text")
     alone = (F.col("line_ids") == F.col("line_id")) & F.col("merged_text").isNull()
-    return (rows.join(texts, alone, "left")
-            .withColumn("text", F.coalesce("merged_text", "text", F.lit(""))).drop("line_id", "merged_text"))
+    with skip_unmatched(utterances.sparkSession, FILTER_BITS):
+        return kept(rows.join(texts, alone, "left").withColumn("text", F.coalesce("merged_text", "text", F.lit("")))
+                    .drop("line_id", "merged_text"), "lines-with-text")
 
 
 def speaker_genders(speakers: DataFrame) -> DataFrame:

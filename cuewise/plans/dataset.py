@@ -8,17 +8,19 @@ the five output fields; ``build_dataset_job`` writes them as one CSV file.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuewise.functions import comma_to_space
 from cuewise.operators.corpus import (
-    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, add_line_text, credit_pairs, dialogue_turns, flag_lines, normalize_genders,
+    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, FILTER_BITS, add_line_text, credit_pairs, dialogue_turns, flag_lines, normalize_genders,
 )
 from cuewise.operators.sampling import downsample_negatives
 from cuewise.operators.sequences import DEFAULT_LOOKBACK, DEFAULT_SEED, pair_examples
 from cuewise.sources.csv_sink import read_dataset_csv, write_dataset_csv
-from cuewise.sources.storage import ensure_checkpoint_dir
+from cuewise.sources.storage import ensure_checkpoint_dir, kept, skip_unmatched
 from cuewise.sources.tables import Corpus
 
 DATASET_COLUMNS = ["target", "pair_key", "evidence", "context_ids", "context_text"]
@@ -27,6 +29,17 @@ POSITIVE_CLASS = "pre_love"
 NEGATIVE_CLASS = "neutral"
 
 
+def pair_lines(corpus: Corpus, phrase: str = DEFAULT_PHRASE, gender_code: str = DEFAULT_GENDER_CODE) -> DataFrame:
+    """The lines of all pairs with the given gender code, without their text (see ``add_line_text``).
+
+    They are stored, as numbering lines and picking some of them both need all.
+    """
+    lines = flag_lines(corpus.dialogues, corpus.utterances, phrase)
+    with skip_unmatched(corpus.utterances.sparkSession, FILTER_BITS):
+        return kept(credit_pairs(lines, corpus.speakers, gender_code).select(
+            "pair_key", "line_no", "line_ids", "merged_text", "is_trigger"), "pair-lines")
+
+
 def build_examples(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
                    gender_code: str = DEFAULT_GENDER_CODE, lookback: int = DEFAULT_LOOKBACK,
                    seed: int = DEFAULT_SEED, unit: str = "line",
@@ -38,8 +51,7 @@ def build_examples(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
     """
     speakers = normalize_genders(corpus.speakers) if normalize_gender else corpus.speakers
     if unit == "line":
-        lines = flag_lines(corpus.dialogues, corpus.utterances, phrase)
-        rows = credit_pairs(lines, speakers, gender_code)
+        rows = pair_lines(replace(corpus, speakers=speakers), phrase, gender_code)
         return pair_examples(rows, lookback=lookback, seed=seed, add_text=lambda kept: add_line_text(
             kept, corpus.utterances)).select(*EXAMPLE_COLUMNS)
     if unit == "dialogue":

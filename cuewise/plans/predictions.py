@@ -6,25 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuewise.functions import uniform_draw
-from cuewise.operators.corpus import (
-    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, add_line_text, credit_pairs, flag_lines,
-)
+from cuewise.operators.corpus import add_line_text
 from cuewise.operators.learning import METRIC_COLUMNS, evaluate_scores
 from cuewise.operators.sampling import train_validation_split
 from cuewise.operators.sequences import (
     DEFAULT_CHUNK_SPAN, DEFAULT_LOOKBACK, anchored_rows, collapse_context, ordinal_spec, positions, trailing_sums,
 )
+from cuewise.plans.dataset import pair_lines
 from cuewise.plans.learning import (
     DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, TriggerModel, materialize,
 )
 from cuewise.sources.tables import Corpus
 
 
-def pair_lines(corpus: Corpus, phrase: str = DEFAULT_PHRASE, gender_code: str = DEFAULT_GENDER_CODE) -> DataFrame:
-    """The lines of all pairs with the given gender code, without their text (see ``add_line_text``)."""
-    return credit_pairs(flag_lines(corpus.dialogues, corpus.utterances, phrase), corpus.speakers, gender_code)
-
-
 def predict_next_trigger(corpus: Corpus, model: TriggerModel, *, lookback: int = DEFAULT_LOOKBACK,
                          span: int = DEFAULT_CHUNK_SPAN, **pairs: str) -> DataFrame:
     """For every pair that has not said the phrase, whether its latest lines point to it.

@@ -51,7 +51,7 @@ def _fm_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fm_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same rows without their text, for operators that don't read it."""
-    return pr.pair_lines(_corpus(spark, folder))
+    return ds.pair_lines(_corpus(spark, folder))
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:

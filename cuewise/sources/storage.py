@@ -8,8 +8,10 @@ path every executor can reach. Callers that pass explicit output paths bypass th
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,6 +31,40 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/cuewise/{name}-{uuid.uuid4().hex}"
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so that several later steps compute it once.
+
+    A session that names no shared folder computes it again for each of them.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def skip_unmatched(spark: SparkSession, bits: int = 1 << 23) -> Iterator[None]:
+    """Let joins filter large rows by a Bloom filter of the other side's keys before they are shuffled.
+
+    Spark does so by itself for inputs of 10 GB or more. It needs a condition on the other side.
+    A filter of ``bits`` bits works well for up to a sixth as many keys.
+    """
+    names = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+             "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+             "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(bits // 8),
+             "spark.sql.optimizer.runtime.bloomFilter.numBits": str(bits)}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

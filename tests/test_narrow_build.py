@@ -7,7 +7,7 @@ import golden
 from cuewise.operators.quality import conflicting_line_versions, enforce_thresholds
 from cuewise.operators.corpus import pair_turns
 from cuewise.operators.sequences import pair_examples
-from cuewise.plans.dataset import EXAMPLE_COLUMNS, build_examples
+from cuewise.plans.dataset import EXAMPLE_COLUMNS, build_examples, pair_lines
 from cuewise.sources.tables import Corpus
 from cuewise.streaming.lines import compact_lines, current_lines, start_line_ingest
 
@@ -34,6 +34,12 @@ def test_examples_equal_those_from_rows_with_text(spark):
     assert rows(build_examples(Corpus(u, d, s))) == rows(carried)
 
 
+def test_later_steps_read_no_utterances_again(spark, data_dir):
+    corpus = Corpus.from_folder(spark, f"{data_dir}/sf0.001")
+    for table in (pair_lines(corpus), build_examples(corpus)):
+        assert not [name for name in table.inputFiles() if "utterances.parquet" in name]
+
+
 def test_thresholds_fail_or_warn(spark, caplog):
     report = spark.createDataFrame([("null_text", 3), ("dangling_ids", 0)], "check string, n long")
     limits = {"null_text": 2, "dangling_ids": 0}
