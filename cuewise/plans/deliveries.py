@@ -15,6 +15,7 @@ from cuewise.operators.ingest import (
 )
 from cuewise.plans.dataset import build_examples, write_examples_dataset
 from cuewise.sources.records import read_delivered_text, scan_dialogues, scan_lines, scan_speakers
+from cuewise.sources.storage import kept
 from cuewise.sources.tables import (
     DIALOGUE_COLUMNS, SPEAKER_COLUMNS, UTTERANCE_COLUMNS, Corpus, Deliveries,
 )
@@ -104,9 +105,9 @@ def corpus_from_deliveries(deliveries: Deliveries) -> Corpus:
     """The corpus as the delivered files alone define it: newest valid version per line id
     and per speaker id, distinct valid dialogues."""
     return Corpus(
-        utterances=latest_lines(deliveries.line_records).select(*UTTERANCE_COLUMNS),
-        dialogues=delivered_dialogues(deliveries.dialogue_records).select(*DIALOGUE_COLUMNS),
-        speakers=latest_speakers(deliveries.speaker_records).select(*SPEAKER_COLUMNS),
+        utterances=kept(latest_lines(deliveries.line_records).select(*UTTERANCE_COLUMNS), "utterances"),
+        dialogues=kept(delivered_dialogues(deliveries.dialogue_records).select(*DIALOGUE_COLUMNS), "dialogues"),
+        speakers=kept(latest_speakers(deliveries.speaker_records).select(*SPEAKER_COLUMNS), "speakers"),
     )
 
 
@@ -131,8 +132,8 @@ def build_dataset_from_paths(spark: SparkSession, lines_path: str, dialogues_pat
     raw = Deliveries(*(read_delivered_text(spark, path) for path in (lines_path, dialogues_path, speakers_path)))
     write_table(all_quarantined(raw), quarantine_out)
     corpus = Corpus(
-        utterances=scan_lines(raw.line_records).select(*UTTERANCE_COLUMNS),
-        dialogues=scan_dialogues(raw.dialogue_records).select(*DIALOGUE_COLUMNS),
-        speakers=scan_speakers(raw.speaker_records).select(*SPEAKER_COLUMNS),
+        utterances=kept(scan_lines(raw.line_records).select(*UTTERANCE_COLUMNS), "utterances"),
+        dialogues=kept(scan_dialogues(raw.dialogue_records).select(*DIALOGUE_COLUMNS), "dialogues"),
+        speakers=kept(scan_speakers(raw.speaker_records).select(*SPEAKER_COLUMNS), "speakers"),
     )
     return write_examples_dataset(spark, build_examples(corpus, **build_options), dataset_out)

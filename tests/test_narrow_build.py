@@ -7,6 +7,7 @@ import golden
 from cuewise.operators.quality import conflicting_line_versions, enforce_thresholds
 from cuewise.operators.corpus import pair_turns
 from cuewise.operators.sequences import pair_examples
+from cuewise.plans import deliveries
 from cuewise.plans.dataset import EXAMPLE_COLUMNS, build_examples, pair_lines
 from cuewise.sources.tables import Corpus
 from cuewise.streaming.lines import compact_lines, current_lines, start_line_ingest
@@ -40,6 +41,19 @@ def test_later_steps_read_no_utterances_again(spark, data_dir):
         assert not [name for name in table.inputFiles() if "utterances.parquet" in name]
 
 
+def test_raw_text_is_parsed_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines").write_text("L1@u1@m1@A@well\nL2@u2@m1@B@i love you\n")
+    (tmp_path / "dialogues").write_text("u1@u2@m1@['L1', 'L2']\n")
+    (tmp_path / "speakers").write_text("u1@A@m1@T@f@1\nu2@B@m1@T@m@2\n")
+    built = []
+    monkeypatch.setattr(deliveries, "build_examples", lambda corpus: built.append(corpus) or build_examples(corpus))
+    paths = [str(tmp_path / name) for name in ("lines", "dialogues", "speakers", "dataset", "quarantine")]
+    rows_out = deliveries.build_dataset_from_paths(spark, *paths).collect()
+    assert [tuple(row) for row in rows_out] == [("pre_love", "m1-u1-u2", "(2) i love you", "L1", "well")]
+    for table in (built[0].utterances, built[0].dialogues, built[0].speakers):
+        assert not [name for name in table.inputFiles() if str(tmp_path) in name]
+
+
 def test_thresholds_fail_or_warn(spark, caplog):
     report = spark.createDataFrame([("null_text", 3), ("dangling_ids", 0)], "check string, n long")
     limits = {"null_text": 2, "dangling_ids": 0}
