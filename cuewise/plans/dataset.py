@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cuewise.functions import comma_to_space
 from cuewise.operators.corpus import (
-    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, FILTER_BITS, add_line_text, credit_pairs, dialogue_turns, flag_lines, normalize_genders,
+    DEFAULT_GENDER_CODE, DEFAULT_PHRASE, FILTER_BITS, add_line_text, dialogue_turns, flag_lines, normalize_genders,
 )
 from cuewise.operators.sampling import downsample_negatives
 from cuewise.operators.sequences import DEFAULT_LOOKBACK, DEFAULT_SEED, pair_examples
@@ -34,24 +34,23 @@ def pair_lines(corpus: Corpus, phrase: str = DEFAULT_PHRASE, gender_code: str =
 
     They are stored, as numbering lines and picking some of them both need all.
     """
-    lines = flag_lines(corpus.dialogues, corpus.utterances, phrase)
     with skip_unmatched(corpus.utterances.sparkSession, FILTER_BITS):
-        return kept(credit_pairs(lines, corpus.speakers, gender_code).select(
-            "pair_key", "line_no", "line_ids", "merged_text", "is_trigger"), "pair-lines")
+        return kept(flag_lines(corpus.dialogues, corpus.utterances, corpus.speakers, gender_code, phrase), "pair-lines")
 
 
 def build_examples(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
                    gender_code: str = DEFAULT_GENDER_CODE, lookback: int = DEFAULT_LOOKBACK,
                    seed: int = DEFAULT_SEED, unit: str = "line",
-                   normalize_gender: bool = False) -> DataFrame:
+                   normalize_gender: bool = False, lines: DataFrame | None = None) -> DataFrame:
     """One example per pair with the given gender code, before class balancing.
 
     ``unit='line'`` uses merged lines as units; ``unit='dialogue'`` uses whole dialogues,
-    ordered by their first line and then their ids.
+    ordered by their first line and then their ids. A job that has the corpus's ``pair_lines`` already
+    passes them as ``lines``.
     """
     speakers = normalize_genders(corpus.speakers) if normalize_gender else corpus.speakers
     if unit == "line":
-        rows = pair_lines(replace(corpus, speakers=speakers), phrase, gender_code)
+        rows = pair_lines(replace(corpus, speakers=speakers), phrase, gender_code) if lines is None else lines
         return pair_examples(rows, lookback=lookback, seed=seed, add_text=lambda kept: add_line_text(
             kept, corpus.utterances)).select(*EXAMPLE_COLUMNS)
     if unit == "dialogue":
@@ -79,10 +78,10 @@ def balance_and_format(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 def build_dataset(corpus: Corpus, *, phrase: str = DEFAULT_PHRASE,
                   gender_code: str = DEFAULT_GENDER_CODE, lookback: int = DEFAULT_LOOKBACK,
                   seed: int = DEFAULT_SEED, unit: str = "line",
-                  normalize_gender: bool = False) -> DataFrame:
+                  normalize_gender: bool = False, lines: DataFrame | None = None) -> DataFrame:
     """The class-balanced training set (not yet written)."""
     examples = build_examples(corpus, phrase=phrase, gender_code=gender_code, lookback=lookback,
-                              seed=seed, unit=unit, normalize_gender=normalize_gender)
+                              seed=seed, unit=unit, normalize_gender=normalize_gender, lines=lines)
     return balance_and_format(examples, seed)
 
 

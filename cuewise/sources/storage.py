@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,19 +45,10 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def skip_unmatched(spark: SparkSession, bits: int = 1 << 23) -> Iterator[None]:
-    """Let joins filter large rows by a Bloom filter of the other side's keys before they are shuffled.
-
-    Spark does so by itself for inputs of 10 GB or more. It needs a condition on the other side.
-    A filter of ``bits`` bits works well for up to a sixth as many keys.
-    """
-    names = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-             "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
-             "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(bits // 8),
-             "spark.sql.optimizer.runtime.bloomFilter.numBits": str(bits)}
-    before = {name: spark.conf.get(name) for name in names}
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
-        for name, value in names.items():
+        for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -65,6 +56,23 @@ def skip_unmatched(spark: SparkSession, bits: int = 1 << 23) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def skip_unmatched(spark: SparkSession, bits: int = 1 << 23) -> AbstractContextManager[None]:
+    """Let joins filter large rows by a Bloom filter of the other side's keys before they are shuffled.
+
+    Spark does so by itself for inputs of 10 GB or more. It needs a condition on the other side.
+    A filter of ``bits`` bits works well for up to a sixth as many keys.
+    """
+    return _settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+                             "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+                             "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(bits // 8),
+                             "spark.sql.optimizer.runtime.bloomFilter.numBits": str(bits)})
+
+
+def joined_as_dealt(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a join on several columns use rows that both sides have dealt by one of them, without another shuffle."""
+    return _settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

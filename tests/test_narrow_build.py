@@ -7,6 +7,7 @@ import golden
 from cuewise.operators.quality import conflicting_line_versions, enforce_thresholds
 from cuewise.operators.corpus import pair_turns
 from cuewise.operators.sequences import pair_examples
+from cuewise.operators import corpus as corpus_operators
 from cuewise.plans import deliveries
 from cuewise.plans.dataset import EXAMPLE_COLUMNS, build_examples, pair_lines
 from cuewise.sources.tables import Corpus
@@ -35,6 +36,36 @@ def test_examples_equal_those_from_rows_with_text(spark):
     assert rows(build_examples(Corpus(u, d, s))) == rows(carried)
 
 
+def test_lines_equal_those_of_the_working_table(spark):
+    """Made-up lines that share ordinals, come twice, lack a valid ordinal, or belong to repeated speakers."""
+    utterances = spark.createDataFrame(
+        [("L1", "a"), ("L2", "b"), ("L2", "b"), ("L2", None), ("L07", "c"), ("L7", "I love you"), ("x", "d"), ("", "e"), (None, "f"),
+         ("L9x", "g"), ("L8", "I love you")], "line_id string, text string")
+    lists = [("u1", "u2", "['L1', 'L2', 'L7']"), ("u1", "u2", "['L1', 'L2', 'L7']"), ("u2", "u3", "['L07', 'L9x', 'L8']"),
+             ("u1", "u3", "['L2', 'x']"), ("u3", "u2", "[]"), ("u4", "u5", "['L8', 'L404']"), ("u2", None, "['L1']"), ("u2", "u3", "['L8']")]
+    dialogues = spark.createDataFrame([(one, other, "m1", ids) for one, other, ids in lists],
+                                      "speaker1_id string, speaker2_id string, movie_id string, line_ids_raw string")
+    speakers = spark.createDataFrame([("u1", "f"), ("u2", "m"), ("u2", "f"), ("u3", "m"), ("u3", "m"), ("u4", None)],
+                                     "speaker_id string, gender string")
+    for some in (dialogues, dialogues.limit(1), dialogues.where("speaker2_id = 'u3'")):
+        turns = pair_turns(utterances, some, speakers, gender_code_filter="fm")
+        found = corpus_operators.add_line_text(pair_lines(Corpus(utterances, some, speakers)), utterances)
+        columns = ["pair_key", "line_no", "line_ids", "text", "is_trigger"]
+        assert rows(found.select(*columns)) == rows(turns.select(*columns)) != []
+
+
+def test_lines_are_counted_where_they_were_joined(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(corpus_operators, "kept", noted)
+    pair_lines(Corpus(*golden.frames(spark)))
+    assert plans["listed-lines"].count("Exchange hashpartitioning(line_") == 2
+
+
 def test_later_steps_read_no_utterances_again(spark, data_dir):
     corpus = Corpus.from_folder(spark, f"{data_dir}/sf0.001")
     for table in (pair_lines(corpus), build_examples(corpus)):
