@@ -20,27 +20,29 @@ from cuewise.sources.tables import Corpus
 
 
 def predict_next_trigger(corpus: Corpus, model: TriggerModel, *, lookback: int = DEFAULT_LOOKBACK,
-                         span: int = DEFAULT_CHUNK_SPAN, **pairs: str) -> DataFrame:
+                         span: int = DEFAULT_CHUNK_SPAN, lines: DataFrame | None = None, **pairs: str) -> DataFrame:
     """For every pair that has not said the phrase, whether its latest lines point to it.
 
     One row per pair: pair_key, context_ids (newest first), context_len, score, prediction. Pairs that
-    training left out are predicted too, and nothing is drawn at random.
+    training left out are predicted too, and nothing is drawn at random. A job that has the corpus's
+    ``pair_lines`` already passes them as ``lines``.
     """
-    latest = anchored_rows(pair_lines(corpus, **pairs), ordinal_spec(span=span), lookback=lookback, last_rows=True)
+    latest = anchored_rows(pair_lines(corpus, **pairs) if lines is None else lines, ordinal_spec(span=span), lookback=lookback, last_rows=True)
     contexts = collapse_context(add_line_text(latest, corpus.utterances), ["pair_key"], F.col("line_ids"), F.col("text"), F.lit(""))
     return model.with_prediction(contexts, "context_text").select("pair_key", "context_ids", "context_len", "score", "prediction")
 
 
 def replay_predictions(corpus: Corpus, model: TriggerModel, *, lookback: int = DEFAULT_LOOKBACK,
                        train_fraction: float = DEFAULT_TRAIN_FRACTION, seed: int = DEFAULT_SEED,
-                       span: int = DEFAULT_CHUNK_SPAN, **pairs: str) -> DataFrame:
+                       span: int = DEFAULT_CHUNK_SPAN, lines: DataFrame | None = None, **pairs: str) -> DataFrame:
     """How scores develop line by line in pairs that the model was not fitted on.
 
     Every line before a pair's first trigger is scored with up to ``lookback`` lines before it. One row per
     distance: lines_ahead (1 just before the phrase, 0 in pairs that never say it), n_contexts, n_alarms (scores
-    above 0) and mean_score. A line's words are weighed once, and contexts are sums over lines.
+    above 0) and mean_score. A line's words are weighed once, and contexts are sums over lines. ``lines`` is as
+    in :func:`predict_next_trigger`.
     """
-    lines = pair_lines(corpus, **pairs).where(uniform_draw("split", "pair_key", seed) >= train_fraction)
+    lines = (pair_lines(corpus, **pairs) if lines is None else lines).where(uniform_draw("split", "pair_key", seed) >= train_fraction)
     before = positions(lines, ordinal_spec(span=span), ("first_pos",)).where("first_pos is null or pos < first_pos")
     weighed = model.with_evidence(add_line_text(before, corpus.utterances), "text").select("pair_key", "pos", "first_pos", "score")
     scored = trailing_sums(weighed, "pair_key", "score", lookback + 1, span).withColumn("score", F.col("score") + model.prior())

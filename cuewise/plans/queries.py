@@ -455,12 +455,14 @@ def train_trigger_classifier(spark, folder):
                                        model_dir=fresh_dir(spark, "trigger_classifier"))
 
 
-def _trigger_model(spark, folder):
-    return ml.fit_trigger_model(spark, ml.materialize(spark, _dataset(spark, folder)), fresh_dir(spark, "trigger_model"))
+def _trigger_model(spark, folder, lines=None):
+    dataset = ds.build_dataset(_corpus(spark, folder), lines=lines)
+    return ml.fit_trigger_model(spark, ml.materialize(spark, dataset), fresh_dir(spark, "trigger_model"))
 
 
 def predict_next_trigger(spark, folder):
-    return pr.predict_next_trigger(_corpus(spark, folder), _trigger_model(spark, folder))
+    lines = _fm_lines(spark, folder)
+    return pr.predict_next_trigger(_corpus(spark, folder), _trigger_model(spark, folder, lines), lines=lines)
 
 
 def replay_predictions(spark, folder):

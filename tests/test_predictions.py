@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cuewise.operators.replies import declaration_replies
 from cuewise.operators.sequences import trailing_sums
+from cuewise.plans import dataset, queries
 from cuewise.plans.learning import TriggerModel
 from cuewise.plans.predictions import predict_next_trigger, replay_predictions
 from cuewise.sources.tables import Corpus
@@ -40,6 +41,14 @@ def test_results_do_not_depend_on_the_span(spark, data_dir, model, job):
     assert whole and rounded(job(corpus, model, span=7)) == whole
 
 
+@pytest.mark.parametrize("query", [queries.predict_next_trigger])
+def test_training_and_use_of_a_model_share_the_lines(spark, data_dir, monkeypatch, query):
+    stored = []
+    monkeypatch.setattr(dataset, "kept", lambda df, name, keep=dataset.kept: stored.append(name) or keep(df, name))
+    query(spark, f"{data_dir}/sf0.001")
+    assert stored == ["pair-lines"]
+
+
 def test_a_saved_model_is_read_back(spark, model, tmp_path):
     rows = spark.createDataFrame([("The you, THE",), (None,)], "text string")
     scores = [[row["score"] for row in one.with_prediction(rows, "text").collect()] for one in (model, model.save(str(tmp_path / "model")))]
