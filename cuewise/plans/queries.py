@@ -466,7 +466,8 @@ def predict_next_trigger(spark, folder):
 
 
 def replay_predictions(spark, folder):
-    return pr.replay_predictions(_corpus(spark, folder), _trigger_model(spark, folder))
+    lines = _fm_lines(spark, folder)
+    return pr.replay_predictions(_corpus(spark, folder), _trigger_model(spark, folder, lines), lines=lines)
 
 
 def compare_refreshed_model(spark, folder):

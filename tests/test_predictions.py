@@ -41,7 +41,7 @@ def test_results_do_not_depend_on_the_span(spark, data_dir, model, job):
     assert whole and rounded(job(corpus, model, span=7)) == whole
 
 
-@pytest.mark.parametrize("query", [queries.predict_next_trigger])
+@pytest.mark.parametrize("query", [queries.predict_next_trigger, queries.replay_predictions])
 def test_training_and_use_of_a_model_share_the_lines(spark, data_dir, monkeypatch, query):
     stored = []
     monkeypatch.setattr(dataset, "kept", lambda df, name, keep=dataset.kept: stored.append(name) or keep(df, name))
