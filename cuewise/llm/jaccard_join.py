@@ -13,6 +13,9 @@ Documents with equal sets are one document from the start. Of the others, all in
 first compared with its most typical document. That joins a group of copies with as many comparisons
 as it has members. Only pairs from lists whose documents are then still in different groups are
 compared one by one, so that no link between groups is lost.
+
+Before two sets are compared, small sketches of them rule out most pairs that don't link. So only the texts
+of the others are shuffled.
 """
 
 from __future__ import annotations
@@ -28,11 +31,14 @@ from pyspark.sql import functions as F
 
 from cuewise.llm.common import WHITE_SPACE, chunks, discard, distinct, shingles, stored, word_hashes
 from cuewise.llm.components import component_labels
+from cuewise.sources.storage import skip_unmatched
 
 #: Sets up to this size may be joined by subsets; beyond it they are too many to consider.
 MOST_SUBSETS = 9
 #: Shingles in at least so many documents are ordered last; the most frequent so many of them are known to all tasks.
 FREQUENT, KNOWN_FREQUENT = 50, 1 << 20
+#: Size of the filter that keeps texts that nothing is compared with out of shuffles.
+FILTER_BITS = 1 << 25
 #: Bits of a shingle's hash, beside those of its slice, by which its documents are counted.
 COUNTED_BITS = 20
 
@@ -54,8 +60,23 @@ def _shingle_sets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct(*shingles(*word_hashes(text, WHITE_SPACE)))
 
 
+def _sketches(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """About one bit for each shingle of a set: whether an odd number of its hashes end in the bit's number."""
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = (ends - bits)[row] + (hashes & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(at, minlength=ends[-1]) & 1 == 1, bitorder="little")
+    return [odd[end - size : end].tobytes() for size, end in zip(bits // 8, ends // 8, strict=True)]
+
+
+def least_apart(one: bytes, other: bytes) -> int:
+    """How many shingles two sets don't share, at least, by their sketches."""
+    short, long = (np.frombuffer(sketch, np.uint8) for sketch in sorted((one, other), key=len))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
 def shingle_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set in two numbers, and the set itself if it is small."""
+    """doc_id, n_shingles, a digest of the set in two numbers, its sketch, and the set itself if it is small."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -68,9 +89,10 @@ def shingle_sizes(docs: DataFrame) -> DataFrame:
             small = [hashes[end - size : end].view(np.int64) if 0 < size <= 4 * MOST_SUBSETS // 3 else None
                      for size, end in zip(sizes, ends, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), *map(pa.array, digests),
-                                              pa.array(small, pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "small"])
+                                              pa.array(_sketches(row, hashes, sizes), pa.binary()), pa.array(small, pa.list_(pa.int64()))],
+                                             ["doc_id", "n", "d1", "d2", "sketch", "small"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, d1 long, d2 long, small array<long>")
+    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, d1 long, d2 long, sketch binary, small array<long>")
 
 
 def _frequent_shingles(docs: DataFrame, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,9 +227,24 @@ def _subset_links(sizes: DataFrame, boundary: int) -> DataFrame:
     return listed.join(both, key).where(F.col("doc_id") != F.col("b")).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Those of the (a, b) pairs that do link, by comparing their whole sets, and the stored sets."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _alike(sizes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The (a, b) pairs without most of those that don't link, by their sketches."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [least_apart(one, other) <= n + m - 2 * needed(n, m)
+                     for n, m, one, other in zip(*(batch[name].to_pylist() for name in ("n", "m", "one", "other")), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    return (pairs.join(sizes.select(F.col("doc_id").alias("a"), "n", F.col("sketch").alias("one")), "a")
+            .join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("other")), "b")
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
+def _linked(docs: DataFrame, sizes: DataFrame, compared: DataFrame) -> DataFrame:
+    """Those of the (a, b) pairs that do link, stored."""
+    pairs = stored(_alike(sizes, compared), "alike-pairs")
+    ids = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared-documents")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -226,11 +263,15 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 alike.append(int((joined[1:] == joined[:-1]).sum()) >= needed(len(one), len(other)))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    kept = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                  .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
-    return (pairs.join(kept.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(kept.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
-            .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")), kept
+    with skip_unmatched(docs.sparkSession, FILTER_BITS):
+        # The condition holds for every id; Spark only filters by tables that have one.
+        kept = stored(docs.select("doc_id", "text").join(ids.where(F.col("doc_id") >= -(1 << 63)), "doc_id", "left_semi")
+                      .mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+    links = stored(pairs.join(kept.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
+                   .join(kept.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+                   .select("a", "b", "one", "other").mapInArrow(compare, "a long, b long"), "links")
+    discard(pairs, ids, kept)
+    return links
 
 
 def _possible(n: Column, place: Column, m: Column, other_place: Column) -> Column:
@@ -265,9 +306,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         large.join(typical, "shingle").where(F.col("doc_id") != F.col("hub.doc_id"))
         .where(_possible(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
         .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct(), "pairs")
-    linked, sets = _linked(docs, compared)
-    links = stored(linked.unionByName(small), "links")
-    discard(sets)
+    links = stored(_linked(docs, sizes, compared).unionByName(small), "links")
     labels = component_labels(links)
 
     grouped = large.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -284,9 +323,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                    .distinct().join(compared, ["a", "b"], "left_anti"), "pairs")
     discard(mixed)
     if not pairs.isEmpty():
-        linked, sets = _linked(docs, pairs)
-        more = stored(linked, "links")
-        discard(sets)
+        more = _linked(docs, sizes, pairs)
         if not more.isEmpty():
             labels = component_labels(links.unionByName(more))
     groups = copies.join(labels.withColumnRenamed("id", "first"), "first", "left").select(

@@ -5,7 +5,7 @@ import numpy as np
 
 from cuewise.llm.components import component_labels
 from cuewise.llm.fingerprints import fingerprint_report
-from cuewise.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
+from cuewise.llm.jaccard_join import keep_one_of_each_group, least_apart, near_duplicate_groups, shingle_sizes
 from cuewise.llm.line_dedup import COUNTED_BITS, WIDE_MARKS, drop_repeated_lines, line_keys
 
 
@@ -47,6 +47,17 @@ def test_groups_equal_brute_force(documents):
     assert found == brute_force_groups(texts)
 
 
+def test_sketches_tell_sets_apart(documents):
+    # Made-up texts: a first one, one with a word replaced, its first two thirds, and unrelated ones.
+    first = [f"a{i}" for i in range(300)]
+    texts = [first, [*first[:100], "x", *first[101:]], first[:200], *([f"{c}{i}" for i in range(n)] for c, n in zip("bcde", (40, 250, 300, 400), strict=True))]
+    rows = {row["doc_id"]: row for row in shingle_sizes(documents({i: " ".join(words) for i, words in enumerate(texts)})).collect()}
+    apart = {i: least_apart(rows[0]["sketch"], rows[i]["sketch"]) for i in rows}
+    assert apart[0] == 0 and 0 < apart[1] <= 10 and apart[2] <= 100
+    # Sets of 296 and 246 to 396 shingles that link differ in a seventh of both at most.
+    assert all(apart[i] > (296 + rows[i]["n"]) / 7 for i in range(4, 7))
+
+
 def test_one_of_each_group_stays(documents):
     docs = documents({1: "a b c d e f", 2: "a b c d e f", 3: None, 4: "x y"})
     kept = keep_one_of_each_group(docs.unionByName(docs.where("doc_id = 4")))
