@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from cuewise.sources.records import (
     parse_records, quarantine, scan_dialogues, scan_lines, scan_speakers,
 )
+from cuewise.sources.storage import kept
 from cuewise.sources.tables import DIALOGUE_COLUMNS, SPEAKER_COLUMNS, UTTERANCE_COLUMNS, Deliveries
 
 LINE_TIEBREAK = ["text", "speaker_id", "speaker_name", "movie_id", "file_path"]
+#: Bits of the map that tells which line ids are surely not delivered. It is sent to all tasks.
+DELIVERED_BITS = 1 << 26
 
 
 def latest_lines(line_records: DataFrame) -> DataFrame:
@@ -43,13 +46,32 @@ def delivered_dialogues(dialogue_records: DataFrame) -> DataFrame:
     return scan_dialogues(dialogue_records).select(*DIALOGUE_COLUMNS).distinct()
 
 
+def split_by_delivery(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose line id is surely not among ``ids``, and the others.
+
+    Each id has one bit of a map of fixed size, so rows are told apart where they are read.
+    """
+    slot = F.pmod(F.xxhash64("line_id"), F.lit(DELIVERED_BITS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.col("_bits").substr((F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    found = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int")) == 1
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket", "left")
+    maybe = F.coalesce(found, F.lit(False))
+    return marked.where(~maybe).select(*rows.columns), marked.where(maybe).select(*rows.columns)
+
+
 def upsert_utterances(utterances: DataFrame, line_records: DataFrame) -> DataFrame:
     """Delivered line versions replace every utterance row of their line id; the newest
-    version wins. Line ids without a valid record stay as they were, repeats included."""
+    version wins. Line ids without a valid record stay as they were, repeats included.
+
+    Most utterances are not delivered anew, and these are not shuffled.
+    """
     latest = latest_lines(line_records).select(*UTTERANCE_COLUMNS)
-    untouched = utterances.select(*UTTERANCE_COLUMNS).join(
-        latest.select("line_id"), "line_id", "left_anti")
-    return latest.unionByName(untouched)
+    ids = kept(scan_lines(line_records).select("line_id").distinct(), "delivered-line-ids")
+    others, maybe_delivered = split_by_delivery(utterances.select(*UTTERANCE_COLUMNS), ids)
+    return latest.unionByName(others).unionByName(maybe_delivered.join(ids, "line_id", "left_anti"))
 
 
 def upsert_speakers(speakers: DataFrame, speaker_records: DataFrame) -> DataFrame:

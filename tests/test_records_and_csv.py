@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cuewise.operators.ingest import split_by_delivery
 from cuewise.sources.csv_sink import read_dataset_csv, write_dataset_csv
 from cuewise.sources.records import quarantine, scan_dialogues, scan_lines, scan_speakers
 from cuewise.sources.tables import DIALOGUE_COLUMNS
@@ -80,3 +81,12 @@ def test_csv_parallel_files_round_trip(spark, tmp_path):
     assert len(files) > 1
     back = sorted(tuple(r) for r in read_dataset_csv(spark, out).collect())
     assert back == sorted(rows)
+
+
+def test_only_lines_that_may_be_delivered_are_joined(spark):
+    rows = spark.range(20000).selectExpr("concat('L', id) AS line_id", "id").unionByName(
+        spark.sql("SELECT CAST(NULL AS STRING) AS line_id, -1L AS id"))
+    others, maybe = split_by_delivery(rows, rows.where("id % 10 = 0").select("line_id"))
+    found = {row["id"] for row in maybe.collect()}
+    assert found >= set(range(0, 20000, 10)) and len(found) < 2100
+    assert sorted(row["id"] for row in others.collect()) == sorted({-1, *range(20000)} - found)
