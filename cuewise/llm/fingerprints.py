op6_document_fingerprints: shuffle each text once

Symptom: The texts were shuffled twice and each document was fingerprinted twice before its text was compared.
Evidence: On 0.10 GB of documents, 253 MB were shuffled. Half of that fed a join with the few documents that start a group of nearby ids, as the planner did not know how few they are.
Fix: The ids of these documents are stored first, so the join is planned by their true size, and documents are copied to the group before theirs as they are read. If ids lie so far apart that many documents start a group, the join is still a shuffled one.
Effect: at 0.6 GB of input CPU 1096 -> 673 s, shuffle 1.57 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8797 -> 5750 s, shuffle 15.65 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.10 GB, longest task 69 -> 56 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 766 -> 565 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.20 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuewise.llm.common import bind
+from cuewise.sources.storage import kept
 
 BINS = 128
 BITS = 8
@@ -75,12 +76,13 @@ def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
     whole = Window.orderBy("_part")  # a millionth of the rows
     ends = ends.withColumn("_before", F.lag("_last").over(whole)).crossJoin(
         ends.agg(F.max("_last").alias("_end"))).select("_part", F.coalesce("_before", "_end").alias("_before"))
-    heads = heads.join(ends, "_part").select(key, F.coalesce("_to", "_before").alias("_to"))
-    copies = docs.join(heads, key).withColumn("_copy", F.lit(True)).withColumnRenamed("_to", "_group")
-    rows = docs.withColumn("_group", group).withColumn("_copy", F.lit(False)).unionByName(copies)
+    # Stored, so that the join is planned by their true size: few first rows don't make it shuffle all rows.
+    heads = kept(heads.join(ends, "_part").select(key, F.coalesce("_to", "_before").alias("_to")), "group-heads")
+    groups = F.when(F.col("_to").isNull(), F.array(group)).otherwise(F.array(group, "_to"))
+    rows = docs.join(heads, key, "left").select(*docs.columns, F.posexplode(groups).alias("_copy", "_group"))
     order = Window.partitionBy("_group").orderBy("_copy", key)
     return (rows.select("*", *[F.lead(name).over(order).alias(f"next_{name}") for name in values])
-            .where(~F.col("_copy")).drop("_copy", "_group"))
+            .where(F.col("_copy") == 0).drop("_copy", "_group"))
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from cuewise.llm.components import component_labels
-from cuewise.llm.fingerprints import fingerprint_report
+from cuewise.llm.fingerprints import fingerprint_report, with_next
 from cuewise.llm.jaccard_join import keep_one_of_each_group, least_apart, near_duplicate_groups, shingle_sizes
 from cuewise.llm.line_dedup import COUNTED_BITS, WIDE_MARKS, drop_repeated_lines, line_keys
 
@@ -159,3 +159,20 @@ def test_fingerprints(documents):
     assert rows[3_000_000]["near_next"] > 0.9  # the first document follows the last
     assert abs(rows[5000]["near_edited"] - 0.5) < 0.15  # what it keeps is half of its text
     assert rows[20000]["near_edited"] == 1 and rows[9000]["n_chars"] == 0
+
+
+def test_next_row_by_key(spark):
+    # Close keys, gaps, a far key, a repeated first row of a group, a null text and a null key.
+    keys = [*range(1000, 2100), 5000, 1024, 3_000_000, 3_000_001]
+    docs = spark.createDataFrame([(k, None if k == 5000 else f"t{k}") for k in keys] + [(None, "no key")], "k long, text string")
+    found = [tuple(row) for row in with_next(docs, "k", ["k", "text"]).select("k", "text", "next_k", "next_text").collect()]
+    ordered = sorted(keys)
+    text = lambda k: None if k == 5000 else f"t{k}"
+    expected = [(k, text(k), after, text(after)) for k, after in zip(ordered, ordered[1:] + ordered[:1])]
+    assert sorted(found, key=str) == sorted([*expected, (None, "no key", None, None)], key=str)
+
+
+def test_fingerprints_shuffle_texts_once(documents):
+    report = fingerprint_report(documents({i: f"text {i}" for i in range(3000)}))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
